@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.intervals import item_transitions
+
 
 def interval_coverage(
     grid: DataFrame,
@@ -75,23 +77,12 @@ def interval_coverage(
     )
 
     # Distinct items: transitions of each item's open-row count.
-    item_iv = iv.filter(F.col("_item").isNotNull())
-    item_events = item_iv.select(*keys, "_item", F.col("_from").alias(bucket), F.lit(1).alias("_d")).unionByName(
-        item_iv.filter(in_range("_to")).select(*keys, "_item", F.col("_to").alias(bucket), F.lit(-1).alias("_d"))
-    )
-    per_item = item_events.groupBy(*keys, "_item", bucket).agg(F.sum("_d").alias("_d"))
-    w_item = Window.partitionBy(*keys, "_item").orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
-    open_after = F.sum("_d").over(w_item)
-    transitions = (
-        per_item.select(*keys, bucket, "_d", open_after.alias("_open"))
-        .select(
-            *keys,
-            bucket,
-            F.lit(0).cast(iv.schema["_value"].dataType).alias("d_value"),
-            F.lit(0).alias("d_rows"),
-            ((F.col("_open") > 0).cast("int") - ((F.col("_open") - F.col("_d")) > 0).cast("int")).alias("d_items"),
-        )
-        .filter(F.col("d_items") != 0)
+    transitions = item_transitions(iv, keys, bucket).select(
+        *keys,
+        bucket,
+        F.lit(0).cast(iv.schema["_value"].dataType).alias("d_value"),
+        F.lit(0).alias("d_rows"),
+        F.col("_d").alias("d_items"),
     )
 
     events = (

@@ -3,8 +3,8 @@
 ``data_dir`` holds the raw tables as ``<table>.parquet``.  The run date comes
 from ``as_of``, else the session (see :mod:`tidemark.settings`).  Each entry
 point reads the raw tables with their declared schemas and composes the
-transforms of the other plan modules; nothing is collected except the two
-calendar bounds.
+transforms of the other plan modules; the only values brought to the driver
+are the two calendar bounds and a few checked sizes.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.plans import marts, staging, timeline
+from tidemark.plans import billing, history, marts, metrics, quality, refresh, reports, sequences, staging, timeline
 from tidemark.settings import run_date
 from tidemark.sources.raw import read_raw
 
 
 class Inputs:
-    """Lazily staged inputs and shared derived relations of one run."""
+    """Raw tables, staged relations and shared derived relations of one run (all lazy)."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None):
         self.spark = spark
@@ -73,10 +74,50 @@ class Inputs:
 
     @property
     def fct_account_monthly_mrr(self) -> DataFrame:
-        return timeline.fct_account_monthly_mrr(self.fct_subscription, self.calendar)
+        return self._memo(
+            "fct_account_monthly_mrr", lambda: timeline.fct_account_monthly_mrr(self.fct_subscription, self.calendar)
+        )
 
+    @property
+    def latest_subscriptions(self) -> DataFrame:
+        return history.latest_versions(self.raw("raw_subscriptions"), "subscription_id")
 
-# --- marts and building blocks -------------------------------------------------
+    @property
+    def latest_invoices(self) -> DataFrame:
+        return history.latest_versions(self.raw("raw_invoices"), "invoice_id")
+
+    def relations(self, stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+        """Every relation the declared checks read; marts from ``stored`` when given."""
+        stored = stored or {}
+        fct_sub = stored.get("fct_subscription", self.fct_subscription)
+        fct_mrr = stored.get("fct_account_monthly_mrr", self.fct_account_monthly_mrr)
+        amm = self.account_monthly_mrr
+        return {
+            "stg_accounts": self.stg_accounts,
+            "stg_subscriptions": self.stg_subscriptions,
+            "stg_invoices": self.stg_invoices,
+            "stg_exchange_rates": self.stg_exchange_rates,
+            "int_account": marts.int_account(self.stg_accounts),
+            "int_subscription_priced": marts.subscription_priced(self.stg_subscriptions),
+            "int_invoice_usd": self.invoice_usd,
+            "int_date_spine": timeline.month_spine(self.spark, self.calendar),
+            "int_account_months": timeline.account_months(self.raw("raw_subscriptions"), self.calendar),
+            "int_account_monthly_mrr": amm,
+            "int_mrr_movement": timeline.mrr_movement(amm),
+            "dim_account": stored.get("dim_account", marts.dim_account(self.stg_accounts)),
+            "fct_subscription": fct_sub,
+            "fct_invoice": stored.get("fct_invoice", self.fct_invoice),
+            "fct_account_monthly_mrr": fct_mrr,
+            "invoice_usd": self.invoice_usd,
+            "account_monthly_mrr": amm,
+        }
+
+
+def _staged_raw_invoices(inp: Inputs) -> DataFrame:
+    return inp.raw("raw_invoices").withColumn("currency", F.upper(F.col("currency")))
+
+
+# --- marts and building blocks ------------------------------------------------------
 
 def dim_account(spark, data_dir, as_of=None):
     return marts.dim_account(Inputs(spark, data_dir, as_of).stg_accounts)
@@ -95,8 +136,7 @@ def fct_invoice(spark, data_dir, as_of=None):
 
 
 def month_spine(spark, data_dir, as_of=None):
-    inp = Inputs(spark, data_dir, as_of)
-    return timeline.month_spine(spark, inp.calendar)
+    return timeline.month_spine(spark, Inputs(spark, data_dir, as_of).calendar)
 
 
 def account_months(spark, data_dir, as_of=None):
@@ -110,3 +150,273 @@ def account_monthly_mrr(spark, data_dir, as_of=None):
 
 def fct_account_monthly_mrr(spark, data_dir, as_of=None):
     return Inputs(spark, data_dir, as_of).fct_account_monthly_mrr
+
+
+# --- reports --------------------------------------------------------------------------
+
+def current_mrr_by_plan(spark, data_dir, as_of=None):
+    return reports.current_mrr_by_plan(Inputs(spark, data_dir, as_of).fct_subscription)
+
+
+def current_mrr_with_total(spark, data_dir, as_of=None):
+    return reports.current_mrr_with_total(Inputs(spark, data_dir, as_of).fct_subscription)
+
+
+def account_current_mrr(spark, data_dir, as_of=None):
+    return reports.account_current_mrr(Inputs(spark, data_dir, as_of).fct_subscription)
+
+
+def top_accounts_by_mrr(spark, data_dir, as_of=None):
+    return reports.top_accounts_by_mrr(reports.account_current_mrr(Inputs(spark, data_dir, as_of).fct_subscription))
+
+
+def mrr_movement_by_month(spark, data_dir, as_of=None):
+    return reports.mrr_movement_by_month(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+
+
+def mrr_retention_rate(spark, data_dir, as_of=None):
+    return reports.mrr_retention_rate(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+
+
+def failed_invoice_accounts(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return reports.failed_invoice_accounts(inp.fct_invoice, inp.fct_subscription, inp.as_of)
+
+
+def failed_invoice_summary(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return reports.failed_invoice_summary(reports.failed_invoice_accounts(inp.fct_invoice, inp.fct_subscription, inp.as_of))
+
+
+def subscription_closure_profile(spark, data_dir, as_of=None):
+    return reports.subscription_closure_profile(Inputs(spark, data_dir, as_of).raw("raw_subscriptions"))
+
+
+def overlapping_subscriptions(spark, data_dir, as_of=None):
+    return sequences.overlapping_subscriptions(Inputs(spark, data_dir, as_of).raw("raw_subscriptions"))
+
+
+def account_activity_islands(spark, data_dir, as_of=None):
+    return sequences.account_activity_islands(Inputs(spark, data_dir, as_of).raw("raw_subscriptions"))
+
+
+def plan_transition_matrix(spark, data_dir, as_of=None):
+    return sequences.plan_transition_matrix(Inputs(spark, data_dir, as_of).latest_subscriptions)
+
+
+def subscription_change_events(spark, data_dir, as_of=None):
+    return sequences.subscription_change_events(Inputs(spark, data_dir, as_of).latest_subscriptions)
+
+
+# --- monthly metrics -------------------------------------------------------------------
+
+def mrr_bridge(spark, data_dir, as_of=None):
+    return metrics.mrr_bridge(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+
+
+def quick_ratio_by_month(spark, data_dir, as_of=None):
+    return metrics.quick_ratio_by_month(metrics.mrr_bridge(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr))
+
+
+def logo_churn_by_month(spark, data_dir, as_of=None):
+    return metrics.logo_churn_by_month(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+
+
+def gross_mrr_retention(spark, data_dir, as_of=None):
+    return metrics.gross_mrr_retention(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+
+
+def annual_net_retention(spark, data_dir, as_of=None):
+    return metrics.annual_net_retention(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+
+
+def cohort_mrr_retention(spark, data_dir, as_of=None):
+    return metrics.cohort_mrr_retention(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+
+
+def arpa_by_month(spark, data_dir, as_of=None):
+    return metrics.arpa_by_month(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+
+
+def account_tenure(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.account_tenure(inp.fct_account_monthly_mrr, inp.as_of)
+
+
+def mrr_by_country_month(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.mrr_by_country_month(inp.fct_account_monthly_mrr, inp.stg_accounts)
+
+
+def mrr_by_plan_month(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.mrr_by_plan_month(inp.fct_subscription, inp.calendar)
+
+
+def daily_total_mrr(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.daily_total_mrr(spark, inp.fct_subscription, inp.calendar, inp.as_of)
+
+
+def revenue_at_risk_by_month(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.revenue_at_risk_by_month(inp.fct_invoice, inp.fct_account_monthly_mrr)
+
+
+def billed_vs_mrr_by_account_month(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.billed_vs_mrr_by_account_month(inp.fct_invoice, inp.fct_account_monthly_mrr, inp.calendar)
+
+
+def account_status_mismatch(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.account_status_mismatch(inp.stg_accounts, reports.account_current_mrr(inp.fct_subscription))
+
+
+def markov_active_projection(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.markov_active_projection(inp.fct_account_monthly_mrr, inp.as_of)
+
+
+# --- invoices and exchange rates ---------------------------------------------------------
+
+def billings_by_month_usd(spark, data_dir, as_of=None):
+    return billing.billings_by_month_usd(Inputs(spark, data_dir, as_of).fct_invoice)
+
+
+def missing_fx_rates(spark, data_dir, as_of=None):
+    return billing.missing_fx_rates(Inputs(spark, data_dir, as_of).invoice_usd)
+
+
+def fx_rate_daily_filled(spark, data_dir, as_of=None):
+    return billing.fx_rate_daily_filled(Inputs(spark, data_dir, as_of).stg_exchange_rates)
+
+
+def fx_asof_conversion(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return billing.fx_asof_conversion(_staged_raw_invoices(inp), inp.stg_exchange_rates)
+
+
+def invoice_amount_outliers(spark, data_dir, as_of=None):
+    return billing.invoice_amount_outliers(Inputs(spark, data_dir, as_of).fct_invoice)
+
+
+def top_accounts_by_billings(spark, data_dir, as_of=None):
+    return billing.top_accounts_by_billings(Inputs(spark, data_dir, as_of).fct_invoice)
+
+
+def approx_billed_accounts_by_month(spark, data_dir, as_of=None):
+    return billing.approx_billed_accounts_by_month(Inputs(spark, data_dir, as_of).raw("raw_invoices"))
+
+
+def approx_invoice_amount_quantiles(spark, data_dir, as_of=None):
+    return billing.approx_invoice_amount_quantiles(Inputs(spark, data_dir, as_of).raw("raw_invoices"))
+
+
+def approx_heavy_invoiced_accounts(spark, data_dir, as_of=None):
+    return billing.approx_heavy_invoiced_accounts(Inputs(spark, data_dir, as_of).raw("raw_invoices"))
+
+
+def sampled_invoice_audit(spark, data_dir, as_of=None, seed: int = 42):
+    return billing.sampled_invoice_audit(Inputs(spark, data_dir, as_of).raw("raw_invoices"), seed=seed)
+
+
+def payment_latency_stats(spark, data_dir, as_of=None):
+    return billing.payment_latency_stats(history.payment_latency_rows(Inputs(spark, data_dir, as_of).latest_invoices))
+
+
+def receivables_aging(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return history.receivables_aging(inp.latest_invoices, inp.as_of)
+
+
+def failed_payment_rate_by_month(spark, data_dir, as_of=None):
+    return history.failed_payment_rate_by_month(Inputs(spark, data_dir, as_of).raw("raw_invoices"))
+
+
+def dunning_recovery(spark, data_dir, as_of=None):
+    return history.dunning_recovery(Inputs(spark, data_dir, as_of).raw("raw_invoices"))
+
+
+def late_invoice_report(spark, data_dir, as_of=None):
+    return history.late_invoice_report(Inputs(spark, data_dir, as_of).raw("raw_invoices"))
+
+
+def duplicate_invoice_report(spark, data_dir, as_of=None):
+    return history.duplicate_invoice_report(Inputs(spark, data_dir, as_of).raw("raw_invoices"))
+
+
+# --- versions and history ----------------------------------------------------------------
+
+def invoice_incremental_merge(spark, data_dir, as_of=None):
+    return Inputs(spark, data_dir, as_of).latest_invoices
+
+
+def subscription_latest_merge(spark, data_dir, as_of=None):
+    return Inputs(spark, data_dir, as_of).latest_subscriptions
+
+
+def subscription_history_scd2(spark, data_dir, as_of=None):
+    return history.subscription_history_scd2(Inputs(spark, data_dir, as_of).raw("raw_subscriptions"))
+
+
+# --- data quality ------------------------------------------------------------------------
+
+def check_not_null(spark, data_dir, as_of=None):
+    return quality.check_not_null(Inputs(spark, data_dir, as_of).relations())
+
+
+def check_unique(spark, data_dir, as_of=None):
+    return quality.check_unique(Inputs(spark, data_dir, as_of).relations())
+
+
+def check_accepted_values(spark, data_dir, as_of=None):
+    return quality.check_accepted_values(Inputs(spark, data_dir, as_of).relations())
+
+
+def check_relationships(spark, data_dir, as_of=None):
+    return quality.check_relationships(Inputs(spark, data_dir, as_of).relations())
+
+
+def check_accepted_range(spark, data_dir, as_of=None):
+    return quality.check_accepted_range(Inputs(spark, data_dir, as_of).relations())
+
+
+def check_unique_combination(spark, data_dir, as_of=None):
+    return quality.check_unique_combination(Inputs(spark, data_dir, as_of).stg_exchange_rates)
+
+
+def check_mrr_reconciliation(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return quality.check_mrr_reconciliation(inp.fct_account_monthly_mrr, inp.fct_subscription, inp.as_of)
+
+
+def check_movement_consistency(spark, data_dir, as_of=None):
+    return quality.check_movement_consistency(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+
+
+def run_quality_checks(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return quality.quality_report(inp.relations(), inp.as_of)
+
+
+def invoice_validation_quarantine(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    validated = quality.validate_invoices(inp.raw("raw_invoices"), inp.raw("raw_accounts"), inp.raw("raw_subscriptions"))
+    return quality.split_validated(validated)[1].select("invoice_id", "loaded_at", "reasons")
+
+
+def subscription_validation_quarantine(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    validated = quality.validate_subscriptions(inp.raw("raw_subscriptions"), inp.raw("raw_accounts"))
+    return quality.split_validated(validated)[1].select("subscription_id", "loaded_at", "reasons")
+
+
+# --- the daily job -------------------------------------------------------------------------
+
+def full_refresh(spark, data_dir, as_of=None, root: str | None = None, database: str = "tidemark"):
+    """Rebuild the marts under ``root`` (default: the session's warehouse folder) and report quality."""
+    inp = Inputs(spark, data_dir, as_of)
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}"
+    raw = {t: inp.raw(t) for t in ("raw_accounts", "raw_subscriptions", "raw_invoices", "raw_exchange_rates")}
+    return refresh.full_refresh(spark, raw, inp.relations, inp.as_of, root, database)
