@@ -420,3 +420,48 @@ def full_refresh(spark, data_dir, as_of=None, root: str | None = None, database:
     root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}"
     raw = {t: inp.raw(t) for t in ("raw_accounts", "raw_subscriptions", "raw_invoices", "raw_exchange_rates")}
     return refresh.full_refresh(spark, raw, inp.relations, inp.as_of, root, database)
+
+
+# --- streams ------------------------------------------------------------------------------
+# Each entry runs its stream over the raw table's file as the landing folder
+# until everything landed is processed, then returns the result table.  State
+# and output go to a new folder under the shared checkpoint root.
+
+def _stream_paths(spark, job: str):
+    from tidemark.settings import new_state_dir
+    from tidemark.streaming.jobs import StreamPaths
+
+    return StreamPaths(new_state_dir(spark, job))
+
+
+def invoice_stream_to_usd(spark, data_dir, as_of=None):
+    from tidemark.streaming import jobs as streams
+
+    paths = _stream_paths(spark, "invoice_stream_to_usd")
+    rates = Inputs(spark, data_dir, as_of).raw("raw_exchange_rates")
+    streams.run_invoice_stream_to_usd(spark, data_dir, rates, paths, file_glob="raw_invoices.parquet")
+    return spark.read.parquet(paths.output)
+
+
+def daily_billings_stream(spark, data_dir, as_of=None):
+    from tidemark.streaming import jobs as streams
+
+    paths = _stream_paths(spark, "daily_billings_stream")
+    streams.run_daily_billings_stream(spark, data_dir, paths, file_glob="raw_invoices.parquet")
+    return streams.daily_billings_result(spark, paths)
+
+
+def live_mrr_by_plan_stream(spark, data_dir, as_of=None):
+    from tidemark.streaming import jobs as streams
+
+    paths = _stream_paths(spark, "live_mrr_by_plan_stream")
+    streams.run_live_mrr_by_plan_stream(spark, data_dir, paths, file_glob="raw_subscriptions.parquet")
+    return streams.live_mrr_by_plan_result(spark, paths)
+
+
+def failed_payment_alerts_stream(spark, data_dir, as_of=None):
+    from tidemark.streaming import jobs as streams
+
+    paths = _stream_paths(spark, "failed_payment_alerts_stream")
+    streams.run_failed_payment_alerts_stream(spark, data_dir, paths, file_glob="raw_invoices.parquet")
+    return streams.failed_payment_alerts_result(spark, paths)

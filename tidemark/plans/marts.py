@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def fct_subscription(stg_subscriptions: DataFrame) -> DataFrame:
     return subscription_priced(stg_subscriptions).select(*SUBSCRIPTION_COLUMNS)
 
 
-def invoice_usd(stg_invoices: DataFrame, stg_exchange_rates: DataFrame) -> DataFrame:
+def invoice_usd(stg_invoices: DataFrame, stg_exchange_rates: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Invoices converted to US dollars at the exact invoice-day rate.
 
     Left join on (currency, rate_date = invoice_date) with "currency is not
@@ -81,6 +83,7 @@ def invoice_usd(stg_invoices: DataFrame, stg_exchange_rates: DataFrame) -> DataF
         F.when(F.col("currency").isNull(), F.lit(None).cast("boolean"))
         .otherwise((F.col("currency") != F.lit("USD")) & F.col("_rate_found").isNull())
         .alias("is_missing_fx_rate"),
+        *carry,
     )
 
 

@@ -652,3 +652,33 @@ SELECT 'dim_account' AS mart, count(*) AS row_count FROM raw_accounts
 UNION ALL SELECT 'fct_subscription', count(*) FROM raw_subscriptions
 UNION ALL SELECT 'fct_invoice', count(*) FROM invoice_usd
 UNION ALL SELECT 'fct_account_monthly_mrr', count(*) FROM fct_account_monthly_mrr""")
+
+# --- streams: their final results equal these batch statements --------------------------------
+INVOICE_STREAM_TO_USD = _register("invoice_stream_to_usd", "SELECT * FROM invoice_usd")
+
+DAILY_BILLINGS_STREAM = _register("daily_billings_stream", """
+SELECT invoice_date, upper(currency) AS currency,
+       count(*) FILTER (WHERE NOT late) AS invoice_count,
+       CAST(sum(amount) FILTER (WHERE NOT late) AS DECIMAL(22,6)) AS amount_total,
+       count(*) FILTER (WHERE late) AS late_count
+FROM (SELECT *, loaded_at >= CAST(invoice_date AS TIMESTAMP) + INTERVAL 8 DAY AS late
+      FROM raw_invoices WHERE invoice_date IS NOT NULL)
+GROUP BY 1, 2""")
+
+LIVE_MRR_BY_PLAN_STREAM = _register("live_mrr_by_plan_stream", f", {_LATEST_SUBS}" + """
+SELECT lower(plan_name) AS plan_name,
+       CAST(sum(CASE WHEN lower(plan_interval) = 'monthly' THEN CAST(plan_price AS DECIMAL(18,6))
+                     WHEN lower(plan_interval) = 'annual' THEN CAST(round(plan_price / 12, 6) AS DECIMAL(18,6)) END)
+            AS DECIMAL(18,6)) AS mrr,
+       count(*) AS active_subscription_count
+FROM latest_subscriptions WHERE end_date IS NULL AND cancelled_at IS NULL GROUP BY 1""")
+
+FAILED_PAYMENT_ALERTS_STREAM = _register("failed_payment_alerts_stream", """,
+firsts AS (SELECT account_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month_start, invoice_id,
+                  min(loaded_at) AS t
+           FROM raw_invoices
+           WHERE lower(status) = 'failed' AND account_id IS NOT NULL AND invoice_date IS NOT NULL
+           GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY account_id, month_start ORDER BY t, invoice_id) AS rn,
+                  count(*) OVER (PARTITION BY account_id, month_start) AS n FROM firsts)
+SELECT account_id, month_start, n AS failed_count, t AS first_alert_at FROM ranked WHERE rn = 2""")

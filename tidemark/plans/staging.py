@@ -6,6 +6,8 @@ values flow on so the quality checks can report them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,8 @@ def stg_subscriptions(raw_subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def stg_invoices(raw_invoices: DataFrame) -> DataFrame:
+def stg_invoices(raw_invoices: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Staged invoices; ``carry`` names raw columns to keep as they are (such as ``loaded_at``)."""
     return raw_invoices.select(
         "invoice_id",
         "account_id",
@@ -46,6 +49,7 @@ def stg_invoices(raw_invoices: DataFrame) -> DataFrame:
         fold_lower(F.col("status")).alias("invoice_status"),
         "invoice_date",
         "paid_at",
+        *carry,
     )
 
 

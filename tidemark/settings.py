@@ -33,13 +33,15 @@ def run_date(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session names none."""
+    """The shared folder for durable job state.
+
+    The cluster names it in ``spark.checkpoint.dir``.  When a session names
+    none, state goes under the session's warehouse folder, the one other
+    location every executor of a cluster can reach.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder every executor can reach "
-            "before running stateful or lineage-cutting jobs"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tidemark_state"
     return root.rstrip("/")
 
 

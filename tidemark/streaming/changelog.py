@@ -1,0 +1,30 @@
+"""Append-only changelog tables for streaming results.
+
+A stateful stream in update mode emits, per micro-batch, the new value of
+every key it changed.  Each batch is appended to a changelog folder tagged
+with its batch id; the current table is the newest row per key.  Nothing
+is ever overwritten or deleted, and a batch replayed after a restart writes
+the same rows again, which the newest-per-key read absorbs, so the result is
+exactly once whatever happens to the executors or the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_ID = "_batch_id"
+
+
+def append_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    df.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+
+def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row per key of a changelog (all columns but the batch id)."""
+    log = spark.read.parquet(path)
+    cols = [c for c in log.columns if c != BATCH_ID]
+    packed = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH_ID)).alias("_row"))
+    return packed.select(*[F.col("_row")[c].alias(c) for c in cols])
