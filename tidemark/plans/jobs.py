@@ -465,3 +465,37 @@ def failed_payment_alerts_stream(spark, data_dir, as_of=None):
     paths = _stream_paths(spark, "failed_payment_alerts_stream")
     streams.run_failed_payment_alerts_stream(spark, data_dir, paths, file_glob="raw_invoices.parquet")
     return streams.failed_payment_alerts_result(spark, paths)
+
+
+# --- features and models --------------------------------------------------------------------
+
+def _features(inp: Inputs):
+    from tidemark.plans import modeling
+
+    return modeling.account_features(
+        inp.fct_account_monthly_mrr, inp.fct_invoice, inp.fct_subscription, inp.stg_accounts, inp.as_of
+    )
+
+
+def account_features(spark, data_dir, as_of=None):
+    return _features(Inputs(spark, data_dir, as_of))
+
+
+def churn_propensity_model(spark, data_dir, as_of=None):
+    from tidemark.plans import modeling
+
+    inp = Inputs(spark, data_dir, as_of)
+    return modeling.churn_propensity(inp.fct_account_monthly_mrr, inp.fct_invoice, inp.as_of)
+
+
+def account_segmentation(spark, data_dir, as_of=None):
+    from tidemark.plans import modeling
+
+    return modeling.account_segments(_features(Inputs(spark, data_dir, as_of)))
+
+
+def mrr_forecast(spark, data_dir, as_of=None):
+    from tidemark.plans import modeling
+
+    inp = Inputs(spark, data_dir, as_of)
+    return modeling.mrr_forecast(metrics.mrr_bridge(inp.fct_account_monthly_mrr), inp.as_of)

@@ -682,3 +682,25 @@ firsts AS (SELECT account_id, CAST(date_trunc('month', invoice_date) AS DATE) AS
 ranked AS (SELECT *, row_number() OVER (PARTITION BY account_id, month_start ORDER BY t, invoice_id) AS rn,
                   count(*) OVER (PARTITION BY account_id, month_start) AS n FROM firsts)
 SELECT account_id, month_start, n AS failed_count, t AS first_alert_at FROM ranked WHERE rn = 2""")
+
+# --- features ---------------------------------------------------------------------------------
+ACCOUNT_FEATURES = _register("account_features", """,
+run AS (SELECT CAST(date_trunc('month', DATE '{as_of}') AS DATE) AS m),
+rev AS (SELECT account_id,
+          CAST(coalesce(max(current_mrr) FILTER (WHERE month_start = run.m), 0) AS DECIMAL(18,6)) AS mrr_now,
+          CAST(coalesce(max(current_mrr) FILTER (WHERE month_start = CAST(run.m - INTERVAL 3 MONTH AS DATE)), 0)
+               AS DECIMAL(18,6)) AS mrr_3m_ago,
+          count(*) FILTER (WHERE current_mrr > 0) AS paying_months
+        FROM fct_account_monthly_mrr, run WHERE account_id IS NOT NULL GROUP BY account_id),
+pay AS (SELECT account_id, count(DISTINCT invoice_id) FILTER (WHERE is_failed) AS failed_90d,
+               count(DISTINCT invoice_id) FILTER (WHERE invoice_status = 'paid') AS paid_90d
+        FROM fct_invoice
+        WHERE account_id IS NOT NULL AND invoice_date BETWEEN CAST(DATE '{as_of}' - INTERVAL 90 DAY AS DATE) AND DATE '{as_of}'
+        GROUP BY account_id),
+pl AS (SELECT account_id, count(DISTINCT plan_name) AS active_plans FROM fct_subscription WHERE is_active GROUP BY 1),
+ctry AS (SELECT account_id, min(upper(country)) AS country_code FROM raw_accounts GROUP BY 1)
+SELECT rev.account_id, mrr_now, mrr_3m_ago, paying_months, coalesce(failed_90d, 0) AS failed_90d,
+       coalesce(paid_90d, 0) AS paid_90d, coalesce(active_plans, 0) AS active_plans,
+       coalesce(ctry.country_code, 'UNKNOWN') AS country_code
+FROM rev LEFT JOIN pay ON pay.account_id = rev.account_id LEFT JOIN pl ON pl.account_id = rev.account_id
+LEFT JOIN ctry ON ctry.account_id = rev.account_id""")
