@@ -92,3 +92,20 @@ def test_failed_payment_alerts_stream(spark, scratch):
 def test_registered_stream_entry_points_run(spark):
     for name in ["invoice_stream_to_usd", "daily_billings_stream", "live_mrr_by_plan_stream", "failed_payment_alerts_stream"]:
         assert_same_rows(rows_of(getattr(jobs, name)(spark, SAMPLE)), expected(name), name)
+
+
+def test_latest_merge_is_independent_of_batching_order_and_replay(spark, scratch):
+    slices = land_in_slices(spark, "raw_subscriptions", f"{scratch}/prepared", 5, reverse=True)
+    landing = f"{scratch}/landing"
+    paths = streams.StreamPaths(f"{scratch}/state")
+    stage(slices[:2], landing)
+    streams.run_latest_merge(spark, landing, "raw_subscriptions", "subscription_id", paths, max_files_per_trigger=1)
+    stage(slices[2:], landing)
+    streams.run_latest_merge(spark, landing, "raw_subscriptions", "subscription_id", paths, max_files_per_trigger=2)
+    got = rows_of(streams.latest_merge_result(spark, paths, "subscription_id"))
+    assert_same_rows(got, expected("subscription_latest_merge"), "latest merge")
+    # Appending a batch a second time (a replay) changes nothing.
+    log = spark.read.parquet(paths.output)
+    log.filter(F.col("_batch_id") == 0).write.mode("append").parquet(paths.output)
+    again = rows_of(streams.latest_merge_result(spark, paths, "subscription_id"))
+    assert_same_rows(again, expected("subscription_latest_merge"), "latest merge after replay")

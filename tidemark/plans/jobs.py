@@ -103,7 +103,7 @@ class Inputs:
             "int_date_spine": timeline.month_spine(self.spark, self.calendar),
             "int_account_months": timeline.account_months(self.raw("raw_subscriptions"), self.calendar),
             "int_account_monthly_mrr": amm,
-            "int_mrr_movement": timeline.mrr_movement(amm),
+            "int_mrr_movement": fct_mrr,
             "dim_account": stored.get("dim_account", marts.dim_account(self.stg_accounts)),
             "fct_subscription": fct_sub,
             "fct_invoice": stored.get("fct_invoice", self.fct_invoice),
@@ -349,11 +349,23 @@ def duplicate_invoice_report(spark, data_dir, as_of=None):
 # --- versions and history ----------------------------------------------------------------
 
 def invoice_incremental_merge(spark, data_dir, as_of=None):
-    return Inputs(spark, data_dir, as_of).latest_invoices
+    """Merge the landed invoice rows into the current-state table and return it."""
+    from tidemark.streaming import jobs as streams
+
+    paths = _stream_paths(spark, "invoice_incremental_merge")
+    streams.run_latest_merge(spark, data_dir, "raw_invoices", "invoice_id", paths, file_glob="raw_invoices.parquet")
+    return streams.latest_merge_result(spark, paths, "invoice_id")
 
 
 def subscription_latest_merge(spark, data_dir, as_of=None):
-    return Inputs(spark, data_dir, as_of).latest_subscriptions
+    """Merge the landed subscription rows into the current-state table and return it."""
+    from tidemark.streaming import jobs as streams
+
+    paths = _stream_paths(spark, "subscription_latest_merge")
+    streams.run_latest_merge(
+        spark, data_dir, "raw_subscriptions", "subscription_id", paths, file_glob="raw_subscriptions.parquet"
+    )
+    return streams.latest_merge_result(spark, paths, "subscription_id")
 
 
 def subscription_history_scd2(spark, data_dir, as_of=None):
@@ -400,6 +412,32 @@ def run_quality_checks(spark, data_dir, as_of=None):
     return quality.quality_report(inp.relations(), inp.as_of)
 
 
+def validate_and_store(spark, data_dir, root: str, database: str = "tidemark", as_of=None):
+    """Write clean and quarantined raw invoices and subscriptions as tables; never raises on bad rows.
+
+    Returns one row per table written with its row count.
+    """
+    from tidemark.sources.sinks import write_table
+
+    inp = Inputs(spark, data_dir, as_of)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    validated = {
+        "invoices": quality.validate_invoices(inp.raw("raw_invoices"), inp.raw("raw_accounts"), inp.raw("raw_subscriptions")),
+        "subscriptions": quality.validate_subscriptions(inp.raw("raw_subscriptions"), inp.raw("raw_accounts")),
+    }
+    counts = None
+    for entity, df in validated.items():
+        clean, quarantined = quality.split_validated(df)
+        for kind, part in (("clean", clean), ("quarantine", quarantined)):
+            table = f"{database}.{kind}_{entity}"
+            write_table(part, table, root, comment=f"{kind.capitalize()} raw {entity} of the latest validation run.")
+            stored = spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(table).alias("table"), "row_count"
+            )
+            counts = stored if counts is None else counts.unionByName(stored)
+    return counts
+
+
 def invoice_validation_quarantine(spark, data_dir, as_of=None):
     inp = Inputs(spark, data_dir, as_of)
     validated = quality.validate_invoices(inp.raw("raw_invoices"), inp.raw("raw_accounts"), inp.raw("raw_subscriptions"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import MRR_TYPE, month_start
-from tidemark.operators.coverage import interval_coverage
+from tidemark.operators.coverage import coverage_segments
 
 SPINE_SCHEMA = T.StructType([
     T.StructField("month_start", T.DateType()),
@@ -102,36 +102,49 @@ def account_months(subscriptions: DataFrame, cal: MonthCalendar) -> DataFrame:
     return key_month_grid(accounts, cal).select("account_id", "month_start", "month_end")
 
 
-def account_monthly_mrr(fct_subscription: DataFrame, cal: MonthCalendar) -> DataFrame:
-    """Month-end snapshot per account and month.
+def account_mrr_segments(fct_subscription: DataFrame, cal: MonthCalendar) -> DataFrame:
+    """Per account, the runs of months over which its month-end MRR is constant.
 
     A subscription row covers a month when it starts on or before the month's
     last day and its end is null or after that day, i.e. when
-    ``month(start) <= month < month(end)``.  ``total_mrr`` sums covering
-    ``mrr_amount`` (repeats each time); ``active_subscription_count`` counts
-    distinct covering subscription ids.  A null account matches nothing but
-    still gets its row of zeros.
+    ``month(start) <= month < month(end)``.  A null account matches nothing
+    but still has its run of zeros.
     """
-    grid = account_months(fct_subscription, cal)
-    if cal.empty:
-        return grid.select(
-            "*", F.lit(0).cast(MRR_TYPE).alias("total_mrr"), F.lit(0).cast("long").alias("active_subscription_count")
-        )
-    covered = interval_coverage(
-        grid,
+    return coverage_segments(
+        fct_subscription.select("account_id").distinct(),
         fct_subscription.filter(F.col("account_id").isNotNull()),
-        keys=["account_id"],
-        bucket="month_start",
+        ["account_id"],
         cover_from=month_start(F.col("start_date")),
         cover_to=month_start(F.col("end_date")),
         value=F.col("mrr_amount"),
         item=F.col("subscription_id"),
+        first_bucket=cal.first,
         last_bucket=cal.last,
     )
-    return covered.select(
+
+
+def _expand_months(segments: DataFrame) -> DataFrame:
+    """One row per month of each run, with ``_k`` its offset in the run (a narrow explode)."""
+    months = F.sequence(
+        F.col("seg_start"), F.add_months(F.col("seg_start"), F.col("seg_months") - 1), F.expr("INTERVAL 1 MONTH")
+    )
+    return segments.select("*", F.posexplode(months).alias("_k", "month_start"))
+
+
+def account_monthly_mrr(fct_subscription: DataFrame, cal: MonthCalendar) -> DataFrame:
+    """Month-end snapshot per account and month.
+
+    ``total_mrr`` sums covering ``mrr_amount`` (repeats each time);
+    ``active_subscription_count`` counts distinct covering subscription ids.
+    """
+    if cal.empty:
+        return account_months(fct_subscription, cal).select(
+            "*", F.lit(0).cast(MRR_TYPE).alias("total_mrr"), F.lit(0).cast("long").alias("active_subscription_count")
+        )
+    return _expand_months(account_mrr_segments(fct_subscription, cal)).select(
         "account_id",
         "month_start",
-        "month_end",
+        F.last_day("month_start").alias("month_end"),
         F.col("covered_value").cast(MRR_TYPE).alias("total_mrr"),
         F.col("covered_items").alias("active_subscription_count"),
     )
@@ -178,5 +191,35 @@ def mrr_movement(monthly_mrr: DataFrame) -> DataFrame:
 
 
 def fct_account_monthly_mrr(fct_subscription: DataFrame, cal: MonthCalendar) -> DataFrame:
-    """Account-month fact: snapshot plus movement, without the subscription count."""
-    return mrr_movement(account_monthly_mrr(fct_subscription, cal)).select(*FACT_COLUMNS)
+    """Account-month fact: month-end MRR, last month's MRR, the change and its category.
+
+    Built from constant runs rather than windows over the dense grid: inside
+    a run last month's value is the run's own; at a run's first month it is
+    the previous run's.  "Earlier" (some month two or more back had MRR above
+    0) follows from the run bookkeeping, so the dense rows are generated by an
+    ``explode`` and never shuffled or sorted.
+    """
+    if cal.empty:
+        return mrr_movement(account_monthly_mrr(fct_subscription, cal)).select(*FACT_COLUMNS)
+    rows = _expand_months(account_mrr_segments(fct_subscription, cal))
+    k = F.col("_k")
+    value = F.col("covered_value").cast(MRR_TYPE)
+    zero = F.lit(0).cast(MRR_TYPE)
+    prev_run = F.coalesce(F.col("prev_value").cast(MRR_TYPE), zero)
+    previous = F.when(k >= 1, value).otherwise(prev_run)
+    earlier = (
+        F.when(k >= 2, (value > 0) | F.col("positive_before"))
+        .when(k == 1, F.col("positive_before"))
+        .otherwise(F.col("positive_before_last") | ((prev_run > 0) & (F.coalesce(F.col("prev_months"), F.lit(0)) >= 2)))
+    )
+    staged = rows.select(
+        "account_id", "month_start", F.last_day("month_start").alias("month_end"),
+        value.alias("current_mrr"), previous.alias("previous_mrr"), earlier.alias("_earlier"),
+    )
+    return staged.select(
+        "account_id", "month_start", "month_end", "current_mrr", "previous_mrr",
+        (F.col("current_mrr") - F.col("previous_mrr")).cast(MRR_TYPE).alias("mrr_change"),
+        movement_category(F.col("current_mrr"), F.col("previous_mrr"), F.col("_earlier")).alias(
+            "mrr_movement_category"
+        ),
+    )

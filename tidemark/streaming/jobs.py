@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import month_start
 from tidemark.operators.ordered import GROUP_SIZE, RANK, group_ranks
-from tidemark.plans import marts, reports, staging
+from tidemark.plans import history, marts, reports, staging
 from tidemark.sources.schemas import RAW_SCHEMAS
 from tidemark.streaming.changelog import append_batch, read_current
 
@@ -205,6 +205,8 @@ __all__ = [
     "failed_payment_alerts",
     "failed_payment_alerts_result",
     "landing_stream",
+    "latest_merge_result",
+    "run_latest_merge",
     "live_mrr_by_plan",
     "live_mrr_by_plan_result",
     "run_daily_billings_stream",
@@ -212,3 +214,28 @@ __all__ = [
     "run_invoice_stream_to_usd",
     "run_live_mrr_by_plan_stream",
 ]
+
+
+# --- newest-version merges ----------------------------------------------------------------------
+
+def run_latest_merge(
+    spark: SparkSession, landing: str, table: str, key: str, paths: StreamPaths, trigger_once: bool = True,
+    file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+):
+    """Upsert landed raw rows into a current-state table keyed by ``key``; the newest ``loaded_at`` wins.
+
+    Each micro-batch is reduced to its newest row per key and appended to the
+    changelog.  Reading takes the newest row per key by ``loaded_at`` (not by
+    batch), so the table does not depend on how rows were batched, on their
+    arrival order, or on batches replayed after a restart.
+    """
+    stream = landing_stream(spark, landing, table, file_glob, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: append_batch(history.latest_versions(batch, key), batch_id, paths.output)
+    )
+    return _start(writer, paths, trigger_once)
+
+
+def latest_merge_result(spark: SparkSession, paths: StreamPaths, key: str) -> DataFrame:
+    log = spark.read.parquet(paths.output).drop("_batch_id")
+    return history.latest_versions(log, key)
