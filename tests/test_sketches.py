@@ -62,6 +62,6 @@ def test_stratified_sample_sizes_and_repeatability(spark):
     assert got == {k: min(50, v) for k, v in sizes.items()}
     assert len({(r.invoice_id, r.loaded_at) for r in first}) == len(first)
     again = jobs.sampled_invoice_audit(spark, SAMPLE, seed=7).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, first))
+    assert set(map(tuple, again)) == set(map(tuple, first))
     other = jobs.sampled_invoice_audit(spark, SAMPLE, seed=8).collect()
-    assert sorted(map(tuple, other)) != sorted(map(tuple, first))
+    assert set(map(tuple, other)) != set(map(tuple, first))

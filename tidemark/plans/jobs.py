@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import billing, history, marts, metrics, quality, refresh, reports, sequences, staging, timeline
-from tidemark.settings import run_date
+from tidemark.settings import cut_lineage, run_date
 from tidemark.sources.raw import read_raw
 
 
@@ -68,15 +68,19 @@ class Inputs:
     def calendar(self) -> timeline.MonthCalendar:
         return self._memo("calendar", lambda: timeline.month_calendar(self.raw("raw_subscriptions"), self.as_of))
 
+    @property
+    def account_month_state(self) -> DataFrame:
+        return self._memo(
+            "account_month_state", lambda: timeline.account_month_state(self.fct_subscription, self.calendar)
+        )
+
     @property
     def account_monthly_mrr(self) -> DataFrame:
-        return timeline.account_monthly_mrr(self.fct_subscription, self.calendar)
+        return timeline.account_monthly_mrr(self.fct_subscription, self.calendar, self.account_month_state)
 
     @property
     def fct_account_monthly_mrr(self) -> DataFrame:
-        return self._memo(
-            "fct_account_monthly_mrr", lambda: timeline.fct_account_monthly_mrr(self.fct_subscription, self.calendar)
-        )
+        return timeline.fct_account_monthly_mrr(self.fct_subscription, self.calendar, self.account_month_state)
 
     @property
     def latest_subscriptions(self) -> DataFrame:
@@ -86,12 +90,20 @@ class Inputs:
     def latest_invoices(self) -> DataFrame:
         return history.latest_versions(self.raw("raw_invoices"), "invoice_id")
 
-    def relations(self, stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-        """Every relation the declared checks read; marts from ``stored`` when given."""
+    def relations(self, stored: dict[str, DataFrame] | None = None, materialize: bool = True) -> dict[str, DataFrame]:
+        """Every relation the declared checks read; marts from ``stored`` when given.
+
+        With ``materialize`` the dense account-month state is checkpointed
+        first, for callers that evaluate many checks over it.
+        """
         stored = stored or {}
+        # The dense account-month relations are projections of one state,
+        # materialised once in the shared folder so the checks scan it rather
+        # than rebuild it per check.
+        state = cut_lineage(self.account_month_state) if materialize else self.account_month_state
         fct_sub = stored.get("fct_subscription", self.fct_subscription)
-        fct_mrr = stored.get("fct_account_monthly_mrr", self.fct_account_monthly_mrr)
-        amm = self.account_monthly_mrr
+        fct_mrr = stored.get("fct_account_monthly_mrr", timeline.fct_account_monthly_mrr(fct_sub, self.calendar, state))
+        amm = timeline.account_monthly_mrr(fct_sub, self.calendar, state)
         return {
             "stg_accounts": self.stg_accounts,
             "stg_subscriptions": self.stg_subscriptions,
@@ -101,7 +113,7 @@ class Inputs:
             "int_subscription_priced": marts.subscription_priced(self.stg_subscriptions),
             "int_invoice_usd": self.invoice_usd,
             "int_date_spine": timeline.month_spine(self.spark, self.calendar),
-            "int_account_months": timeline.account_months(self.raw("raw_subscriptions"), self.calendar),
+            "int_account_months": state.select("account_id", "month_start", "month_end"),
             "int_account_monthly_mrr": amm,
             "int_mrr_movement": fct_mrr,
             "dim_account": stored.get("dim_account", marts.dim_account(self.stg_accounts)),
@@ -375,23 +387,23 @@ def subscription_history_scd2(spark, data_dir, as_of=None):
 # --- data quality ------------------------------------------------------------------------
 
 def check_not_null(spark, data_dir, as_of=None):
-    return quality.check_not_null(Inputs(spark, data_dir, as_of).relations())
+    return quality.check_not_null(Inputs(spark, data_dir, as_of).relations(materialize=False))
 
 
 def check_unique(spark, data_dir, as_of=None):
-    return quality.check_unique(Inputs(spark, data_dir, as_of).relations())
+    return quality.check_unique(Inputs(spark, data_dir, as_of).relations(materialize=False))
 
 
 def check_accepted_values(spark, data_dir, as_of=None):
-    return quality.check_accepted_values(Inputs(spark, data_dir, as_of).relations())
+    return quality.check_accepted_values(Inputs(spark, data_dir, as_of).relations(materialize=False))
 
 
 def check_relationships(spark, data_dir, as_of=None):
-    return quality.check_relationships(Inputs(spark, data_dir, as_of).relations())
+    return quality.check_relationships(Inputs(spark, data_dir, as_of).relations(materialize=False))
 
 
 def check_accepted_range(spark, data_dir, as_of=None):
-    return quality.check_accepted_range(Inputs(spark, data_dir, as_of).relations())
+    return quality.check_accepted_range(Inputs(spark, data_dir, as_of).relations(materialize=False))
 
 
 def check_unique_combination(spark, data_dir, as_of=None):
@@ -537,3 +549,98 @@ def mrr_forecast(spark, data_dir, as_of=None):
 
     inp = Inputs(spark, data_dir, as_of)
     return modeling.mrr_forecast(metrics.mrr_bridge(inp.fct_account_monthly_mrr), inp.as_of)
+
+
+# --- building blocks by name ------------------------------------------------------------------
+
+def source_scan(spark, data_dir, as_of=None):
+    """Full scan of the raw invoice table with its declared schema."""
+    return Inputs(spark, data_dir, as_of).raw("raw_invoices")
+
+
+def stg_accounts(spark, data_dir, as_of=None):
+    return Inputs(spark, data_dir, as_of).stg_accounts
+
+
+def stg_subscriptions(spark, data_dir, as_of=None):
+    return Inputs(spark, data_dir, as_of).stg_subscriptions
+
+
+def stg_invoices(spark, data_dir, as_of=None):
+    return Inputs(spark, data_dir, as_of).stg_invoices
+
+
+def stg_exchange_rates(spark, data_dir, as_of=None):
+    return Inputs(spark, data_dir, as_of).stg_exchange_rates
+
+
+def int_account(spark, data_dir, as_of=None):
+    return marts.int_account(Inputs(spark, data_dir, as_of).stg_accounts)
+
+
+def subscription_priced(spark, data_dir, as_of=None):
+    return marts.subscription_priced(Inputs(spark, data_dir, as_of).stg_subscriptions)
+
+
+def monthly_amount(spark, data_dir, as_of=None):
+    """Every subscription's plan price normalised to one month."""
+    from tidemark.functions import monthly_amount as monthly
+
+    subs = Inputs(spark, data_dir, as_of).stg_subscriptions
+    return subs.select(
+        "subscription_id", "plan_interval", "plan_price",
+        monthly(F.col("plan_price"), F.col("plan_interval")).alias("mrr_amount"),
+    )
+
+
+def to_usd(spark, data_dir, as_of=None):
+    """Every invoice's amount in US dollars at its exact-day rate."""
+    return Inputs(spark, data_dir, as_of).invoice_usd.select("invoice_id", "currency", "amount", "amount_usd")
+
+
+def mrr_movement(spark, data_dir, as_of=None):
+    """The movement fact with the subscription count kept (the mart drops it)."""
+    inp = Inputs(spark, data_dir, as_of)
+    return timeline.fct_account_monthly_mrr(
+        inp.fct_subscription, inp.calendar, inp.account_month_state, keep=("active_subscription_count",)
+    )
+
+
+def quality_report(spark, data_dir, as_of=None):
+    return run_quality_checks(spark, data_dir, as_of)
+
+
+def publish_views(spark, data_dir, as_of=None):
+    """Expose the staging and intermediate relations as views and read one back through SQL."""
+    from tidemark.sources.sinks import publish_views as publish
+
+    inp = Inputs(spark, data_dir, as_of)
+    publish(spark, {
+        "stg_accounts": inp.stg_accounts,
+        "stg_subscriptions": inp.stg_subscriptions,
+        "stg_invoices": inp.stg_invoices,
+        "stg_exchange_rates": inp.stg_exchange_rates,
+        "int_subscription_priced": inp.fct_subscription,
+        "int_invoice_usd": inp.invoice_usd,
+    })
+    return spark.sql(
+        "SELECT plan_name, count(*) AS subscriptions, CAST(sum(mrr_amount) AS DECIMAL(18,6)) AS mrr "
+        "FROM int_subscription_priced GROUP BY plan_name"
+    )
+
+
+def csv_export(spark, data_dir, as_of=None, path: str | None = None):
+    """Export the plan report as CSV (header, null as an empty field) and read the file back."""
+    from tidemark.settings import new_state_dir
+    from tidemark.sources.sinks import export_csv
+
+    path = path or f"{new_state_dir(spark, 'csv_export')}/current_mrr_by_plan"
+    export_csv(current_mrr_by_plan(spark, data_dir, as_of), path)
+    return spark.read.option("header", True).schema(
+        "plan_name string, mrr decimal(18,6), active_subscription_count bigint"
+    ).csv(path)
+
+
+def publish_tables(spark, data_dir, as_of=None):
+    """Rebuild the four marts as described tables (the daily job without its report)."""
+    return full_refresh(spark, data_dir, as_of)

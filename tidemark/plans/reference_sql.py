@@ -704,3 +704,28 @@ SELECT rev.account_id, mrr_now, mrr_3m_ago, paying_months, coalesce(failed_90d,
        coalesce(ctry.country_code, 'UNKNOWN') AS country_code
 FROM rev LEFT JOIN pay ON pay.account_id = rev.account_id LEFT JOIN pl ON pl.account_id = rev.account_id
 LEFT JOIN ctry ON ctry.account_id = rev.account_id""")
+
+# --- building blocks --------------------------------------------------------------------------
+SOURCE_SCAN = _register("source_scan", "SELECT * FROM raw_invoices")
+CSV_LOAD = _register("csv_load", "SELECT * FROM raw_invoices")
+STG_ACCOUNTS = _register("stg_accounts", "SELECT * FROM stg_accounts")
+INT_ACCOUNT = _register("int_account", "SELECT * FROM stg_accounts")
+STG_SUBSCRIPTIONS = _register("stg_subscriptions", """
+SELECT subscription_id, account_id, plan_name, plan_interval, plan_price, start_date, end_date, cancelled_at
+FROM fct_subscription""")
+SUBSCRIPTION_PRICED = _register("subscription_priced", "SELECT * FROM fct_subscription")
+STG_INVOICES = _register("stg_invoices", """
+SELECT invoice_id, account_id, subscription_id, amount, currency, invoice_status, invoice_date, paid_at FROM stg_invoices""")
+STG_EXCHANGE_RATES = _register("stg_exchange_rates", "SELECT * FROM stg_rates")
+MONTHLY_AMOUNT = _register("monthly_amount", "SELECT subscription_id, plan_interval, plan_price, mrr_amount FROM fct_subscription")
+TO_USD = _register("to_usd", "SELECT invoice_id, currency, amount, amount_usd FROM invoice_usd")
+MRR_MOVEMENT = _register("mrr_movement", """
+SELECT f.*, a.active_subscription_count FROM fct_account_monthly_mrr f
+JOIN account_monthly_mrr a ON a.account_id IS NOT DISTINCT FROM f.account_id AND a.month_start = f.month_start""")
+PUBLISH_VIEWS = _register("publish_views", """
+SELECT plan_name, count(*) AS subscriptions, CAST(sum(mrr_amount) AS DECIMAL(18,6)) AS mrr
+FROM fct_subscription GROUP BY plan_name""")
+CSV_EXPORT = _register("csv_export", """
+SELECT plan_name, CAST(sum(mrr_amount) AS DECIMAL(18,6)) AS mrr, count(*) AS active_subscription_count
+FROM fct_subscription WHERE is_active GROUP BY plan_name""")
+PUBLISH_TABLES = _register("publish_tables", REFERENCE_SQL["full_refresh"][len(_PRELUDE):])

@@ -2,11 +2,14 @@
 
 The calendar runs from the month of the earliest subscription start through
 the month of the run date.  Its two bounds are resolved once per run with a
-one-row aggregate, so every grid below is generated from literals (an
-``explode`` of a month sequence per account) rather than by joining to a
-calendar table.  Everything after the grid is keyed by account, so one hash
-partitioning on ``account_id`` serves the running sums, ``lag`` and the
-running maximum alike.
+one-row aggregate, so every grid is generated from literals (an ``explode``
+of a month sequence) rather than by joining to a calendar table.
+
+Month-end MRR per account is piecewise constant, so it is computed on its
+change points only -- O(accounts + subscriptions) rows, shuffled once by
+account -- and the dense account x month rows are produced by expanding
+each constant run in place.  The dense rows stay partitioned by account for
+whatever per-account work follows.
 """
 
 from __future__ import annotations
@@ -97,8 +100,14 @@ def key_month_grid(keys: DataFrame, cal: MonthCalendar) -> DataFrame:
 
 
 def account_months(subscriptions: DataFrame, cal: MonthCalendar) -> DataFrame:
-    """Every distinct subscription ``account_id`` (null included) times every calendar month."""
-    accounts = subscriptions.select("account_id").distinct()
+    """Every distinct subscription ``account_id`` (null included) times every calendar month.
+
+    Generated per account by an ``explode`` of the calendar; the distinct
+    accounts are spread over an explicit partition count first, since each
+    one turns into a row per month.
+    """
+    n = int(subscriptions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    accounts = subscriptions.select("account_id").distinct().repartition(n, "account_id")
     return key_month_grid(accounts, cal).select("account_id", "month_start", "month_end")
 
 
@@ -131,25 +140,58 @@ def _expand_months(segments: DataFrame) -> DataFrame:
     return segments.select("*", F.posexplode(months).alias("_k", "month_start"))
 
 
-def account_monthly_mrr(fct_subscription: DataFrame, cal: MonthCalendar) -> DataFrame:
-    """Month-end snapshot per account and month.
+STATE_COLUMNS = [
+    "account_id", "month_start", "month_end", "total_mrr", "active_subscription_count", "previous_mrr", "earlier",
+]
 
-    ``total_mrr`` sums covering ``mrr_amount`` (repeats each time);
-    ``active_subscription_count`` counts distinct covering subscription ids.
+
+def account_month_state(fct_subscription: DataFrame, cal: MonthCalendar) -> DataFrame:
+    """Everything known per account and month end, from which the grid, the
+    snapshot and the movement fact are projections.
+
+    Built from constant runs rather than windows over the dense grid: inside
+    a run last month's value is the run's own; at a run's first month it is
+    the previous run's.  "Earlier" (some month two or more back had MRR above
+    0) follows from the run bookkeeping, so the dense rows are generated by an
+    ``explode`` and never shuffled or sorted.
     """
     if cal.empty:
-        return account_months(fct_subscription, cal).select(
-            "*", F.lit(0).cast(MRR_TYPE).alias("total_mrr"), F.lit(0).cast("long").alias("active_subscription_count")
+        schema = (
+            "account_id string, month_start date, month_end date, total_mrr decimal(18,6), "
+            "active_subscription_count bigint, previous_mrr decimal(18,6), earlier boolean"
         )
-    return _expand_months(account_mrr_segments(fct_subscription, cal)).select(
+        return fct_subscription.sparkSession.createDataFrame([], schema)
+    rows = _expand_months(account_mrr_segments(fct_subscription, cal))
+    k = F.col("_k")
+    value = F.col("covered_value").cast(MRR_TYPE)
+    zero = F.lit(0).cast(MRR_TYPE)
+    prev_run = F.coalesce(F.col("prev_value").cast(MRR_TYPE), zero)
+    earlier = (
+        F.when(k >= 2, (value > 0) | F.col("positive_before"))
+        .when(k == 1, F.col("positive_before"))
+        .otherwise(F.col("positive_before_last") | ((prev_run > 0) & (F.coalesce(F.col("prev_months"), F.lit(0)) >= 2)))
+    )
+    return rows.select(
         "account_id",
         "month_start",
         F.last_day("month_start").alias("month_end"),
-        F.col("covered_value").cast(MRR_TYPE).alias("total_mrr"),
+        value.alias("total_mrr"),
         F.col("covered_items").alias("active_subscription_count"),
+        F.when(k >= 1, value).otherwise(prev_run).alias("previous_mrr"),
+        earlier.alias("earlier"),
     )
 
 
+def account_monthly_mrr(fct_subscription: DataFrame, cal: MonthCalendar, state: DataFrame | None = None) -> DataFrame:
+    """Month-end snapshot per account and month.
+
+    ``total_mrr`` sums covering ``mrr_amount`` (repeats each time);
+    ``active_subscription_count`` counts distinct covering subscription ids.
+    """
+    state = state if state is not None else account_month_state(fct_subscription, cal)
+    return state.select("account_id", "month_start", "month_end", "total_mrr", "active_subscription_count")
+
+
 def movement_category(cur: Column, prev: Column, earlier: Column) -> Column:
     """Seven-way movement label; the first matching rule wins and comparisons are exact."""
     return (
@@ -190,36 +232,19 @@ def mrr_movement(monthly_mrr: DataFrame) -> DataFrame:
     )
 
 
-def fct_account_monthly_mrr(fct_subscription: DataFrame, cal: MonthCalendar) -> DataFrame:
+def fct_account_monthly_mrr(
+    fct_subscription: DataFrame, cal: MonthCalendar, state: DataFrame | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Account-month fact: month-end MRR, last month's MRR, the change and its category.
 
-    Built from constant runs rather than windows over the dense grid: inside
-    a run last month's value is the run's own; at a run's first month it is
-    the previous run's.  "Earlier" (some month two or more back had MRR above
-    0) follows from the run bookkeeping, so the dense rows are generated by an
-    ``explode`` and never shuffled or sorted.
+    ``keep`` names further state columns to carry (such as the subscription count).
     """
-    if cal.empty:
-        return mrr_movement(account_monthly_mrr(fct_subscription, cal)).select(*FACT_COLUMNS)
-    rows = _expand_months(account_mrr_segments(fct_subscription, cal))
-    k = F.col("_k")
-    value = F.col("covered_value").cast(MRR_TYPE)
-    zero = F.lit(0).cast(MRR_TYPE)
-    prev_run = F.coalesce(F.col("prev_value").cast(MRR_TYPE), zero)
-    previous = F.when(k >= 1, value).otherwise(prev_run)
-    earlier = (
-        F.when(k >= 2, (value > 0) | F.col("positive_before"))
-        .when(k == 1, F.col("positive_before"))
-        .otherwise(F.col("positive_before_last") | ((prev_run > 0) & (F.coalesce(F.col("prev_months"), F.lit(0)) >= 2)))
-    )
-    staged = rows.select(
-        "account_id", "month_start", F.last_day("month_start").alias("month_end"),
-        value.alias("current_mrr"), previous.alias("previous_mrr"), earlier.alias("_earlier"),
-    )
-    return staged.select(
-        "account_id", "month_start", "month_end", "current_mrr", "previous_mrr",
-        (F.col("current_mrr") - F.col("previous_mrr")).cast(MRR_TYPE).alias("mrr_change"),
-        movement_category(F.col("current_mrr"), F.col("previous_mrr"), F.col("_earlier")).alias(
-            "mrr_movement_category"
-        ),
+    state = state if state is not None else account_month_state(fct_subscription, cal)
+    return state.select(
+        "account_id", "month_start", "month_end",
+        F.col("total_mrr").alias("current_mrr"),
+        "previous_mrr",
+        (F.col("total_mrr") - F.col("previous_mrr")).cast(MRR_TYPE).alias("mrr_change"),
+        movement_category(F.col("total_mrr"), F.col("previous_mrr"), F.col("earlier")).alias("mrr_movement_category"),
+        *keep,
     )

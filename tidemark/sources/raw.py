@@ -23,11 +23,21 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Load a raw table from CSV files with a header line; an empty field is null."""
+    """Load a raw table from CSV files with a header line.
+
+    An empty field is null and a quoted empty field (``""``) is an empty
+    string; nothing is trimmed.  The null marker is set to a control
+    character that never occurs in the data, so that only a truly empty field
+    reads as null.
+    """
     return (
         spark.read.schema(RAW_SCHEMAS[table])
         .option("header", True)
+        .option("nullValue", "\u0000")
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
 

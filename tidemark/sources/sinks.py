@@ -10,13 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Spark's CSV writer keeps only milliseconds by default; keep microseconds.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def _csv_writer(df: DataFrame):
+    # Values are never trimmed: padding is data the quality checks must see.
+    return (
+        df.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "")
+        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+    )
+
+
 def export_csv(report: DataFrame, path: str) -> None:
-    """Write a report as CSV with a header line; null is an empty field.
+    """Write a report as CSV with a header line into the new folder ``path``; null is an empty field.
 
     Reports are small aggregates, so they are written as one file; the
     single-partition step runs after the aggregation, never over raw rows.
     """
-    report.coalesce(1).write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    _csv_writer(report.coalesce(1)).mode("errorifexists").csv(path)
+
+
+def write_raw_csv(rows: DataFrame, path: str) -> None:
+    """Write raw rows as CSV (header, microsecond timestamps) into the new folder ``path``."""
+    _csv_writer(rows).mode("errorifexists").csv(path)
 
 
 def with_column_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
