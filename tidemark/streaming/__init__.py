@@ -1,0 +1 @@
+"""Structured Streaming jobs over landing folders, with append-only changelog outputs."""
