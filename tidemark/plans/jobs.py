@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import billing, history, marts, metrics, quality, refresh, reports, sequences, staging, timeline
 from tidemark.settings import cut_lineage, run_date
-from tidemark.sources.raw import read_raw
+from tidemark.sources.raw import landing_location, read_raw
 
 
 class Inputs:
@@ -365,7 +365,8 @@ def invoice_incremental_merge(spark, data_dir, as_of=None):
     from tidemark.streaming import jobs as streams
 
     paths = _stream_paths(spark, "invoice_incremental_merge")
-    streams.run_latest_merge(spark, data_dir, "raw_invoices", "invoice_id", paths, file_glob="raw_invoices.parquet")
+    folder, pattern = landing_location(spark, data_dir, "raw_invoices")
+    streams.run_latest_merge(spark, folder, "raw_invoices", "invoice_id", paths, file_glob=pattern)
     return streams.latest_merge_result(spark, paths, "invoice_id")
 
 
@@ -374,9 +375,8 @@ def subscription_latest_merge(spark, data_dir, as_of=None):
     from tidemark.streaming import jobs as streams
 
     paths = _stream_paths(spark, "subscription_latest_merge")
-    streams.run_latest_merge(
-        spark, data_dir, "raw_subscriptions", "subscription_id", paths, file_glob="raw_subscriptions.parquet"
-    )
+    folder, pattern = landing_location(spark, data_dir, "raw_subscriptions")
+    streams.run_latest_merge(spark, folder, "raw_subscriptions", "subscription_id", paths, file_glob=pattern)
     return streams.latest_merge_result(spark, paths, "subscription_id")
 
 
@@ -489,7 +489,8 @@ def invoice_stream_to_usd(spark, data_dir, as_of=None):
 
     paths = _stream_paths(spark, "invoice_stream_to_usd")
     rates = Inputs(spark, data_dir, as_of).raw("raw_exchange_rates")
-    streams.run_invoice_stream_to_usd(spark, data_dir, rates, paths, file_glob="raw_invoices.parquet")
+    folder, pattern = landing_location(spark, data_dir, "raw_invoices")
+    streams.run_invoice_stream_to_usd(spark, folder, rates, paths, file_glob=pattern)
     return spark.read.parquet(paths.output)
 
 
@@ -497,7 +498,8 @@ def daily_billings_stream(spark, data_dir, as_of=None):
     from tidemark.streaming import jobs as streams
 
     paths = _stream_paths(spark, "daily_billings_stream")
-    streams.run_daily_billings_stream(spark, data_dir, paths, file_glob="raw_invoices.parquet")
+    folder, pattern = landing_location(spark, data_dir, "raw_invoices")
+    streams.run_daily_billings_stream(spark, folder, paths, file_glob=pattern)
     return streams.daily_billings_result(spark, paths)
 
 
@@ -505,7 +507,8 @@ def live_mrr_by_plan_stream(spark, data_dir, as_of=None):
     from tidemark.streaming import jobs as streams
 
     paths = _stream_paths(spark, "live_mrr_by_plan_stream")
-    streams.run_live_mrr_by_plan_stream(spark, data_dir, paths, file_glob="raw_subscriptions.parquet")
+    folder, pattern = landing_location(spark, data_dir, "raw_subscriptions")
+    streams.run_live_mrr_by_plan_stream(spark, folder, paths, file_glob=pattern)
     return streams.live_mrr_by_plan_result(spark, paths)
 
 
@@ -513,7 +516,8 @@ def failed_payment_alerts_stream(spark, data_dir, as_of=None):
     from tidemark.streaming import jobs as streams
 
     paths = _stream_paths(spark, "failed_payment_alerts_stream")
-    streams.run_failed_payment_alerts_stream(spark, data_dir, paths, file_glob="raw_invoices.parquet")
+    folder, pattern = landing_location(spark, data_dir, "raw_invoices")
+    streams.run_failed_payment_alerts_stream(spark, folder, paths, file_glob=pattern)
     return streams.failed_payment_alerts_result(spark, paths)
 
 

@@ -71,3 +71,18 @@ class RawTables:
             invoices=one("raw_invoices"),
             exchange_rates=one("raw_exchange_rates"),
         )
+
+
+def landing_location(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Where a stream should watch for ``table``: (folder, file name pattern).
+
+    A table stored as a folder of Parquet files is watched as that folder; a
+    table stored as one ``<table>.parquet`` file is watched in ``data_dir``
+    with a pattern matching only that name.
+    """
+    path = table_path(data_dir, table)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return path, "*.parquet"
+    return data_dir, f"{table}.parquet"
