@@ -179,3 +179,10 @@ def test_full_refresh_stores_marts_and_report(spark, edge_dir, scratch):
     comment = [r for r in spark.sql("DESCRIBE TABLE EXTENDED tidemark.fct_subscription").collect()
                if r.col_name == "mrr_amount"][0].comment
     assert "per month" in comment
+
+
+def test_full_refresh_can_fail_on_warnings(spark, edge_dir, scratch):
+    from tidemark.plans.refresh import DataQualityError
+
+    with pytest.raises(DataQualityError):
+        jobs.full_refresh(spark, edge_dir, as_of=AS_OF, root=scratch, fail_on_warn=True)

@@ -464,12 +464,14 @@ def subscription_validation_quarantine(spark, data_dir, as_of=None):
 
 # --- the daily job -------------------------------------------------------------------------
 
-def full_refresh(spark, data_dir, as_of=None, root: str | None = None, database: str = "tidemark"):
+def full_refresh(
+    spark, data_dir, as_of=None, root: str | None = None, database: str = "tidemark", fail_on_warn: bool = False
+):
     """Rebuild the marts under ``root`` (default: the session's warehouse folder) and report quality."""
     inp = Inputs(spark, data_dir, as_of)
     root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}"
     raw = {t: inp.raw(t) for t in ("raw_accounts", "raw_subscriptions", "raw_invoices", "raw_exchange_rates")}
-    return refresh.full_refresh(spark, raw, inp.relations, inp.as_of, root, database)
+    return refresh.full_refresh(spark, raw, inp.relations, inp.as_of, root, database, fail_on_warn)
 
 
 # --- streams ------------------------------------------------------------------------------

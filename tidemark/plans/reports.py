@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import MRR_TYPE, round_pct
@@ -67,26 +67,22 @@ def account_current_mrr(fct_subscription: DataFrame) -> DataFrame:
 
 
 def top_accounts_by_mrr(account_mrr: DataFrame, top_n: int = 100) -> DataFrame:
-    """The ``top_n`` accounts by current MRR (ties by id); a top-k report.
-
-    ``orderBy(...).limit(n)`` plans as a TakeOrderedAndProject: every task
-    keeps only its own best ``n`` rows, so nothing larger than ``n`` rows per
-    task is ever shuffled.
-    """
-    top = (
-        account_mrr.filter(F.col("account_id").isNotNull())
-        .orderBy(F.desc("current_mrr"), F.asc("account_id"))
-        .limit(top_n)
+    """The ``top_n`` accounts by current MRR (ties by id); a top-k report."""
+    return ranked_top(account_mrr.filter(F.col("account_id").isNotNull()), "current_mrr", top_n).select(
+        "rank", "account_id", "current_mrr"
     )
-    return _ranked(top, ["current_mrr"], "current_mrr")
 
 
-def _ranked(top: DataFrame, cols, order_col) -> DataFrame:
-    from pyspark.sql import Window
+def ranked_top(per_account: DataFrame, measure: str, top_n: int) -> DataFrame:
+    """The ``top_n`` rows by ``measure`` descending, ties by ``account_id``, with a gap-free ``rank``.
 
-    w = Window.orderBy(F.desc(order_col), F.asc("account_id"))
-    # ``top`` holds at most top_n rows, so this global window is tiny.
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "account_id", *cols)
+    ``orderBy(...).limit(n)`` plans as a TakeOrderedAndProject: every task
+    keeps only its own best ``n`` rows, so at most ``n`` rows per task are
+    ever shuffled, and the final numbering runs over those ``n`` rows.
+    """
+    order = [F.desc(measure), F.asc("account_id")]
+    top = per_account.orderBy(*order).limit(top_n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *per_account.columns)
 
 
 def mrr_movement_by_month(fct_mrr: DataFrame) -> DataFrame:
