@@ -74,6 +74,10 @@ class Inputs:
             "account_month_state", lambda: timeline.account_month_state(self.fct_subscription, self.calendar)
         )
 
+    def materialize_state(self) -> None:
+        """Checkpoint the account-month state so every later use reads it instead of rebuilding it."""
+        self._cache["account_month_state"] = cut_lineage(self.account_month_state)
+
     @property
     def account_monthly_mrr(self) -> DataFrame:
         return timeline.account_monthly_mrr(self.fct_subscription, self.calendar, self.account_month_state)
@@ -100,7 +104,9 @@ class Inputs:
         # The dense account-month relations are projections of one state,
         # materialised once in the shared folder so the checks scan it rather
         # than rebuild it per check.
-        state = cut_lineage(self.account_month_state) if materialize else self.account_month_state
+        if materialize:
+            self.materialize_state()
+        state = self.account_month_state
         fct_sub = stored.get("fct_subscription", self.fct_subscription)
         fct_mrr = stored.get("fct_account_monthly_mrr", timeline.fct_account_monthly_mrr(fct_sub, self.calendar, state))
         amm = timeline.account_monthly_mrr(fct_sub, self.calendar, state)
@@ -467,11 +473,23 @@ def subscription_validation_quarantine(spark, data_dir, as_of=None):
 def full_refresh(
     spark, data_dir, as_of=None, root: str | None = None, database: str = "tidemark", fail_on_warn: bool = False
 ):
-    """Rebuild the marts under ``root`` (default: the session's warehouse folder) and report quality."""
+    """Rebuild the marts under ``root`` (default: the session's warehouse folder) and report quality.
+
+    The account-month state is materialised once; the fact mart and the
+    checks on the dense intermediate relations both read it.
+    """
     inp = Inputs(spark, data_dir, as_of)
     root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}"
-    raw = {t: inp.raw(t) for t in ("raw_accounts", "raw_subscriptions", "raw_invoices", "raw_exchange_rates")}
-    return refresh.full_refresh(spark, raw, inp.relations, inp.as_of, root, database, fail_on_warn)
+    inp.materialize_state()
+    built = {
+        "dim_account": marts.dim_account(inp.stg_accounts),
+        "fct_subscription": inp.fct_subscription,
+        "fct_invoice": inp.fct_invoice,
+        "fct_account_monthly_mrr": inp.fct_account_monthly_mrr,
+    }
+    return refresh.full_refresh(
+        spark, built, lambda stored: inp.relations(stored, materialize=False), inp.as_of, root, database, fail_on_warn
+    )
 
 
 # --- streams ------------------------------------------------------------------------------

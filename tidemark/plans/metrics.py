@@ -55,9 +55,10 @@ def quick_ratio_by_month(bridge: DataFrame) -> DataFrame:
     """Gained MRR (new, reactivated, expansion) over lost MRR (contraction, churn)."""
     gained = (F.col("new_mrr") + F.col("reactivated_mrr") + F.col("expansion_mrr")).cast(MRR_TYPE)
     lost = (-(F.col("contraction_mrr") + F.col("churned_mrr"))).cast(MRR_TYPE)
-    return bridge.select(
-        "month_start", gained.alias("gained_mrr"), lost.alias("lost_mrr")
-    ).select("month_start", "gained_mrr", "lost_mrr", _ratio(F.col("gained_mrr"), F.col("lost_mrr")).alias("quick_ratio")).orderBy("month_start")
+    sides = bridge.select("month_start", gained.alias("gained_mrr"), lost.alias("lost_mrr"))
+    return sides.select(
+        "month_start", "gained_mrr", "lost_mrr", _ratio(F.col("gained_mrr"), F.col("lost_mrr")).alias("quick_ratio")
+    ).orderBy("month_start")
 
 
 def logo_churn_by_month(fct_mrr: DataFrame) -> DataFrame:
