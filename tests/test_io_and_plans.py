@@ -75,3 +75,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     failed = _plan(jobs.failed_invoice_accounts(spark, SAMPLE))
     assert "GreaterThanOrEqual(invoice_date,2025-09-15)" in failed
     assert "ReadSchema: struct<account_id:string,status:string,invoice_date:date>" in failed
+
+
+def test_validation_splits_every_row_into_clean_or_quarantine(spark, scratch):
+    counts = {r.table: r.row_count for r in jobs.validate_and_store(spark, ODD, root=scratch, database="io_test").collect()}
+    raw = jobs.Inputs(spark, ODD)
+    assert counts["io_test.clean_invoices"] + counts["io_test.quarantine_invoices"] == raw.raw("raw_invoices").count()
+    assert counts["io_test.clean_subscriptions"] + counts["io_test.quarantine_subscriptions"] == raw.raw(
+        "raw_subscriptions"
+    ).count()
+    reasons = spark.table("io_test.quarantine_invoices").select(F.explode("reasons").alias("r")).distinct()
+    assert {r.r for r in reasons.collect()} <= {
+        "bad_amount", "bad_status", "null_account_id", "null_currency", "null_invoice_date",
+        "null_subscription_id", "unknown_account", "unknown_subscription",
+    }

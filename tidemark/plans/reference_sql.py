@@ -707,7 +707,6 @@ LEFT JOIN ctry ON ctry.account_id = rev.account_id""")
 
 # --- building blocks --------------------------------------------------------------------------
 SOURCE_SCAN = _register("source_scan", "SELECT * FROM raw_invoices")
-CSV_LOAD = _register("csv_load", "SELECT * FROM raw_invoices")
 STG_ACCOUNTS = _register("stg_accounts", "SELECT * FROM stg_accounts")
 INT_ACCOUNT = _register("int_account", "SELECT * FROM stg_accounts")
 STG_SUBSCRIPTIONS = _register("stg_subscriptions", """
