@@ -19,6 +19,7 @@ from tidemark.operators.ordered import GROUP_SIZE, RANK, group_ranks
 from tidemark.plans import history, marts, reports, staging
 from tidemark.sources.schemas import RAW_SCHEMAS
 from tidemark.streaming.changelog import append_batch, read_current
+from tidemark.streaming.retractions import plan_deltas, plan_totals
 
 LATE_AFTER_DAYS = 8
 
@@ -118,42 +119,32 @@ def daily_billings_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # --- live MRR per plan over the newest subscription versions ----------------------------------
 
-def newest_subscription_versions(subscriptions: DataFrame) -> DataFrame:
-    """Streaming state: per subscription id, its row with the greatest ``loaded_at``."""
-    cols = [c for c in subscriptions.columns]
-    return subscriptions.groupBy("subscription_id").agg(
-        F.max_by(F.struct(*cols), F.col("loaded_at")).alias("_row")
-    ).select(*[F.col("_row")[c].alias(c) for c in cols])
-
-
 def run_live_mrr_by_plan_stream(
     spark: SparkSession, landing: str, paths: StreamPaths, trigger_once: bool = True,
     file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
 ):
-    """Keep the newest version of each subscription as stream state and refresh the plan totals per batch."""
-    stream = landing_stream(spark, landing, "raw_subscriptions", file_glob, max_files_per_trigger)
-
-    def per_batch(changed: DataFrame, batch_id: int) -> None:
-        append_batch(changed, batch_id, paths.state_log)
-        latest = read_current(changed.sparkSession, paths.state_log, ["subscription_id"])
-        result = live_mrr_by_plan(latest)
-        append_batch(result, batch_id, paths.output)
+    """Keep each subscription's current contribution as stream state; append retract/add deltas per batch.
 
-    writer = newest_subscription_versions(stream).writeStream.outputMode("update").foreachBatch(per_batch)
+    The plan totals after any batch are the sums of all deltas so far
+    (:func:`live_mrr_by_plan_result`); a batch costs work proportional to
+    its own rows.
+    """
+    stream = landing_stream(spark, landing, "raw_subscriptions", file_glob, max_files_per_trigger)
+    writer = plan_deltas(stream).writeStream.outputMode("append").foreachBatch(
+        lambda deltas, batch_id: append_batch(deltas, batch_id, paths.output)
+    )
     return _start(writer, paths, trigger_once)
 
 
 def live_mrr_by_plan(latest_subscriptions: DataFrame) -> DataFrame:
-    """Plan totals over the newest subscription versions (the plan report's rules)."""
+    """Plan totals over the newest subscription versions (the plan report's rules), as a batch query."""
     fct = marts.fct_subscription(staging.stg_subscriptions(latest_subscriptions))
     return reports.current_mrr_by_plan(fct)
 
 
 def live_mrr_by_plan_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The plan totals written by the newest batch."""
-    log = spark.read.parquet(paths.output)
-    newest = log.agg(F.max("_batch_id")).scalar()
-    return log.filter(F.col("_batch_id") == newest).drop("_batch_id")
+    """Current plan totals: the sum of every delta appended so far."""
+    return plan_totals(spark.read.parquet(paths.output).drop("_batch_id"))
 
 
 # --- failed-payment alerts ----------------------------------------------------------------------

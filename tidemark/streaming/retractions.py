@@ -1,0 +1,105 @@
+"""Per-subscription contributions kept as stream state, emitted as retract/add deltas.
+
+Each subscription id contributes to one plan's total while its newest
+version is active.  When a newer version arrives, the state emits a
+retraction of the old contribution and an addition of the new one; an older
+version arriving late emits nothing.  Plan totals are then plain sums of
+the deltas, so each micro-batch costs work proportional to the batch, not to
+the number of subscriptions.  Money travels as integer micro-units so the
+sums stay exact.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from tidemark.functions import MRR_TYPE, monthly_amount
+
+# Runs in Python workers; shipped by value so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MICROS = 1_000_000
+DELTA_SCHEMA = T.StructType([
+    T.StructField("plan_name", T.StringType()),
+    T.StructField("d_mrr_micros", T.LongType()),
+    T.StructField("d_mrr_rows", T.LongType()),
+    T.StructField("d_subscriptions", T.LongType()),
+])
+STATE_SCHEMA = T.StructType([
+    T.StructField("loaded_us", T.LongType()),
+    T.StructField("plan_name", T.StringType()),
+    T.StructField("mrr_micros", T.LongType()),
+    T.StructField("active", T.BooleanType()),
+])
+
+
+def contributions(subscriptions: DataFrame) -> DataFrame:
+    """Each raw row as (id, load time in microseconds, plan, monthly revenue in micro-units, active)."""
+    mrr = monthly_amount(F.col("plan_price"), F.lower(F.col("plan_interval")))
+    return subscriptions.select(
+        "subscription_id",
+        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("loaded_at"))
+        .alias("loaded_us"),
+        F.lower(F.col("plan_name")).alias("plan_name"),
+        (mrr * F.lit(MICROS)).cast("long").alias("mrr_micros"),
+        (F.col("end_date").isNull() & F.col("cancelled_at").isNull()).alias("active"),
+    )
+
+
+def _contribution(plan, mrr_micros, sign: int) -> dict:
+    has_mrr = mrr_micros is not None and not pd.isna(mrr_micros)
+    return {
+        "plan_name": plan,
+        "d_mrr_micros": sign * int(mrr_micros) if has_mrr else 0,
+        "d_mrr_rows": sign if has_mrr else 0,
+        "d_subscriptions": sign,
+    }
+
+
+def _newest_wins(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest = rows.loc[rows["loaded_us"].idxmax()]
+    old = state.get if state.exists else None
+    if old is not None and int(newest["loaded_us"]) <= old[0]:
+        return
+    deltas = []
+    if old is not None and old[3]:
+        deltas.append(_contribution(old[1], old[2], -1))
+    plan = None if pd.isna(newest["plan_name"]) else newest["plan_name"]
+    mrr = None if pd.isna(newest["mrr_micros"]) else int(newest["mrr_micros"])
+    active = bool(newest["active"])
+    if active:
+        deltas.append(_contribution(plan, mrr, 1))
+    state.update((int(newest["loaded_us"]), plan, mrr, active))
+    if deltas:
+        yield pd.DataFrame(deltas, columns=[f.name for f in DELTA_SCHEMA.fields])
+
+
+def plan_deltas(subscriptions: DataFrame) -> DataFrame:
+    """Streaming retract/add deltas per plan from raw subscription versions."""
+    return contributions(subscriptions).groupBy("subscription_id").applyInPandasWithState(
+        _newest_wins, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def plan_totals(deltas: DataFrame) -> DataFrame:
+    """Current MRR and active subscription count per plan from the summed deltas."""
+    summed = deltas.groupBy("plan_name").agg(
+        F.sum("d_mrr_micros").alias("_micros"),
+        F.sum("d_mrr_rows").alias("_mrr_rows"),
+        F.sum("d_subscriptions").alias("active_subscription_count"),
+    ).filter(F.col("active_subscription_count") > 0)
+    mrr = (F.col("_micros").cast("decimal(38,0)") / F.lit(MICROS)).cast(MRR_TYPE)
+    return summed.select(
+        "plan_name",
+        F.when(F.col("_mrr_rows") > 0, mrr).alias("mrr"),
+        F.col("active_subscription_count").cast("long").alias("active_subscription_count"),
+    ).orderBy(F.desc_nulls_last("mrr"), F.asc_nulls_last("plan_name"))
