@@ -6,8 +6,9 @@ with a third of all subscriptions or invoices) that task does most of the
 job.  ``group_ranks`` gives the same exact 1-based positions, split up:
 
 1. range-partition on (group, order) columns, so a hot group's rows are
-   spread over several consecutive partitions in order, and checkpoint that
-   assignment so every later step sees the same pieces;
+   spread over several consecutive partitions in order, and write that
+   assignment once (Parquet in the shared folder) so every later step sees
+   the same pieces;
 2. number the rows inside each (partition, group) piece -- a piece is never
    larger than one range partition;
 3. count rows per (partition, group) piece and turn the counts into offsets
@@ -55,8 +56,8 @@ def group_ranks(
     group_cols = list(group_cols)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     # Range bounds come from sampling rows whose order after a shuffle can
-    # vary, so the partition ids are materialised once (a reliable checkpoint
-    # in the shared folder) and both branches below read the same assignment.
+    # vary, so the partition ids are written once (Parquet in the shared
+    # folder) and both branches below read the same assignment.
     ranged = cut_lineage(
         df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order_cols).withColumn(
             "_pid", F.spark_partition_id()

@@ -75,7 +75,7 @@ class Inputs:
         )
 
     def materialize_state(self) -> None:
-        """Checkpoint the account-month state so every later use reads it instead of rebuilding it."""
+        """Write the account-month state once so every later use reads it instead of rebuilding it."""
         self._cache["account_month_state"] = cut_lineage(self.account_month_state)
 
     @property
@@ -97,7 +97,7 @@ class Inputs:
     def relations(self, stored: dict[str, DataFrame] | None = None, materialize: bool = True) -> dict[str, DataFrame]:
         """Every relation the declared checks read; marts from ``stored`` when given.
 
-        With ``materialize`` the dense account-month state is checkpointed
+        With ``materialize`` the dense account-month state is written once
         first, for callers that evaluate many checks over it.
         """
         stored = stored or {}

@@ -50,14 +50,17 @@ def new_state_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+def cut_lineage(df, job: str = "lineage"):
+    """Write ``df`` as Parquet to a new folder under the shared root and read it back.
 
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a local one.
+    The result no longer depends on the plan that produced it: it survives
+    the loss of the executors that computed it, and values that depend on
+    evaluation order (such as partition ids) are fixed once.  Columnar
+    Parquet is much cheaper to write and read than a row checkpoint.  The
+    folder is new for every call and is left in place (the library deletes
+    nothing); expire it with the storage's retention policy.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark))
-    return df.checkpoint(eager=True)
+    path = new_state_dir(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
