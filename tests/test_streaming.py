@@ -109,3 +109,27 @@ def test_latest_merge_is_independent_of_batching_order_and_replay(spark, scratch
     log.filter(F.col("_batch_id") == 0).write.mode("append").parquet(paths.output)
     again = rows_of(streams.latest_merge_result(spark, paths, "subscription_id"))
     assert_same_rows(again, expected("subscription_latest_merge"), "latest merge after replay")
+
+
+def test_compaction_keeps_results_and_replays_harmless(spark, scratch):
+    slices = land_in_slices(spark, "raw_subscriptions", f"{scratch}/prepared", 6, reverse=True)
+    landing = f"{scratch}/landing"
+    live = streams.StreamPaths(f"{scratch}/live")
+    merge = streams.StreamPaths(f"{scratch}/merge")
+    stage(slices[:3], landing)
+    streams.run_live_mrr_by_plan_stream(spark, landing, live, max_files_per_trigger=1)
+    streams.run_latest_merge(spark, landing, "raw_subscriptions", "subscription_id", merge, max_files_per_trigger=1)
+    assert streams.compact_live_mrr_by_plan(spark, live) is not None
+    assert streams.compact_latest_merge(spark, merge, "subscription_id") is not None
+    # Re-append the newest batch, as a restart that replays it would.
+    log = spark.read.parquet(live.output)
+    newest = log.agg(F.max("_batch_id")).first()[0]
+    log.filter(F.col("_batch_id") == newest).write.mode("append").parquet(live.output)
+    stage(slices[3:], landing)
+    streams.run_live_mrr_by_plan_stream(spark, landing, live, max_files_per_trigger=1)
+    streams.run_latest_merge(spark, landing, "raw_subscriptions", "subscription_id", merge, max_files_per_trigger=1)
+    streams.compact_live_mrr_by_plan(spark, live)
+    assert_same_rows(rows_of(streams.live_mrr_by_plan_result(spark, live)), expected("live_mrr_by_plan_stream"), "live")
+    assert_same_rows(
+        rows_of(streams.latest_merge_result(spark, merge, "subscription_id")), expected("subscription_latest_merge"), "merge"
+    )

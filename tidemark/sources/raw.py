@@ -86,3 +86,8 @@ def landing_location(spark: SparkSession, data_dir: str, table: str) -> tuple[st
     if fs.getFileStatus(hadoop_path).isDirectory():
         return path, "*.parquet"
     return data_dir, f"{table}.parquet"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -1,30 +1,77 @@
 """Append-only changelog tables for streaming results.
 
-A stateful stream in update mode emits, per micro-batch, the new value of
-every key it changed.  Each batch is appended to a changelog folder tagged
-with its batch id; the current table is the newest row per key.  Nothing
-is ever overwritten or deleted, and a batch replayed after a restart writes
-the same rows again, which the newest-per-key read absorbs, so the result is
+A stateful stream emits, per micro-batch, new values (or deltas) for the keys
+it changed.  Each batch is appended to a changelog folder tagged with its
+batch id; readers reduce the log (newest row per key, or a sum of deltas).
+Nothing is ever overwritten or deleted, and a batch replayed after a restart
+writes the same rows again, which the reduction absorbs, so the result is
 exactly once whatever happens to the executors or the driver.
+
+Compaction keeps reads bounded: it writes the reduced log as a snapshot
+tagged with the last batch id it covers (``<log>_snapshots/upto=<id>``), and
+readers take the newest snapshot plus only the batches appended after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.raw import path_exists
+
 BATCH_ID = "_batch_id"
+SNAPSHOTS = "_snapshots"
 
 
 def append_batch(df: DataFrame, batch_id: int, path: str) -> None:
     df.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
 
+def log_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows a reader must consider: the newest snapshot plus the batches appended after it."""
+    log = spark.read.parquet(path)
+    snapshots = f"{path}{SNAPSHOTS}"
+    if not path_exists(spark, snapshots):
+        return log
+    snaps = spark.read.parquet(snapshots)
+    upto = snaps.agg(F.max("upto")).scalar()
+    newest = snaps.filter(F.col("upto") == upto).drop("upto")
+    return newest.unionByName(log.filter(F.col(BATCH_ID) > upto))
+
+
+def compact(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]) -> str | None:
+    """Write ``reduce`` of the log rows, up to the batch before the newest, as a new snapshot.
+
+    The newest batch is left out because it is the only one a restart can
+    replay; its rows stay in the log, where the reduction absorbs a replay.
+    ``reduce`` must keep the batch id column so later batches order after
+    the snapshot.  Returns the snapshot folder, or None when there is
+    nothing to fold yet.
+    """
+    rows = log_rows(spark, path)
+    newest = rows.agg(F.max(BATCH_ID)).first()[0]
+    if newest is None or newest < 1:
+        return None
+    upto = newest - 1
+    folder = f"{path}{SNAPSHOTS}/upto={upto}"
+    if not path_exists(spark, folder):
+        reduce(rows.filter(F.col(BATCH_ID) <= upto)).write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def newest_by(keys: Sequence[str], order: str = BATCH_ID) -> Callable[[DataFrame], DataFrame]:
+    """Reduction keeping, per key, the row with the greatest ``order`` (all columns)."""
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        cols = rows.columns
+        packed = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_row"))
+        return packed.select(*[F.col("_row")[c].alias(c) for c in cols])
+
+    return reduce
+
+
 def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The newest row per key of a changelog (all columns but the batch id)."""
-    log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c != BATCH_ID]
-    packed = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH_ID)).alias("_row"))
-    return packed.select(*[F.col("_row")[c].alias(c) for c in cols])
+    return newest_by(keys)(log_rows(spark, path)).drop(BATCH_ID)

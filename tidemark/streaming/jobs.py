@@ -18,8 +18,8 @@ from tidemark.functions import month_start
 from tidemark.operators.ordered import GROUP_SIZE, RANK, group_ranks
 from tidemark.plans import history, marts, reports, staging
 from tidemark.sources.schemas import RAW_SCHEMAS
-from tidemark.streaming.changelog import append_batch, read_current
-from tidemark.streaming.retractions import plan_deltas, plan_totals
+from tidemark.streaming.changelog import append_batch, compact, log_rows, newest_by, read_current
+from tidemark.streaming.retractions import fold_deltas, plan_deltas, plan_totals
 
 LATE_AFTER_DAYS = 8
 
@@ -117,6 +117,10 @@ def daily_billings_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_current(spark, paths.output, ["invoice_date", "currency"])
 
 
+def compact_daily_billings(spark: SparkSession, paths: StreamPaths) -> str | None:
+    return compact(spark, paths.output, newest_by(["invoice_date", "currency"]))
+
+
 # --- live MRR per plan over the newest subscription versions ----------------------------------
 
 def run_live_mrr_by_plan_stream(
@@ -144,7 +148,12 @@ def live_mrr_by_plan(latest_subscriptions: DataFrame) -> DataFrame:
 
 def live_mrr_by_plan_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current plan totals: the sum of every delta appended so far."""
-    return plan_totals(spark.read.parquet(paths.output).drop("_batch_id"))
+    return plan_totals(log_rows(spark, paths.output).drop("_batch_id"))
+
+
+def compact_live_mrr_by_plan(spark: SparkSession, paths: StreamPaths) -> str | None:
+    """Fold the plan deltas so far into one snapshot row per plan."""
+    return compact(spark, paths.output, fold_deltas)
 
 
 # --- failed-payment alerts ----------------------------------------------------------------------
@@ -189,8 +198,16 @@ def failed_payment_alerts_result(spark: SparkSession, paths: StreamPaths) -> Dat
     return failed_payment_alerts(failures)
 
 
+def compact_failed_payment_alerts(spark: SparkSession, paths: StreamPaths) -> str | None:
+    return compact(spark, paths.state_log, newest_by(["account_id", "month_start", "invoice_id"]))
+
+
 __all__ = [
     "StreamPaths",
+    "compact_daily_billings",
+    "compact_failed_payment_alerts",
+    "compact_latest_merge",
+    "compact_live_mrr_by_plan",
     "daily_billings",
     "daily_billings_result",
     "failed_payment_alerts",
@@ -228,5 +245,9 @@ def run_latest_merge(
 
 
 def latest_merge_result(spark: SparkSession, paths: StreamPaths, key: str) -> DataFrame:
-    log = spark.read.parquet(paths.output).drop("_batch_id")
-    return history.latest_versions(log, key)
+    return history.latest_versions(log_rows(spark, paths.output).drop("_batch_id"), key)
+
+
+def compact_latest_merge(spark: SparkSession, paths: StreamPaths, key: str) -> str | None:
+    """Fold the merged batches so far into one snapshot row per key (newest load wins)."""
+    return compact(spark, paths.output, newest_by([key], "loaded_at"))

@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MICROS = 1_000_000
 DELTA_SCHEMA = T.StructType([
+    T.StructField("subscription_id", T.StringType()),
+    T.StructField("version_us", T.LongType()),
     T.StructField("plan_name", T.StringType()),
     T.StructField("d_mrr_micros", T.LongType()),
     T.StructField("d_mrr_rows", T.LongType()),
@@ -54,9 +56,11 @@ def contributions(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def _contribution(plan, mrr_micros, sign: int) -> dict:
+def _contribution(subscription_id, version_us, plan, mrr_micros, sign: int) -> dict:
     has_mrr = mrr_micros is not None and not pd.isna(mrr_micros)
     return {
+        "subscription_id": subscription_id,
+        "version_us": int(version_us),
         "plan_name": plan,
         "d_mrr_micros": sign * int(mrr_micros) if has_mrr else 0,
         "d_mrr_rows": sign if has_mrr else 0,
@@ -72,12 +76,12 @@ def _newest_wins(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
         return
     deltas = []
     if old is not None and old[3]:
-        deltas.append(_contribution(old[1], old[2], -1))
+        deltas.append(_contribution(key[0], old[0], old[1], old[2], -1))
     plan = None if pd.isna(newest["plan_name"]) else newest["plan_name"]
     mrr = None if pd.isna(newest["mrr_micros"]) else int(newest["mrr_micros"])
     active = bool(newest["active"])
     if active:
-        deltas.append(_contribution(plan, mrr, 1))
+        deltas.append(_contribution(key[0], newest["loaded_us"], plan, mrr, 1))
     state.update((int(newest["loaded_us"]), plan, mrr, active))
     if deltas:
         yield pd.DataFrame(deltas, columns=[f.name for f in DELTA_SCHEMA.fields])
@@ -90,9 +94,33 @@ def plan_deltas(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def dedupe_deltas(deltas: DataFrame) -> DataFrame:
+    """Drop deltas written twice (a micro-batch replayed after a restart).
+
+    A delta is identified by its subscription, the version it adds or
+    retracts, and its sign; rows without an id are already-folded totals.
+    """
+    identified = F.col("subscription_id").isNotNull()
+    return deltas.filter(identified).dropDuplicates(["subscription_id", "version_us", "d_subscriptions"]).unionByName(
+        deltas.filter(~identified)
+    )
+
+
+def fold_deltas(deltas: DataFrame) -> DataFrame:
+    """Sum deduplicated deltas into one already-folded row per plan (ids left null)."""
+    return dedupe_deltas(deltas).groupBy("plan_name").agg(
+        F.lit(None).cast("string").alias("subscription_id"),
+        F.lit(None).cast("long").alias("version_us"),
+        F.sum("d_mrr_micros").alias("d_mrr_micros"),
+        F.sum("d_mrr_rows").alias("d_mrr_rows"),
+        F.sum("d_subscriptions").alias("d_subscriptions"),
+        F.max("_batch_id").alias("_batch_id"),
+    )
+
+
 def plan_totals(deltas: DataFrame) -> DataFrame:
     """Current MRR and active subscription count per plan from the summed deltas."""
-    summed = deltas.groupBy("plan_name").agg(
+    summed = dedupe_deltas(deltas).groupBy("plan_name").agg(
         F.sum("d_mrr_micros").alias("_micros"),
         F.sum("d_mrr_rows").alias("_mrr_rows"),
         F.sum("d_subscriptions").alias("active_subscription_count"),
