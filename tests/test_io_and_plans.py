@@ -89,3 +89,10 @@ def test_validation_splits_every_row_into_clean_or_quarantine(spark, scratch):
         "bad_amount", "bad_status", "null_account_id", "null_currency", "null_invoice_date",
         "null_subscription_id", "unknown_account", "unknown_subscription",
     }
+
+
+def test_history_table_has_one_current_version_per_subscription(spark, scratch):
+    stored = jobs.store_subscription_history(spark, ODD, root=scratch, database="io_test")
+    current = stored.filter("is_current").groupBy("subscription_id").count()
+    assert current.filter("count != 1").count() == 0
+    assert current.count() == stored.select("subscription_id").distinct().count()

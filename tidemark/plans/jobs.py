@@ -390,6 +390,26 @@ def subscription_history_scd2(spark, data_dir, as_of=None):
     return history.subscription_history_scd2(Inputs(spark, data_dir, as_of).raw("raw_subscriptions"))
 
 
+def store_subscription_history(spark, data_dir, root: str, database: str = "tidemark"):
+    """Rebuild the versioned subscription history table from every loaded version.
+
+    Each load adds versions; rebuilding closes the previously current version
+    of every subscription that received a newer one.  Returns the stored table.
+    """
+    from tidemark.sources.sinks import write_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    table = f"{database}.subscription_history"
+    write_table(
+        subscription_history_scd2(spark, data_dir),
+        table,
+        root,
+        comment="Every loaded subscription version with the load-time interval in which it was current.",
+        properties={"layer": "history"},
+    )
+    return spark.table(table)
+
+
 # --- data quality ------------------------------------------------------------------------
 
 def check_not_null(spark, data_dir, as_of=None):
