@@ -89,6 +89,9 @@ def daily_billings(invoices: DataFrame) -> DataFrame:
     A row is late when it loaded eight or more days after its invoice-day
     midnight; late rows never enter the totals.  Lateness is a property of
     the row, so totals do not depend on how rows are split into batches.
+    There is deliberately no watermark: a watermark would drop very late
+    rows instead of counting them.  The state holds one entry per
+    (day, currency), so it is bounded by the calendar, not by the volume.
     """
     day = F.col("invoice_date").cast("timestamp_ntz")
     late = F.col("loaded_at") >= day + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
