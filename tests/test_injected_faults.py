@@ -1,7 +1,8 @@
 """Each kind of check catches a fault injected into otherwise unchanged tables.
 
 The sample tables are already dirty, so each test compares a check's result
-before and after damaging a few rows on purpose.
+before and after damaging a few rows on purpose; the damage is made up for
+the test.
 """
 
 import datetime as dt
