@@ -179,6 +179,8 @@ def test_full_refresh_stores_marts_and_report(spark, edge_dir, scratch):
     comment = [r for r in spark.sql("DESCRIBE TABLE EXTENDED tidemark.fct_subscription").collect()
                if r.col_name == "mrr_amount"][0].comment
     assert "per month" in comment
+    fact = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED tidemark.fct_account_monthly_mrr").collect()}
+    assert fact["Bucket Columns"] == "[`account_id`]"
 
 
 def test_full_refresh_can_fail_on_warnings(spark, edge_dir, scratch):

@@ -60,6 +60,7 @@ def write_table(
     comment: str | None = None,
     column_comments: Mapping[str, str] | None = None,
     properties: Mapping[str, str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
 ) -> str:
     """Rebuild ``table`` from ``df``, replacing what the table shows; returns the data folder.
 
@@ -68,14 +69,30 @@ def write_table(
     leaves the previous table readable and a rerun simply builds again.
     Earlier version folders are left in place (nothing is deleted); prune
     them with the storage's retention policy.
+
+    ``bucket_by=(n, column)`` stores the table in ``n`` buckets by ``column``,
+    so later joins and aggregations on that column read it without a shuffle.
     """
     spark = df.sparkSession
     if column_comments:
         df = with_column_comments(df, column_comments)
     path = new_version_path(root, table)
-    df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema, description=comment)
+    if bucket_by is None:
+        df.write.mode("errorifexists").parquet(path)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema, description=comment)
+    else:
+        # A bucketed layout is recorded by the catalog entry that wrote it, so
+        # the build goes to a side table that is renamed once complete.
+        n, column = bucket_by
+        side = f"{table}__build_{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").format("parquet").bucketBy(n, column).sortBy(column).option(
+            "path", path
+        ).saveAsTable(side)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"ALTER TABLE {side} RENAME TO {table}")
+        if comment:
+            properties = {**(properties or {}), "comment": comment}
     if properties:
         kv = ", ".join(f"'{k}' = '{_sql_text(v)}'" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({kv})")
