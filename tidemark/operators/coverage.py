@@ -21,6 +21,14 @@ Distinct items need care: two versions of one item may overlap, and a plain
 into a running "open rows" count, and only its 0 -> positive and
 positive -> 0 transitions are kept as +1/-1.  That window is partitioned by
 (key, item), so each partition holds at most two rows per bucket.
+
+Two forms:
+
+* :func:`interval_coverage` fills a given (small) grid: grid rows and events
+  share one window per key.
+* :func:`coverage_segments` returns only the runs of buckets over which
+  coverage is constant, for grids too large to shuffle (accounts x months):
+  the caller expands each run in place.
 """
 
 from __future__ import annotations
