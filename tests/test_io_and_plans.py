@@ -57,6 +57,32 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators printed with two argument lists (expressions, order) instead of three."""
+    found = []
+    for line in plan.splitlines():
+        start = line.find("Window [")
+        if start < 0:
+            continue
+        groups, depth = 0, 0
+        for ch in line[start + len("Window "):]:
+            if ch == "[":
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+                if depth == 0:
+                    groups += 1
+        if groups == 2:
+            found.append(line.strip())
+    return found
+
+
+def test_window_check_recognises_a_single_task_window(spark):
+    df = jobs.top_accounts_by_mrr(spark, SAMPLE)
+    df.write.format("noop").mode("overwrite").save()
+    assert len(unpartitioned_windows(_plan(df))) == 1
+
+
 def test_core_plans_have_no_cartesian_product_or_python(spark):
     for name in ["fct_account_monthly_mrr", "mrr_movement_by_month", "mrr_retention_rate", "failed_invoice_accounts",
                  "invoice_usd", "billed_vs_mrr_by_account_month", "overlapping_subscriptions"]:
@@ -65,6 +91,8 @@ def test_core_plans_have_no_cartesian_product_or_python(spark):
         plan = _plan(df)
         for node in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]:
             assert node not in plan, (name, node)
+        # A window with no partition columns would run in a single task.
+        assert not unpartitioned_windows(plan), name
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark):
