@@ -445,9 +445,17 @@ def check_movement_consistency(spark, data_dir, as_of=None):
     return quality.check_movement_consistency(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
 
 
-def run_quality_checks(spark, data_dir, as_of=None):
+def run_quality_checks(spark, data_dir, as_of=None, root: str | None = None, database: str = "tidemark"):
+    """Evaluate every declared check and store the report (one row per check); returns the stored table."""
+    from tidemark.sources.sinks import write_table
+
     inp = Inputs(spark, data_dir, as_of)
-    return quality.quality_report(inp.relations(), inp.as_of)
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    report = quality.quality_report(inp.relations(), inp.as_of).withColumn("as_of", F.lit(inp.as_of))
+    table = f"{database}.quality_report"
+    write_table(report, table, root, comment=refresh.QUALITY_REPORT_COMMENT, properties={"layer": "report"})
+    return spark.table(table)
 
 
 def validate_and_store(spark, data_dir, root: str, database: str = "tidemark", as_of=None):
