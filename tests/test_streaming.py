@@ -133,3 +133,23 @@ def test_compaction_keeps_results_and_replays_harmless(spark, scratch):
     assert_same_rows(
         rows_of(streams.latest_merge_result(spark, merge, "subscription_id")), expected("subscription_latest_merge"), "merge"
     )
+
+
+def test_compacted_billings_and_alerts_keep_their_results(spark, scratch):
+    slices = land_in_slices(spark, "raw_invoices", f"{scratch}/prepared", 6)
+    landing = f"{scratch}/landing"
+    billing = streams.StreamPaths(f"{scratch}/billing")
+    alerts = streams.StreamPaths(f"{scratch}/alerts")
+    stage(slices[:4], landing)
+    streams.run_daily_billings_stream(spark, landing, billing, max_files_per_trigger=1)
+    streams.run_failed_payment_alerts_stream(spark, landing, alerts, max_files_per_trigger=1)
+    assert streams.compact_daily_billings(spark, billing) is not None
+    assert streams.compact_failed_payment_alerts(spark, alerts) is not None
+    stage(slices[4:], landing)
+    streams.run_daily_billings_stream(spark, landing, billing, max_files_per_trigger=1)
+    streams.run_failed_payment_alerts_stream(spark, landing, alerts, max_files_per_trigger=1)
+    streams.compact_daily_billings(spark, billing)
+    assert_same_rows(rows_of(streams.daily_billings_result(spark, billing)), expected("daily_billings_stream"), "billing")
+    assert_same_rows(
+        rows_of(streams.failed_payment_alerts_result(spark, alerts)), expected("failed_payment_alerts_stream"), "alerts"
+    )
