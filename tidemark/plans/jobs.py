@@ -442,7 +442,11 @@ def check_mrr_reconciliation(spark, data_dir, as_of=None):
 
 
 def check_movement_consistency(spark, data_dir, as_of=None):
-    return quality.check_movement_consistency(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+    inp = Inputs(spark, data_dir, as_of)
+    # The check's six-way predicate would otherwise inline the whole category
+    # derivation into every disjunct; over stored state columns it is cheap.
+    inp.materialize_state()
+    return quality.check_movement_consistency(inp.fct_account_monthly_mrr)
 
 
 def run_quality_checks(spark, data_dir, as_of=None, root: str | None = None, database: str = "tidemark"):

@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import MRR_TYPE, month_start, round_pct
+from tidemark.operators.broadcast import broadcast_if_small
 from tidemark.operators.coverage import interval_coverage
 from tidemark.plans.timeline import MonthCalendar, key_month_grid
 
 UNKNOWN_COUNTRY = "UNKNOWN"
+# (account, month) pairs with a failed invoice are few next to the fact; up to
+# this many they are broadcast, beyond it the join shuffles both sides.
+MAX_BROADCAST_PAIRS = 1_000_000
 
 
 def _zero() -> Column:
@@ -226,7 +230,9 @@ def revenue_at_risk_by_month(fct_invoice: DataFrame, fct_mrr: DataFrame) -> Data
     """Per invoice month: accounts with a failed invoice, the invoices, their value and the accounts' MRR.
 
     Failed invoices are first reduced to one row per (account, month), so a
-    heavy account adds one row per month to the join, not one per invoice.
+    heavy account adds one row per month, not one per invoice.  Those pairs
+    are broadcast (behind a size check) into the account-month fact, so the
+    large fact is filtered in place rather than shuffled to meet them.
     """
     failed = fct_invoice.filter(
         F.col("is_failed") & F.col("account_id").isNotNull() & F.col("invoice_date").isNotNull()
@@ -234,14 +240,18 @@ def revenue_at_risk_by_month(fct_invoice: DataFrame, fct_mrr: DataFrame) -> Data
     per_account = failed.groupBy("account_id", month_start(F.col("invoice_date")).alias("month_start")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount_usd").alias("_usd")
     )
-    joined = per_account.join(
-        fct_mrr.select("account_id", "month_start", "current_mrr"), ["account_id", "month_start"], "left"
-    )
-    return joined.groupBy("month_start").agg(
+    counts = per_account.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("failed_accounts"),
         F.sum("_n").cast("long").alias("failed_invoices"),
         F.coalesce(F.sum("_usd"), F.lit(0)).cast("decimal(38,12)").alias("failed_usd"),
-        _msum(F.col("current_mrr")).alias("at_risk_mrr"),
+    )
+    pairs = broadcast_if_small(per_account.select("account_id", "month_start"), MAX_BROADCAST_PAIRS)
+    at_risk = fct_mrr.select("account_id", "month_start", "current_mrr").join(
+        pairs, ["account_id", "month_start"]
+    ).groupBy("month_start").agg(F.sum("current_mrr").alias("_mrr"))
+    return counts.join(at_risk, "month_start", "left").select(
+        "month_start", "failed_accounts", "failed_invoices", "failed_usd",
+        F.coalesce(F.col("_mrr").cast(MRR_TYPE), _zero()).alias("at_risk_mrr"),
     ).orderBy("month_start")
 
 

@@ -238,15 +238,24 @@ def check_mrr_reconciliation(fct_mrr: DataFrame, fct_subscription: DataFrame, as
 
 
 def inconsistent_movement(fct_mrr: DataFrame) -> Column:
+    """True when a row's category contradicts its current and previous MRR.
+
+    The rule for each category is looked up from a map keyed by the category,
+    so the category expression appears once; written as six disjuncts it
+    would be inlined into each of them (and, over an unmaterialised fact,
+    with its whole derivation).
+    """
     cur, prev, cat = F.col("current_mrr"), F.col("previous_mrr"), F.col("mrr_movement_category")
-    return (
-        (cat.isin("new", "reactivated") & (prev != 0))
-        | ((cat == "churned") & ((cur != 0) | (prev == 0)))
-        | ((cat == "expansion") & (cur <= prev))
-        | ((cat == "contraction") & ((cur >= prev) | (cur == 0)))
-        | ((cat == "retained") & (cur != prev))
-        | ((cat == "no_activity") & ((cur != 0) | (prev != 0)))
+    rules = F.create_map(
+        F.lit("new"), prev != 0,
+        F.lit("reactivated"), prev != 0,
+        F.lit("churned"), (cur != 0) | (prev == 0),
+        F.lit("expansion"), cur <= prev,
+        F.lit("contraction"), (cur >= prev) | (cur == 0),
+        F.lit("retained"), cur != prev,
+        F.lit("no_activity"), (cur != 0) | (prev != 0),
     )
+    return F.coalesce(F.try_element_at(rules, cat), F.lit(False))
 
 
 def check_movement_consistency(fct_mrr: DataFrame) -> DataFrame:
