@@ -97,3 +97,14 @@ def test_fact_matches_rules(spark, seed):
     fact = timeline.fct_account_monthly_mrr(fct_sub, timeline.month_calendar(raw, AS_OF)).collect()
     got = {(r.account_id, r.month_start): (r.current_mrr, r.previous_mrr, r.mrr_movement_category) for r in fact}
     assert got == expected_fact(rows)
+
+
+def test_window_formulation_equals_run_based_fact(spark):
+    from tests.conftest import data_dir
+    from tidemark.plans import jobs
+
+    inp = jobs.Inputs(spark, data_dir("sf0.001"))
+    by_windows = timeline.mrr_movement(inp.account_monthly_mrr).select(*timeline.FACT_COLUMNS)
+    by_runs = inp.fct_account_monthly_mrr
+    assert by_windows.exceptAll(by_runs).count() == 0
+    assert by_runs.exceptAll(by_windows).count() == 0

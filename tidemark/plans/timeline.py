@@ -206,7 +206,11 @@ def movement_category(cur: Column, prev: Column, earlier: Column) -> Column:
 
 
 def mrr_movement(monthly_mrr: DataFrame) -> DataFrame:
-    """Compare each account-month with the one before and label the change.
+    """Compare each account-month with the one before and label the change, with windows.
+
+    The general form for any dense monthly snapshot (for example a stored
+    one); :func:`fct_account_monthly_mrr` computes the same rows from
+    constant runs without sorting the dense grid.
 
     ``previous_mrr`` is last month's value (0 in the first month); "earlier"
     means some month two or more back had revenue above 0.  Both windows share
