@@ -99,7 +99,7 @@ def default_rules() -> dict[str, Column]:
     letters = _count(text, r"\p{L}")
     return {
         "symbols": 10 * F.col("n_symbols") > 2 * F.col("n_words"),
-        "repeated lines": 10 * F.col("n_dup_lines") > 3 * F.col("n_lines"),
+        "repeated lines": (F.col("n_lines") >= 10) & (10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
         "capitals": 2 * _count(text, r"\p{Lu}") > letters,
         "no letters": 2 * letters < F.col("word_chars"),
         "exclamations": 10 * _count(text, "!") > 3 * F.col("n_words"),

@@ -24,7 +24,9 @@ TOXIC_DOCUMENTS, UNLABELLED_DOCUMENTS = 3000, 6000
 BUCKET_BITS = 20
 # A word must occur in so many training documents to count.
 LEAST_DOCUMENTS = 10
-EPOCHS, BATCH, RATE = 40, 512, 0.05
+# Its share of toxic texts must differ from the expected one by so many standard deviations.
+DEVIATIONS = 4
+EPOCHS, BATCH, RATE, DECAY = 40, 512, 0.02, 1e-4
 
 
 def word_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -54,6 +56,16 @@ class WordModel:
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -50, 50)))
 
 
+def _telling(words: np.ndarray, in_toxic: np.ndarray, n_toxic: int, n_texts: int) -> np.ndarray:
+    """Which words occur in toxic and in other texts at clearly different rates."""
+    everywhere = np.bincount(words)
+    among_toxic = np.bincount(words, in_toxic)
+    share = everywhere / n_texts
+    expected = n_toxic * share
+    spread = np.sqrt(expected * (1 - share) * (1 - n_toxic / n_texts)) + 1e-9
+    return (everywhere >= LEAST_DOCUMENTS) & (np.abs(among_toxic - expected) > DEVIATIONS * spread)
+
+
 def fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float, seed: int = 7) -> WordModel:
     """Learn from texts, each the distinct word buckets of a document.
 
@@ -61,8 +73,8 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float, seed: int = 7)
     documents among the unlabelled ones.
     """
     used, where = np.unique(np.concatenate(texts), return_inverse=True)
-    common = np.bincount(where) >= LEAST_DOCUMENTS
     bounds = np.concatenate(([0], np.cumsum([len(text) for text in texts])))
+    common = _telling(where, np.repeat(toxic, np.diff(bounds)), int(toxic.sum()), len(texts))
     place = np.cumsum(common) - 1
     own = [place[part[common[part]]] for part in np.split(where, bounds[1:-1])]
     weights, bias = np.zeros(int(common.sum())), np.zeros(1)
@@ -77,17 +89,15 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float, seed: int = 7)
         ends = np.concatenate(([0], np.cumsum([len(row) for row in rows])))
         words = np.concatenate(rows)
         score = 1 / (1 + np.exp(-np.clip(_sums(weights[words], ends) + bias, -50, 50)))
-        # Sigmoid loss: 1 - score for a toxic text, score for a clean one.
-        clean_risk = score[len(p) :].mean() - prior * score[: len(p)].mean()
-        slope = score * (1 - score)
+        toxic_score, other_score = score[: len(p)], score[len(p) :]
+        # Logistic losses of calling the unlabelled texts, less the toxic ones' part, clean.
+        clean_risk = -np.log1p(-other_score + 1e-12).mean() + prior * np.log1p(-toxic_score + 1e-12).mean()
         if clean_risk >= 0:
-            slope[: len(p)] *= -2 * prior / len(p)
-            slope[len(p) :] /= len(u)
+            slope = np.concatenate((np.full(len(p), -prior / len(p)), other_score / len(u)))
         else:
-            slope[: len(p)] *= prior / len(p)
-            slope[len(p) :] /= -len(u)
+            slope = np.concatenate((prior * toxic_score / len(p), -other_score / len(u)))
         spread = np.repeat(slope, np.diff(ends))
-        gradient = np.append(np.bincount(words, spread, len(weights)) + 1e-5 * weights, slope.sum())
+        gradient = np.append(np.bincount(words, spread, len(weights)) + DECAY * weights, slope.sum())
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         change = RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
