@@ -35,8 +35,9 @@ from tidemark.settings import cut_lineage
 # (1 - 0.8**5)**30, about 7 in a million.
 BANDS, ROWS = 30, 5
 MINIMA = BANDS * ROWS
-# Pivots per bucket from the second pass on.
-PIVOTS = 32
+# Pivots per bucket in the second pass, and their growth from pass to pass.  Few
+# buckets are still open by then.
+PIVOTS, MORE_PIVOTS = 32, 8
 # Texts compared with one copy of their pivot's text.
 GROUP_TEXTS = 256
 
@@ -205,7 +206,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     filled = rows.where("n_shingles > 0")
     members = filled.select("node", F.explode("keys").alias("key"))
     members = cut_lineage(_open(members.withColumn("root", F.col("node"))).distinct(), "near_duplicates")
-    links, roots, slots = None, None, 1
+    roots, slots = None, 1
     while not members.isEmpty():
         pivots = members.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(slots))).agg(
             F.min("node").alias("pivot"), F.min_by("root", "node").alias("pivot_root")
@@ -213,15 +214,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = members.join(pivots, "key").where("root != pivot_root").select(
             F.least("node", "pivot").alias("pivot"), F.greatest("node", "pivot").alias("node")
         ).distinct()
-        found = cut_lineage(_links(pairs, rows, docs, words, percent), "near_duplicates")
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
+        links = _links(pairs, rows, docs, words, percent)
+        roots = connected_components(links if roots is None else links.union(roots))
         # The pivots have now met everyone in their buckets.
         rest = members.drop("root").join(
             pivots.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti"
         )
         members = cut_lineage(_open(_with_root(rest, roots)), "near_duplicates")
-        slots = PIVOTS
+        slots = PIVOTS if slots == 1 else slots * MORE_PIVOTS
     texts = filled.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     texts = texts.withColumn("root", F.col("node")) if roots is None else _with_root(texts, roots)
     smallest = texts.groupBy("root").agg(F.min("first_id").alias("component_id"))
