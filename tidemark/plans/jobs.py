@@ -170,8 +170,76 @@ def fct_account_monthly_mrr(spark, data_dir, as_of=None):
     return Inputs(spark, data_dir, as_of).fct_account_monthly_mrr
 
 
+def _table_root(spark, database: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}"
+
+
+def _store_mart(spark, mart: DataFrame, name: str, database: str = "tidemark") -> DataFrame:
+    """Rebuild one mart table with its descriptions and return the stored table."""
+    from tidemark.sources.sinks import write_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    comment, columns = refresh.MART_DESCRIPTIONS[name]
+    table = f"{database}.{name}"
+    write_table(
+        mart, table, _table_root(spark, database), comment=comment, column_comments=columns,
+        properties=refresh.MART_LAYER,
+    )
+    return spark.table(table)
+
+
+def store_dim_account(spark, data_dir, as_of=None):
+    """Rebuild the account dimension's table."""
+    return _store_mart(spark, dim_account(spark, data_dir, as_of), "dim_account")
+
+
+def store_fct_subscription(spark, data_dir, as_of=None):
+    """Rebuild the subscription fact's table."""
+    return _store_mart(spark, fct_subscription(spark, data_dir, as_of), "fct_subscription")
+
+
+def store_fct_invoice(spark, data_dir, as_of=None):
+    """Rebuild the invoice fact's table."""
+    return _store_mart(spark, fct_invoice(spark, data_dir, as_of), "fct_invoice")
+
+
+def store_fct_account_monthly_mrr(spark, data_dir, as_of=None):
+    """Rebuild the account-month fact's table."""
+    return _store_mart(spark, fct_account_monthly_mrr(spark, data_dir, as_of), "fct_account_monthly_mrr")
+
+
 # --- reports --------------------------------------------------------------------------
 
+def _exported(spark, report: DataFrame, name: str) -> DataFrame:
+    """Export a report as CSV with a header and read the file back."""
+    from tidemark.settings import new_state_dir
+    from tidemark.sources.sinks import export_csv
+
+    path = f"{new_state_dir(spark, 'csv_export')}/{name}"
+    export_csv(report, path)
+    return spark.read.option("header", True).schema(report.schema).csv(path)
+
+
+def export_current_mrr_by_plan(spark, data_dir, as_of=None):
+    """Export current revenue by plan."""
+    return _exported(spark, current_mrr_by_plan(spark, data_dir, as_of), "current_mrr_by_plan")
+
+
+def export_mrr_movement_by_month(spark, data_dir, as_of=None):
+    """Export the monthly revenue movement."""
+    return _exported(spark, mrr_movement_by_month(spark, data_dir, as_of), "mrr_movement_by_month")
+
+
+def export_failed_invoice_accounts(spark, data_dir, as_of=None):
+    """Export the accounts with failed invoices."""
+    return _exported(spark, failed_invoice_accounts(spark, data_dir, as_of), "failed_invoice_accounts")
+
+
+def export_mrr_retention_rate(spark, data_dir, as_of=None):
+    """Export the monthly retention rate."""
+    return _exported(spark, mrr_retention_rate(spark, data_dir, as_of), "mrr_retention_rate")
+
+
 def current_mrr_by_plan(spark, data_dir, as_of=None):
     return reports.current_mrr_by_plan(Inputs(spark, data_dir, as_of).fct_subscription)
 
@@ -390,7 +458,7 @@ def subscription_history_scd2(spark, data_dir, as_of=None):
     return history.subscription_history_scd2(Inputs(spark, data_dir, as_of).raw("raw_subscriptions"))
 
 
-def store_subscription_history(spark, data_dir, root: str, database: str = "tidemark"):
+def store_subscription_history(spark, data_dir, root: str | None = None, database: str = "tidemark"):
     """Rebuild the versioned subscription history table from every loaded version.
 
     Each load adds versions; rebuilding closes the previously current version
@@ -403,7 +471,7 @@ def store_subscription_history(spark, data_dir, root: str, database: str = "tide
     write_table(
         subscription_history_scd2(spark, data_dir),
         table,
-        root,
+        root or _table_root(spark, database),
         comment="Every loaded subscription version with the load-time interval in which it was current.",
         properties={"layer": "history"},
     )
@@ -442,11 +510,8 @@ def check_mrr_reconciliation(spark, data_dir, as_of=None):
 
 
 def check_movement_consistency(spark, data_dir, as_of=None):
-    inp = Inputs(spark, data_dir, as_of)
-    # The check's six-way predicate would otherwise inline the whole category
-    # derivation into every disjunct; over stored state columns it is cheap.
-    inp.materialize_state()
-    return quality.check_movement_consistency(inp.fct_account_monthly_mrr)
+    """Check the stored account-month fact, which is rebuilt first."""
+    return quality.check_movement_consistency(store_fct_account_monthly_mrr(spark, data_dir, as_of))
 
 
 def run_quality_checks(spark, data_dir, as_of=None, root: str | None = None, database: str = "tidemark"):
@@ -698,5 +763,5 @@ def csv_export(spark, data_dir, as_of=None, path: str | None = None):
 
 
 def publish_tables(spark, data_dir, as_of=None):
-    """Rebuild the four marts as described tables (the daily job without its report)."""
+    """Rebuild the four marts as described tables and check them (the daily job)."""
     return full_refresh(spark, data_dir, as_of)

@@ -30,7 +30,8 @@ ACCOUNT_STATUSES = ["active", "cancelled", "trial"]
 PLAN_NAMES = ["starter", "pro", "enterprise"]
 PLAN_INTERVALS = ["monthly", "annual"]
 INVOICE_STATUSES = ["paid", "pending", "failed"]
-RECONCILIATION_TOLERANCE = 0.001
+# The two totals may differ by one part in so many.
+RECONCILIATION_PARTS = 1000
 
 
 def _status(failures: Column) -> Column:
@@ -233,7 +234,8 @@ def check_mrr_reconciliation(fct_mrr: DataFrame, fct_subscription: DataFrame, as
     # Two one-row aggregates side by side; ``scalar()`` plans the second as a
     # scalar subquery, not a join.
     both = fact.select("fact_mrr", subs.scalar().alias("subscription_mrr"))
-    ok = F.abs(F.col("fact_mrr") - F.col("subscription_mrr")) <= F.abs(F.col("fact_mrr")) * F.lit(RECONCILIATION_TOLERANCE)
+    difference = F.abs(F.col("fact_mrr") - F.col("subscription_mrr"))
+    ok = difference * F.lit(RECONCILIATION_PARTS) <= F.abs(F.col("fact_mrr"))
     return both.select("fact_mrr", "subscription_mrr", F.when(ok, "pass").otherwise("warn").alias("status"))
 
 

@@ -35,12 +35,14 @@ def run_date(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for durable job state.
 
-    The cluster names it in ``spark.checkpoint.dir``.  When a session names
-    none, state goes under the session's warehouse folder, the one other
-    location every executor of a cluster can reach.
+    The cluster names it in ``spark.checkpoint.dir``.  A local session that
+    names none keeps its state under its warehouse folder; on a cluster that
+    folder may lie on one machine's disk, so there the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tidemark_state"
     return root.rstrip("/")
 

@@ -79,8 +79,8 @@ def write_table(
     path = new_version_path(root, table)
     if bucket_by is None:
         df.write.mode("errorifexists").parquet(path)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema, description=comment)
+        side = f"{table}__build_{uuid.uuid4().hex[:8]}"
+        spark.catalog.createTable(side, path=path, source="parquet", schema=df.schema, description=comment)
     else:
         # A bucketed layout is recorded by the catalog entry that wrote it, so
         # the build goes to a side table that is renamed once complete.
@@ -89,10 +89,16 @@ def write_table(
         df.write.mode("errorifexists").format("parquet").bucketBy(n, column).sortBy(column).option(
             "path", path
         ).saveAsTable(side)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"ALTER TABLE {side} RENAME TO {table}")
         if comment:
             properties = {**(properties or {}), "comment": comment}
+    # The old table keeps existing, if under another name, until the new one is in place.
+    old = f"{table}__old_{uuid.uuid4().hex[:8]}"
+    replaced = spark.catalog.tableExists(table)
+    if replaced:
+        spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {side} RENAME TO {table}")
+    if replaced:
+        spark.sql(f"DROP TABLE {old}")
     if properties:
         kv = ", ".join(f"'{k}' = '{_sql_text(v)}'" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({kv})")

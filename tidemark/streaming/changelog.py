@@ -10,17 +10,18 @@ exactly once whatever happens to the executors or the driver.
 Compaction keeps reads bounded: it writes the reduced log as a snapshot
 tagged with the last batch id it covers (``<log>_snapshots/upto=<id>``), and
 readers take the newest snapshot plus only the batches appended after it.
+Each attempt has a folder of its own and counts only once Spark has marked it
+complete, so an interrupted compaction changes no result.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.raw import path_exists
-
 BATCH_ID = "_batch_id"
 SNAPSHOTS = "_snapshots"
 
@@ -32,13 +33,19 @@ def append_batch(df: DataFrame, batch_id: int, path: str) -> None:
 def log_rows(spark: SparkSession, path: str) -> DataFrame:
     """Rows a reader must consider: the newest snapshot plus the batches appended after it."""
     log = spark.read.parquet(path)
-    snapshots = f"{path}{SNAPSHOTS}"
-    if not path_exists(spark, snapshots):
+    complete = _complete_snapshots(spark, path)
+    if not complete:
         return log
-    snaps = spark.read.parquet(snapshots)
-    upto = snaps.agg(F.max("upto")).scalar()
-    newest = snaps.filter(F.col("upto") == upto).drop("upto")
-    return newest.unionByName(log.filter(F.col(BATCH_ID) > upto))
+    upto = max(complete)
+    return spark.read.parquet(complete[upto]).unionByName(log.filter(F.col(BATCH_ID) > upto))
+
+
+def _complete_snapshots(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of one complete snapshot for each batch id that has any."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}{SNAPSHOTS}/upto=*/attempt=*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [status.getPath().getParent() for status in files.globStatus(pattern) or []]
+    return {int(folder.getParent().getName().removeprefix("upto=")): folder.toString() for folder in folders}
 
 
 def compact(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame]) -> str | None:
@@ -55,9 +62,11 @@ def compact(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFr
     if newest is None or newest < 1:
         return None
     upto = newest - 1
-    folder = f"{path}{SNAPSHOTS}/upto={upto}"
-    if not path_exists(spark, folder):
-        reduce(rows.filter(F.col(BATCH_ID) <= upto)).write.mode("errorifexists").parquet(folder)
+    complete = _complete_snapshots(spark, path)
+    if upto in complete:
+        return complete[upto]
+    folder = f"{path}{SNAPSHOTS}/upto={upto}/attempt={uuid.uuid4().hex}"
+    reduce(rows.filter(F.col(BATCH_ID) <= upto)).write.mode("errorifexists").parquet(folder)
     return folder
 
 
