@@ -22,9 +22,8 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -38,6 +37,8 @@ MINIMA = BANDS * ROWS
 # Pivots per bucket in the second pass, and their growth from pass to pass.  Few
 # buckets are still open by then.
 PIVOTS, MORE_PIVOTS = 32, 8
+# Four bits of every minimum, sixteen to a 64-bit code.
+CODES = -(-MINIMA // 16)
 # Texts compared with one copy of their pivot's text.
 GROUP_TEXTS = 256
 
@@ -87,49 +88,52 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(words: int):
-    """Per text: set size, one bucket key per band, and one byte of every minimum."""
+    """Per text: set size, one bucket key per band, and four bits of every minimum."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, prints = [], [], []
+            sizes, keys, codes = [], [], []
             for own in shingle_sets(batch.column("text"), words):
                 sizes.append(len(own))
                 if len(own) == 0:
                     keys.append(None)
-                    prints.append(None)
+                    codes.append(None)
                     continue
                 minima = _minima(own)
                 band = np.arange(BANDS, dtype=np.uint64)
                 for column in minima.reshape(BANDS, ROWS).T:
                     band = mix(band + column)
                 keys.append(band.view(np.int64))
-                prints.append(mix(minima).astype(np.uint8).tobytes())
+                bits = np.zeros(16 * CODES, dtype=np.uint64)
+                bits[:MINIMA] = mix(minima) & np.uint64(15)
+                places = np.arange(0, 64, 4, dtype=np.uint64)
+                codes.append((bits.reshape(CODES, 16) << places).sum(axis=1, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), batch.column("node"), pa.array(sizes, pa.int64()),
-                    pa.array(keys, pa.list_(pa.int64())), pa.array(prints, pa.binary()),
+                    pa.array(keys, pa.list_(pa.int64())), pa.array(codes, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "node", "n_shingles", "keys", "prints"],
+                names=["doc_id", "node", "n_shingles", "keys", "codes"],
             )
 
     return sign
 
 
-def _agree(similarity: float):
-    """Keep pairs whose minima agree as often as those of similar sets would.
+def _agree(similarity: float) -> Column:
+    """Whether the minima of ``codes`` and ``pivot_codes`` agree as often as those of similar sets would.
 
-    The limit lies six standard deviations below the agreement to expect from
+    The limit lies six standard deviations above the differences to expect from
     two sets that are only just similar enough.
     """
-    least = MINIMA * similarity - 6 * (MINIMA * similarity * (1 - similarity)) ** 0.5
-
-    @F.pandas_udf("boolean")
-    def agree(a: pd.Series, b: pd.Series) -> pd.Series:
-        left = np.frombuffer(b"".join(a), dtype=np.uint8).reshape(-1, MINIMA)
-        right = np.frombuffer(b"".join(b), dtype=np.uint8).reshape(-1, MINIMA)
-        return pd.Series((left == right).sum(axis=1) >= least)
-
-    return agree
+    differ = (1 - similarity) * 15 / 16
+    most = MINIMA * differ + 6 * (MINIMA * differ * (1 - differ)) ** 0.5
+    count = F.lit(0)
+    for i in range(CODES):
+        bits = F.get("codes", F.lit(i)).bitwiseXOR(F.get("pivot_codes", F.lit(i)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        count = count + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return count <= most
 
 
 def _compare(words: int, percent: int):
@@ -152,19 +156,9 @@ def _compare(words: int, percent: int):
 
 def _links(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs ``(pivot, node)`` whose full sets are similar enough."""
-    signed = rows.where("n_shingles > 0").groupBy("node").agg(
-        F.first("prints").alias("prints"), F.min("doc_id").alias("doc_id")
-    )
-    likely = cut_lineage(
-        pairs.join(signed, "node")
-        .join(signed.select(
-            F.col("node").alias("pivot"), F.col("prints").alias("pivot_prints"),
-            F.col("doc_id").alias("pivot_doc_id"),
-        ), "pivot")
-        .where(_agree(percent / 100)("prints", "pivot_prints"))
-        .select("pivot", "pivot_doc_id", "node", "doc_id"),
-        "near_duplicates",
-    )
+    ids = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    pivot_ids = ids.select(F.col("node").alias("pivot"), F.col("doc_id").alias("pivot_doc_id"))
+    likely = cut_lineage(pairs.join(ids, "node").join(pivot_ids, "pivot"), "near_duplicates")
     # A pivot with many members is compared in several groups, each with its own
     # copy of the pivot's text.
     groups = likely.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("groups"))
@@ -199,19 +193,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = cut_lineage(
         docs.withColumn("node", F.xxhash64("text")).mapInArrow(
             _signatures(words),
-            "doc_id long, node long, n_shingles long, keys array<long>, prints binary",
+            "doc_id long, node long, n_shingles long, keys array<long>, codes array<long>",
         ),
         "near_duplicates",
     )
     filled = rows.where("n_shingles > 0")
     members = filled.select("node", F.explode("keys").alias("key"))
-    members = cut_lineage(_open(members.withColumn("root", F.col("node"))).distinct(), "near_duplicates")
+    members = _open(members.withColumn("root", F.col("node"))).distinct()
+    codes = filled.groupBy("node").agg(F.first("codes").alias("codes"))
+    members = cut_lineage(members.join(codes, "node"), "near_duplicates")
     roots, slots = None, 1
     while not members.isEmpty():
         pivots = members.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(slots))).agg(
-            F.min("node").alias("pivot"), F.min_by("root", "node").alias("pivot_root")
-        )
-        pairs = members.join(pivots, "key").where("root != pivot_root").select(
+            F.min("node").alias("pivot"), F.min_by(F.struct("root", "codes"), "node").alias("own")
+        ).select("key", "pivot", F.col("own.root").alias("pivot_root"), F.col("own.codes").alias("pivot_codes"))
+        likely = (F.col("root") != F.col("pivot_root")) & _agree(percent / 100)
+        pairs = members.join(pivots, "key").where(likely).select(
             F.least("node", "pivot").alias("pivot"), F.greatest("node", "pivot").alias("node")
         ).distinct()
         links = _links(pairs, rows, docs, words, percent)
