@@ -211,8 +211,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = members.join(pivots, "key").where(likely).select(
             F.least("node", "pivot").alias("pivot"), F.greatest("node", "pivot").alias("node")
         ).distinct()
-        links = _links(pairs, rows, docs, words, percent)
-        roots = connected_components(links if roots is None else links.union(roots))
+        pairs = cut_lineage(pairs, "near_duplicates")
+        if not pairs.isEmpty():
+            links = _links(pairs, rows, docs, words, percent)
+            roots = connected_components(links if roots is None else links.union(roots))
         # The pivots have now met everyone in their buckets.
         rest = members.drop("root").join(
             pivots.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti"
@@ -220,7 +222,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         members = cut_lineage(_open(_with_root(rest, roots)), "near_duplicates")
         slots = PIVOTS if slots == 1 else slots * MORE_PIVOTS
     texts = filled.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    texts = texts.withColumn("root", F.col("node")) if roots is None else _with_root(texts, roots)
+    texts = _with_root(texts, roots)
     smallest = texts.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = texts.join(smallest, "root").select("node", "root", "component_id")
     return rows.join(found, "node", "left").select(
@@ -229,7 +231,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ).withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
-def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def _with_root(nodes: DataFrame, roots: DataFrame | None) -> DataFrame:
+    if roots is None:
+        return nodes.withColumn("root", F.col("node"))
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
