@@ -60,6 +60,28 @@ def test_near_duplicates_equal_all_pairs(docs, width):
     assert {row.doc_id: row.n_shingles for row in found} == {i: len(shingles(t, width)) for i, t, _ in ROWS}
 
 
+def test_components_that_share_buckets_are_compared_in_full(spark):
+    """Versions of one text, each with some words changed: many are just above or below the limit."""
+    random = np.random.default_rng(3)
+    texts = []
+    for _ in range(160):
+        words = np.array(PROSE[0].split() * 2) + np.repeat(["a", "b"], 40)
+        at = random.choice(len(words), random.integers(1, 9), replace=False)
+        words[at] = [f"new{i}" for i in random.integers(0, 10**6, len(at))]
+        texts.append(" ".join(words))
+    sets = [shingles(text, 2) for text in texts]
+    group = list(range(len(sets)))
+    for i, own in enumerate(sets):
+        for j in range(i):
+            if 100 * len(own & sets[j]) >= 80 * len(own | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(group)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates(docs, 2, block=3000)
+    assert {row.doc_id: row.component_id for row in found.collect()} == dict(enumerate(group))
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -3,14 +3,14 @@
 1. Every text becomes a set of word shingles.  Many universal hash functions
    each keep their smallest value over the set; bands of these minima are
    bucket keys.
-2. Within a bucket, documents are compared with a pivot instead of with each
+2. Within a bucket, documents are compared with one pivot instead of with each
    other, so a bucket of n copies costs n comparisons.  A pair goes on only if
    its minima agree often enough, and becomes a link only if the full shingle
-   sets do.
-3. Linked documents are merged by connected components.  Buckets that still
-   hold documents of different components go through step 2 again with further
-   pivots, until every pair that shares a bucket is linked, in one component
-   or compared.
+   sets do.  Linked documents are merged by connected components.
+3. Buckets that still hold several components are joined to clusters.  In each,
+   the documents outside the largest component are compared with all others on
+   full shingle sets, in blocks of bounded size, and the links found are merged
+   in.  So every pair that shares a bucket is compared or in one component.
 
 A text is known by its 64-bit hash (its node), so identical texts are one node
 however many rows hold them.
@@ -34,9 +34,8 @@ from tidemark.settings import cut_lineage
 # (1 - 0.8**5)**30, about 7 in a million.
 BANDS, ROWS = 30, 5
 MINIMA = BANDS * ROWS
-# Pivots per bucket in the second pass, and their growth from pass to pass.  Few
-# buckets are still open by then.
-PIVOTS, MORE_PIVOTS = 32, 8
+# Shingles on either side of a block of comparisons (about 1 MB of text).
+BLOCK_SHINGLES = 1 << 17
 # Four bits of every minimum, sixteen to a 64-bit code.
 CODES = -(-MINIMA // 16)
 # Texts compared with one copy of their pivot's text.
@@ -156,7 +155,7 @@ def _compare(words: int, percent: int):
 
 def _links(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs ``(pivot, node)`` whose full sets are similar enough."""
-    ids = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    ids = _ids(rows)
     pivot_ids = ids.select(F.col("node").alias("pivot"), F.col("doc_id").alias("pivot_doc_id"))
     likely = cut_lineage(pairs.join(ids, "node").join(pivot_ids, "pivot"), "near_duplicates")
     # A pivot with many members is compared in several groups, each with its own
@@ -168,17 +167,96 @@ def _links(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, perce
     wanted = grouped.select("pivot", "part", F.lit(1).alias("member"), "node", "doc_id").union(
         grouped.select("pivot", "part", F.lit(0), "pivot", "pivot_doc_id").distinct()
     )
-    # One row's copy of each text is enough: the one with the smallest id.
-    texts = docs.select(F.col("doc_id").alias("text_id"), "text", F.xxhash64("text").alias("text_node"))
     return (
-        wanted.join(texts, F.expr("node = text_node and doc_id <=> text_id"))
+        _with_text(wanted, docs)
         .select("pivot", "part", "member", "node", "text")
         .groupBy("pivot", "part")
         .applyInArrow(_compare(words, percent), "a long, b long")
     )
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def _ids(rows: DataFrame) -> DataFrame:
+    """Every text's node, smallest ``doc_id`` and set size."""
+    return rows.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
+    )
+
+
+def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the text, of which the copy in the row with the smallest id is enough."""
+    texts = docs.select(F.col("doc_id").alias("text_id"), "text", F.xxhash64("text").alias("text_node"))
+    return nodes.join(texts, F.expr("node = text_node and doc_id <=> text_id"))
+
+
+def _compare_block(words: int, percent: int):
+    """Compare a block's queries with its other texts; one link per pair of components is enough."""
+
+    def compare(key: tuple, texts: pa.Table) -> pa.Table:
+        texts = texts.combine_chunks()
+        asks = texts.column("is_query").to_numpy()
+        nodes, group = texts.column("node").to_numpy(), texts.column("root").to_numpy().copy()
+        sets = list(shingle_sets(texts.column("text").chunk(0), words))
+        sizes = np.array([len(own) for own in sets])
+        # Which texts hold a shingle: a stretch of ``owners``, found by the sorted shingles.
+        held = np.flatnonzero(~asks)
+        shingles = np.concatenate([np.empty(0, np.uint64), *(sets[i] for i in held)])
+        order = np.argsort(shingles, kind="stable")
+        shingles, owners = shingles[order], np.repeat(held, sizes[held])[order]
+        a, b = [], []
+        for query in np.flatnonzero(asks):
+            low = np.searchsorted(shingles, sets[query])
+            counts = np.searchsorted(shingles, sets[query], "right") - low
+            ends = np.cumsum(counts)
+            hits = owners[np.repeat(low - ends + counts, counts) + np.arange(ends[-1])]
+            shared = np.bincount(hits, minlength=len(sets))
+            similar = 100 * shared >= percent * (sizes + sizes[query] - shared)
+            for other in np.unique(group[similar & (group != group[query])]):
+                a.append(nodes[query])
+                b.append(nodes[np.flatnonzero(similar & (group == other))[0]])
+                group[group == other] = group[query]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def _remaining_links(
+    members: DataFrame, rows: DataFrame, docs: DataFrame, words: int, percent: int, block: int
+) -> DataFrame:
+    """Links between the components that meet in the buckets of ``members``."""
+    hubs = members.groupBy("key").agg(F.min("node").alias("b"))
+    clusters = connected_components(members.join(hubs, "key").select(F.col("node").alias("a"), "b"))
+    nodes = _with_root(members.select("node", F.col("root").alias("own")).distinct(), clusters)
+    nodes = cut_lineage(
+        nodes.select("node", F.col("own").alias("root"), F.col("root").alias("cluster")).join(_ids(rows), "node"),
+        "near_duplicates",
+    )
+    sizes = nodes.groupBy("cluster", "root").agg(F.sum("n_shingles").alias("size"))
+    plan = sizes.groupBy("cluster").agg(
+        F.max_by("root", F.struct("size", "root")).alias("largest"),
+        F.ceil(F.sum("size") / block).alias("blocks"),
+        F.ceil((F.sum("size") - F.max("size")) / block).alias("query_blocks"),
+    )
+    planned = nodes.join(plan, "cluster")
+    dealt = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    columns = ["cluster", "node", "root", "doc_id"]
+    held = planned.select(
+        *columns, F.lit(False).alias("is_query"), dealt("blocks").alias("block"), every("query_blocks").alias("part")
+    )
+    queries = planned.where("root != largest").select(
+        *columns, F.lit(True), every("blocks").alias("block"), dealt("query_blocks").alias("part")
+    )
+    return (
+        _with_text(held.union(queries), docs)
+        .select("cluster", "block", "part", "node", "root", "is_query", "text")
+        .groupBy("cluster", "block", "part")
+        .applyInArrow(_compare_block(words, percent), "a long, b long")
+    )
+
+
+def near_duplicates(
+    docs: DataFrame, words: int = 5, percent: int = 80, block: int = BLOCK_SHINGLES
+) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns one row
@@ -202,25 +280,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = _open(members.withColumn("root", F.col("node"))).distinct()
     codes = filled.groupBy("node").agg(F.first("codes").alias("codes"))
     members = cut_lineage(members.join(codes, "node"), "near_duplicates")
-    roots, slots = None, 1
-    while not members.isEmpty():
-        pivots = members.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(slots))).agg(
-            F.min("node").alias("pivot"), F.min_by(F.struct("root", "codes"), "node").alias("own")
-        ).select("key", "pivot", F.col("own.root").alias("pivot_root"), F.col("own.codes").alias("pivot_codes"))
-        likely = (F.col("root") != F.col("pivot_root")) & _agree(percent / 100)
-        pairs = members.join(pivots, "key").where(likely).select(
-            F.least("node", "pivot").alias("pivot"), F.greatest("node", "pivot").alias("node")
-        ).distinct()
-        pairs = cut_lineage(pairs, "near_duplicates")
-        if not pairs.isEmpty():
-            links = _links(pairs, rows, docs, words, percent)
-            roots = connected_components(links if roots is None else links.union(roots))
-        # The pivots have now met everyone in their buckets.
-        rest = members.drop("root").join(
-            pivots.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti"
-        )
-        members = cut_lineage(_open(_with_root(rest, roots)), "near_duplicates")
-        slots = PIVOTS if slots == 1 else slots * MORE_PIVOTS
+    pivots = members.groupBy("key").agg(
+        F.min("node").alias("pivot"), F.min_by("codes", "node").alias("pivot_codes")
+    )
+    likely = (F.col("node") != F.col("pivot")) & _agree(percent / 100)
+    pairs = members.join(pivots, "key").where(likely).select("pivot", "node").distinct()
+    roots = connected_components(_links(pairs, rows, docs, words, percent))
+    # The pivots have now met everyone in their buckets.
+    rest = members.select("key", "node").join(
+        pivots.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti"
+    )
+    rest = cut_lineage(_open(_with_root(rest, roots)), "near_duplicates")
+    if not rest.isEmpty():
+        roots = connected_components(_remaining_links(rest, rows, docs, words, percent, block).union(
+            roots.select("node", "root")
+        ))
     texts = filled.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     texts = _with_root(texts, roots)
     smallest = texts.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -231,9 +305,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ).withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
-def _with_root(nodes: DataFrame, roots: DataFrame | None) -> DataFrame:
-    if roots is None:
-        return nodes.withColumn("root", F.col("node"))
+def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
