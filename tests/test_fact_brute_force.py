@@ -10,8 +10,12 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from tidemark.plans import marts, staging, timeline
+from tests.conftest import data_dir
+from tidemark.functions import MRR_TYPE
+from tidemark.plans import jobs, marts, metrics, reports, staging, timeline
 from tidemark.sources.schemas import RAW_SUBSCRIPTIONS
 
 AS_OF = dt.date(2024, 12, 20)
@@ -99,12 +103,46 @@ def test_fact_matches_rules(spark, seed):
     assert got == expected_fact(rows)
 
 
-def test_window_formulation_equals_run_based_fact(spark):
-    from tests.conftest import data_dir
-    from tidemark.plans import jobs
+def movement_by_windows(monthly):
+    """The movement fact from the dense monthly snapshot, with one window per account."""
+    w = Window.partitionBy("account_id").orderBy("month_start")
+    cur, prev = F.col("total_mrr"), F.coalesce(F.lag("total_mrr").over(w), F.lit(0)).cast(MRR_TYPE)
+    highest = F.max("total_mrr").over(w.rowsBetween(Window.unboundedPreceding, -2))
+    staged = monthly.withColumn("_prev", prev).withColumn("_earlier", F.coalesce(highest > 0, F.lit(False)))
+    return staged.select(
+        "account_id", "month_start", "month_end", cur.alias("current_mrr"), F.col("_prev").alias("previous_mrr"),
+        (cur - F.col("_prev")).cast(MRR_TYPE).alias("mrr_change"),
+        timeline.movement_category(cur, F.col("_prev"), F.col("_earlier")).alias("mrr_movement_category"),
+    )
+
 
+def test_window_formulation_equals_run_based_fact(spark):
     inp = jobs.Inputs(spark, data_dir("sf0.001"))
-    by_windows = timeline.mrr_movement(inp.account_monthly_mrr).select(*timeline.FACT_COLUMNS)
+    by_windows = movement_by_windows(inp.account_monthly_mrr)
     by_runs = inp.fct_account_monthly_mrr
     assert by_windows.exceptAll(by_runs).count() == 0
     assert by_runs.exceptAll(by_windows).count() == 0
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_month_totals_equal_sums_over_all_accounts(spark, seed):
+    raw = spark.createDataFrame(random_subscriptions(seed), RAW_SUBSCRIPTIONS)
+    fct_sub = marts.fct_subscription(staging.stg_subscriptions(raw))
+    cal = timeline.month_calendar(raw, AS_OF)
+    months = {}
+    for row in timeline.fct_account_monthly_mrr(fct_sub, cal).collect():
+        months.setdefault(row.month_start, []).append((row.current_mrr, row.previous_mrr))
+    starts = timeline.account_month_state(fct_sub, cal, run_starts=True)
+    changes = timeline.fct_account_monthly_mrr(fct_sub, cal, starts)
+
+    got = {r.month_start: r for r in timeline.month_totals(changes, cal, {}).collect()}
+    retention = {r.month_start: r for r in reports.mrr_retention_rate(changes, cal).collect()}
+    gross = {r.month_start: r for r in metrics.gross_mrr_retention(changes, cal).collect()}
+    assert got.keys() == retention.keys() == gross.keys() == months.keys()
+    for month, pairs in months.items():
+        assert got[month].mrr == sum(cur for cur, _ in pairs)
+        assert got[month].previous_mrr == sum(prev for _, prev in pairs)
+        assert got[month].paying_accounts == sum(cur > 0 for cur, _ in pairs)
+        assert got[month].previous_paying_mrr == sum(prev for _, prev in pairs if prev > 0)
+        assert retention[month].retained_mrr_this_month == sum(cur for cur, prev in pairs if prev > 0)
+        assert gross[month].kept_mrr == sum(min(cur, prev) for cur, prev in pairs if prev > 0)

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark.plans import billing, jobs, quality
+from tidemark.plans.refresh import MART_DESCRIPTIONS
+from tidemark.sources.raw import read_raw
 from tidemark.streaming import changelog
+from tidemark.streaming.jobs import StreamPaths
 
 
 def rows(df):
@@ -65,3 +68,32 @@ def test_incomplete_snapshots_change_nothing(spark, scratch):
     assert rows(changelog.read_current(spark, log, ["key"])) == before
     assert changelog.compact(spark, log, changelog.newest_by(["key"])) != half
     assert rows(changelog.read_current(spark, log, ["key"])) == before
+
+
+def test_a_merge_with_the_same_state_folder_reads_only_new_files(spark, scratch):
+    landing = f"{scratch}/landed/raw_subscriptions.parquet"
+    raw = read_raw(spark, data_dir("sf0.001"), "raw_subscriptions")
+    early = F.col("loaded_at") < F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz")
+    state = f"{scratch}/merge"
+    for part in (raw.where(early), raw.where(~early)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        merged = jobs.subscription_latest_merge(spark, f"{scratch}/landed", state=state)
+    assert rows(merged) == rows(jobs.subscription_latest_merge(spark, f"{scratch}/landed"))
+    log = spark.read.parquet(StreamPaths(state).output)
+    assert log.count() <= raw.count()
+    assert log.select("_batch_id").distinct().count() == 2
+
+
+def test_validation_stores_clean_and_quarantined_rows(spark):
+    found = jobs.subscription_validation_quarantine(spark, data_dir("sf0.001"))
+    clean = spark.table("tidemark.clean_subscriptions").count()
+    assert clean + found.count() == read_raw(spark, data_dir("sf0.001"), "raw_subscriptions").count()
+
+
+def test_every_mart_column_is_described(spark):
+    marts = {
+        "dim_account": jobs.dim_account, "fct_subscription": jobs.fct_subscription, "fct_invoice": jobs.fct_invoice,
+        "fct_account_monthly_mrr": jobs.fct_account_monthly_mrr,
+    }
+    for name, mart in marts.items():
+        assert set(MART_DESCRIPTIONS[name][1]) == set(mart(spark, data_dir("sf0.001")).columns)

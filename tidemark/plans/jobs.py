@@ -86,6 +86,12 @@ class Inputs:
     def fct_account_monthly_mrr(self) -> DataFrame:
         return timeline.fct_account_monthly_mrr(self.fct_subscription, self.calendar, self.account_month_state)
 
+    @property
+    def mrr_changes(self) -> DataFrame:
+        """The fact's rows for the first month of each run of constant revenue."""
+        starts = timeline.account_month_state(self.fct_subscription, self.calendar, run_starts=True)
+        return timeline.fct_account_monthly_mrr(self.fct_subscription, self.calendar, starts)
+
     @property
     def latest_subscriptions(self) -> DataFrame:
         return history.latest_versions(self.raw("raw_subscriptions"), "subscription_id")
@@ -257,11 +263,12 @@ def top_accounts_by_mrr(spark, data_dir, as_of=None):
 
 
 def mrr_movement_by_month(spark, data_dir, as_of=None):
-    return reports.mrr_movement_by_month(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+    return reports.mrr_movement_by_month(Inputs(spark, data_dir, as_of).mrr_changes)
 
 
 def mrr_retention_rate(spark, data_dir, as_of=None):
-    return reports.mrr_retention_rate(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+    inp = Inputs(spark, data_dir, as_of)
+    return reports.mrr_retention_rate(inp.mrr_changes, inp.calendar)
 
 
 def failed_invoice_accounts(spark, data_dir, as_of=None):
@@ -297,19 +304,22 @@ def subscription_change_events(spark, data_dir, as_of=None):
 # --- monthly metrics -------------------------------------------------------------------
 
 def mrr_bridge(spark, data_dir, as_of=None):
-    return metrics.mrr_bridge(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.mrr_bridge(inp.mrr_changes, inp.calendar)
 
 
 def quick_ratio_by_month(spark, data_dir, as_of=None):
-    return metrics.quick_ratio_by_month(metrics.mrr_bridge(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr))
+    return metrics.quick_ratio_by_month(mrr_bridge(spark, data_dir, as_of))
 
 
 def logo_churn_by_month(spark, data_dir, as_of=None):
-    return metrics.logo_churn_by_month(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.logo_churn_by_month(inp.mrr_changes, inp.calendar)
 
 
 def gross_mrr_retention(spark, data_dir, as_of=None):
-    return metrics.gross_mrr_retention(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.gross_mrr_retention(inp.mrr_changes, inp.calendar)
 
 
 def annual_net_retention(spark, data_dir, as_of=None):
@@ -321,7 +331,8 @@ def cohort_mrr_retention(spark, data_dir, as_of=None):
 
 
 def arpa_by_month(spark, data_dir, as_of=None):
-    return metrics.arpa_by_month(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.arpa_by_month(inp.mrr_changes, inp.calendar)
 
 
 def account_tenure(spark, data_dir, as_of=None):
@@ -434,21 +445,21 @@ def duplicate_invoice_report(spark, data_dir, as_of=None):
 
 # --- versions and history ----------------------------------------------------------------
 
-def invoice_incremental_merge(spark, data_dir, as_of=None):
+def invoice_incremental_merge(spark, data_dir, as_of=None, state: str | None = None):
     """Merge the landed invoice rows into the current-state table and return it."""
     from tidemark.streaming import jobs as streams
 
-    paths = _stream_paths(spark, "invoice_incremental_merge")
+    paths = _stream_paths(spark, "invoice_incremental_merge", state)
     folder, pattern = landing_location(spark, data_dir, "raw_invoices")
     streams.run_latest_merge(spark, folder, "raw_invoices", "invoice_id", paths, file_glob=pattern)
     return streams.latest_merge_result(spark, paths, "invoice_id")
 
 
-def subscription_latest_merge(spark, data_dir, as_of=None):
+def subscription_latest_merge(spark, data_dir, as_of=None, state: str | None = None):
     """Merge the landed subscription rows into the current-state table and return it."""
     from tidemark.streaming import jobs as streams
 
-    paths = _stream_paths(spark, "subscription_latest_merge")
+    paths = _stream_paths(spark, "subscription_latest_merge", state)
     folder, pattern = landing_location(spark, data_dir, "raw_subscriptions")
     streams.run_latest_merge(spark, folder, "raw_subscriptions", "subscription_id", paths, file_glob=pattern)
     return streams.latest_merge_result(spark, paths, "subscription_id")
@@ -527,25 +538,34 @@ def run_quality_checks(spark, data_dir, as_of=None, root: str | None = None, dat
     return spark.table(table)
 
 
+def _validated(inp: Inputs, entity: str) -> DataFrame:
+    subscriptions, accounts = inp.raw("raw_subscriptions"), inp.raw("raw_accounts")
+    if entity == "subscriptions":
+        return quality.validate_subscriptions(subscriptions, accounts)
+    return quality.validate_invoices(inp.raw("raw_invoices"), accounts, subscriptions)
+
+
+def _store_validated(spark, validated: DataFrame, entity: str, root: str, database: str) -> list[str]:
+    """Write the clean and the quarantined rows as tables; returns the tables' names in that order."""
+    from tidemark.sources.sinks import write_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    tables = []
+    for kind, part in zip(("clean", "quarantine"), quality.split_validated(validated), strict=True):
+        tables.append(f"{database}.{kind}_{entity}")
+        write_table(part, tables[-1], root, comment=f"{kind.capitalize()} raw {entity} of the latest validation run.")
+    return tables
+
+
 def validate_and_store(spark, data_dir, root: str, database: str = "tidemark", as_of=None):
     """Write clean and quarantined raw invoices and subscriptions as tables; never raises on bad rows.
 
     Returns one row per table written with its row count.
     """
-    from tidemark.sources.sinks import write_table
-
     inp = Inputs(spark, data_dir, as_of)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    validated = {
-        "invoices": quality.validate_invoices(inp.raw("raw_invoices"), inp.raw("raw_accounts"), inp.raw("raw_subscriptions")),
-        "subscriptions": quality.validate_subscriptions(inp.raw("raw_subscriptions"), inp.raw("raw_accounts")),
-    }
     counts = None
-    for entity, df in validated.items():
-        clean, quarantined = quality.split_validated(df)
-        for kind, part in (("clean", clean), ("quarantine", quarantined)):
-            table = f"{database}.{kind}_{entity}"
-            write_table(part, table, root, comment=f"{kind.capitalize()} raw {entity} of the latest validation run.")
+    for entity in ("invoices", "subscriptions"):
+        for table in _store_validated(spark, _validated(inp, entity), entity, root, database):
             stored = spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(table).alias("table"), "row_count"
             )
@@ -553,16 +573,20 @@ def validate_and_store(spark, data_dir, root: str, database: str = "tidemark", a
     return counts
 
 
+def _quarantine(spark, data_dir, as_of, entity: str, key: str, database: str = "tidemark") -> DataFrame:
+    validated = _validated(Inputs(spark, data_dir, as_of), entity)
+    table = _store_validated(spark, validated, entity, _table_root(spark, database), database)[1]
+    return spark.table(table).select(key, "loaded_at", "reasons")
+
+
 def invoice_validation_quarantine(spark, data_dir, as_of=None):
-    inp = Inputs(spark, data_dir, as_of)
-    validated = quality.validate_invoices(inp.raw("raw_invoices"), inp.raw("raw_accounts"), inp.raw("raw_subscriptions"))
-    return quality.split_validated(validated)[1].select("invoice_id", "loaded_at", "reasons")
+    """Split raw invoices into a clean and a quarantine table; returns the quarantined rows."""
+    return _quarantine(spark, data_dir, as_of, "invoices", "invoice_id")
 
 
 def subscription_validation_quarantine(spark, data_dir, as_of=None):
-    inp = Inputs(spark, data_dir, as_of)
-    validated = quality.validate_subscriptions(inp.raw("raw_subscriptions"), inp.raw("raw_accounts"))
-    return quality.split_validated(validated)[1].select("subscription_id", "loaded_at", "reasons")
+    """Split raw subscriptions into a clean and a quarantine table; returns the quarantined rows."""
+    return _quarantine(spark, data_dir, as_of, "subscriptions", "subscription_id")
 
 
 # --- the daily job -------------------------------------------------------------------------
@@ -592,47 +616,48 @@ def full_refresh(
 # --- streams ------------------------------------------------------------------------------
 # Each entry runs its stream over the raw table's file as the landing folder
 # until everything landed is processed, then returns the result table.  State
-# and output go to a new folder under the shared checkpoint root.
+# and output go to the folder ``state``, from which a later call with the same
+# folder resumes; unset, to a new one under the shared checkpoint root.
 
-def _stream_paths(spark, job: str):
+def _stream_paths(spark, job: str, state: str | None = None):
     from tidemark.settings import new_state_dir
     from tidemark.streaming.jobs import StreamPaths
 
-    return StreamPaths(new_state_dir(spark, job))
+    return StreamPaths(state or new_state_dir(spark, job))
 
 
-def invoice_stream_to_usd(spark, data_dir, as_of=None):
+def invoice_stream_to_usd(spark, data_dir, as_of=None, state: str | None = None):
     from tidemark.streaming import jobs as streams
 
-    paths = _stream_paths(spark, "invoice_stream_to_usd")
+    paths = _stream_paths(spark, "invoice_stream_to_usd", state)
     rates = Inputs(spark, data_dir, as_of).raw("raw_exchange_rates")
     folder, pattern = landing_location(spark, data_dir, "raw_invoices")
     streams.run_invoice_stream_to_usd(spark, folder, rates, paths, file_glob=pattern)
     return spark.read.parquet(paths.output)
 
 
-def daily_billings_stream(spark, data_dir, as_of=None):
+def daily_billings_stream(spark, data_dir, as_of=None, state: str | None = None):
     from tidemark.streaming import jobs as streams
 
-    paths = _stream_paths(spark, "daily_billings_stream")
+    paths = _stream_paths(spark, "daily_billings_stream", state)
     folder, pattern = landing_location(spark, data_dir, "raw_invoices")
     streams.run_daily_billings_stream(spark, folder, paths, file_glob=pattern)
     return streams.daily_billings_result(spark, paths)
 
 
-def live_mrr_by_plan_stream(spark, data_dir, as_of=None):
+def live_mrr_by_plan_stream(spark, data_dir, as_of=None, state: str | None = None):
     from tidemark.streaming import jobs as streams
 
-    paths = _stream_paths(spark, "live_mrr_by_plan_stream")
+    paths = _stream_paths(spark, "live_mrr_by_plan_stream", state)
     folder, pattern = landing_location(spark, data_dir, "raw_subscriptions")
     streams.run_live_mrr_by_plan_stream(spark, folder, paths, file_glob=pattern)
     return streams.live_mrr_by_plan_result(spark, paths)
 
 
-def failed_payment_alerts_stream(spark, data_dir, as_of=None):
+def failed_payment_alerts_stream(spark, data_dir, as_of=None, state: str | None = None):
     from tidemark.streaming import jobs as streams
 
-    paths = _stream_paths(spark, "failed_payment_alerts_stream")
+    paths = _stream_paths(spark, "failed_payment_alerts_stream", state)
     folder, pattern = landing_location(spark, data_dir, "raw_invoices")
     streams.run_failed_payment_alerts_stream(spark, folder, paths, file_glob=pattern)
     return streams.failed_payment_alerts_result(spark, paths)
@@ -669,7 +694,7 @@ def mrr_forecast(spark, data_dir, as_of=None):
     from tidemark.plans import modeling
 
     inp = Inputs(spark, data_dir, as_of)
-    return modeling.mrr_forecast(metrics.mrr_bridge(inp.fct_account_monthly_mrr), inp.as_of)
+    return modeling.mrr_forecast(metrics.mrr_bridge(inp.mrr_changes, inp.calendar), inp.as_of)
 
 
 # --- building blocks by name ------------------------------------------------------------------
@@ -735,15 +760,8 @@ def publish_views(spark, data_dir, as_of=None):
     """Expose the staging and intermediate relations as views and read one back through SQL."""
     from tidemark.sources.sinks import publish_views as publish
 
-    inp = Inputs(spark, data_dir, as_of)
-    publish(spark, {
-        "stg_accounts": inp.stg_accounts,
-        "stg_subscriptions": inp.stg_subscriptions,
-        "stg_invoices": inp.stg_invoices,
-        "stg_exchange_rates": inp.stg_exchange_rates,
-        "int_subscription_priced": inp.fct_subscription,
-        "int_invoice_usd": inp.invoice_usd,
-    })
+    relations = Inputs(spark, data_dir, as_of).relations(materialize=False)
+    publish(spark, {name: df for name, df in relations.items() if name.startswith(("stg_", "int_"))})
     return spark.sql(
         "SELECT plan_name, count(*) AS subscriptions, CAST(sum(mrr_amount) AS DECIMAL(18,6)) AS mrr "
         "FROM int_subscription_priced GROUP BY plan_name"

@@ -4,6 +4,9 @@ The fact holds exactly one row per account and calendar month, so every
 per-account window here (``lag`` twelve months back, first paying month) is
 bounded by the calendar length, whatever the account's size; per-month
 aggregates combine map-side before their shuffle.
+
+Functions that take ``changes`` read only the fact's rows for the first month
+of each run of constant revenue, and carry the totals on from month to month.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import MRR_TYPE, month_start, round_pct
 from tidemark.operators.broadcast import broadcast_if_small
 from tidemark.operators.coverage import interval_coverage
-from tidemark.plans.timeline import MonthCalendar, key_month_grid
+from tidemark.plans.timeline import MonthCalendar, key_month_grid, month_totals
 
 UNKNOWN_COUNTRY = "UNKNOWN"
 # (account, month) pairs with a failed invoice are few next to the fact; up to
@@ -40,18 +43,22 @@ def _cat(name: str) -> Column:
     return F.col("mrr_movement_category") == name
 
 
-def mrr_bridge(fct_mrr: DataFrame) -> DataFrame:
+def mrr_bridge(changes: DataFrame, cal: MonthCalendar) -> DataFrame:
     """Opening to closing MRR per month through the five movements (plus other change)."""
     chg = F.col("mrr_change")
-    return fct_mrr.groupBy("month_start").agg(
-        _msum(F.col("previous_mrr")).alias("opening_mrr"),
-        _msum(F.when(_cat("new"), chg)).alias("new_mrr"),
-        _msum(F.when(_cat("reactivated"), chg)).alias("reactivated_mrr"),
-        _msum(F.when(_cat("expansion"), chg)).alias("expansion_mrr"),
-        _msum(F.when(_cat("contraction"), chg)).alias("contraction_mrr"),
-        _msum(F.when(_cat("churned"), chg)).alias("churned_mrr"),
-        _msum(F.when(F.col("mrr_movement_category").isin("retained", "no_activity"), chg)).alias("other_change"),
-        _msum(F.col("current_mrr")).alias("closing_mrr"),
+    flows = {
+        "new_mrr": F.when(_cat("new"), chg),
+        "reactivated_mrr": F.when(_cat("reactivated"), chg),
+        "expansion_mrr": F.when(_cat("expansion"), chg),
+        "contraction_mrr": F.when(_cat("contraction"), chg),
+        "churned_mrr": F.when(_cat("churned"), chg),
+        "other_change": F.when(F.col("mrr_movement_category").isin("retained", "no_activity"), chg),
+    }
+    return month_totals(changes, cal, flows).select(
+        "month_start",
+        F.col("previous_mrr").alias("opening_mrr"),
+        *(F.col(name).cast(MRR_TYPE).alias(name) for name in flows),
+        F.col("mrr").alias("closing_mrr"),
     ).orderBy("month_start")
 
 
@@ -65,26 +72,24 @@ def quick_ratio_by_month(bridge: DataFrame) -> DataFrame:
     ).orderBy("month_start")
 
 
-def logo_churn_by_month(fct_mrr: DataFrame) -> DataFrame:
+def logo_churn_by_month(changes: DataFrame, cal: MonthCalendar) -> DataFrame:
     """Paying-account counts per month and the account churn rate."""
-    agg = fct_mrr.groupBy("month_start").agg(
-        F.count_if(F.col("previous_mrr") > 0).alias("accounts_start"),
-        F.count_if(_cat("new")).alias("new_accounts"),
-        F.count_if(_cat("reactivated")).alias("reactivated_accounts"),
-        F.count_if(_cat("churned")).alias("churned_accounts"),
-        F.count_if(F.col("current_mrr") > 0).alias("accounts_end"),
+    flows = {f"{name}_accounts": _cat(name).cast("long") for name in ("new", "reactivated", "churned")}
+    agg = month_totals(changes, cal, flows).select(
+        "month_start", F.col("previous_paying_accounts").alias("accounts_start"), *flows,
+        F.col("paying_accounts").alias("accounts_end"),
     )
     return agg.select(
         "*", _ratio(F.col("churned_accounts"), F.col("accounts_start")).alias("churn_rate")
     ).orderBy("month_start")
 
 
-def gross_mrr_retention(fct_mrr: DataFrame) -> DataFrame:
+def gross_mrr_retention(changes: DataFrame, cal: MonthCalendar) -> DataFrame:
     """Last month's MRR kept this month, capped per account at last month's value."""
-    opening = F.col("previous_mrr") > 0
-    agg = fct_mrr.groupBy("month_start").agg(
-        _msum(F.when(opening, F.least(F.col("current_mrr"), F.col("previous_mrr")))).alias("kept_mrr"),
-        _msum(F.when(opening, F.col("previous_mrr"))).alias("opening_mrr"),
+    lost = F.when(F.col("previous_mrr") > 0, F.least(F.col("mrr_change"), _zero()))
+    agg = month_totals(changes, cal, {"lost": lost}).select(
+        "month_start", (F.col("previous_paying_mrr") + F.col("lost")).cast(MRR_TYPE).alias("kept_mrr"),
+        F.col("previous_paying_mrr").alias("opening_mrr"),
     )
     return agg.select(
         "month_start", "kept_mrr", "opening_mrr",
@@ -131,14 +136,9 @@ def cohort_mrr_retention(fct_mrr: DataFrame) -> DataFrame:
     ).orderBy("cohort_month", "months_since")
 
 
-def arpa_by_month(fct_mrr: DataFrame) -> DataFrame:
+def arpa_by_month(changes: DataFrame, cal: MonthCalendar) -> DataFrame:
     """Average MRR per paying account."""
-    paying = F.col("current_mrr") > 0
-    agg = fct_mrr.groupBy("month_start").agg(
-        F.count_if(paying).alias("paying_accounts"),
-        _msum(F.when(paying, F.col("current_mrr"))).alias("paying_mrr"),
-    )
-    return agg.select(
+    return month_totals(changes, cal, {}).select(
         "month_start", "paying_accounts", "paying_mrr",
         _ratio(F.col("paying_mrr"), F.col("paying_accounts")).alias("arpa"),
     ).orderBy("month_start")

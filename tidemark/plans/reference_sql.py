@@ -607,15 +607,6 @@ SELECT fact_mrr, subscription_mrr,
        CASE WHEN abs(fact_mrr - subscription_mrr) <= abs(fact_mrr) * 0.001 THEN 'pass' ELSE 'warn' END AS status
 FROM sides""")
 
-CHECK_MOVEMENT_CONSISTENCY = _register("check_movement_consistency", """
-SELECT * FROM fct_account_monthly_mrr
-WHERE (mrr_movement_category IN ('new', 'reactivated') AND previous_mrr <> 0)
-   OR (mrr_movement_category = 'churned' AND (current_mrr <> 0 OR previous_mrr = 0))
-   OR (mrr_movement_category = 'expansion' AND current_mrr <= previous_mrr)
-   OR (mrr_movement_category = 'contraction' AND (current_mrr >= previous_mrr OR current_mrr = 0))
-   OR (mrr_movement_category = 'retained' AND current_mrr <> previous_mrr)
-   OR (mrr_movement_category = 'no_activity' AND (current_mrr <> 0 OR previous_mrr <> 0))""")
-
 INVOICE_VALIDATION_QUARANTINE = _register("invoice_validation_quarantine", """
 SELECT invoice_id, loaded_at, reasons FROM (
   SELECT invoice_id, loaded_at, list_filter([

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import MRR_TYPE, round_pct
-from tidemark.plans.timeline import MOVING_CATEGORIES
+from tidemark.plans.timeline import MOVING_CATEGORIES, MonthCalendar, month_totals
 
 TOTAL_LABEL = "TOTAL"
 NET_LABEL = "net_mrr_change"
@@ -110,14 +110,16 @@ def mrr_movement_by_month(fct_mrr: DataFrame) -> DataFrame:
     ).orderBy("month_start", "mrr_movement_category")
 
 
-def mrr_retention_rate(fct_mrr: DataFrame) -> DataFrame:
-    """Month-over-month net MRR retention (expansion included, new revenue excluded)."""
-    zero = F.lit(0).cast(MRR_TYPE)
-    monthly = fct_mrr.groupBy("month_start").agg(
-        F.coalesce(_mrr_sum(F.when(F.col("previous_mrr") > 0, F.col("current_mrr"))), zero).alias(
-            "retained_mrr_this_month"
-        ),
-        F.coalesce(_mrr_sum("previous_mrr"), zero).alias("total_mrr_last_month"),
+def mrr_retention_rate(changes: DataFrame, cal: MonthCalendar) -> DataFrame:
+    """Month-over-month net MRR retention (expansion included, new revenue excluded).
+
+    ``changes`` are the fact's rows for the first month of each constant run.
+    """
+    kept_change = F.when(F.col("previous_mrr") > 0, F.col("mrr_change"))
+    monthly = month_totals(changes, cal, {"kept_change": kept_change}).select(
+        "month_start",
+        (F.col("previous_paying_mrr") + F.col("kept_change")).cast(MRR_TYPE).alias("retained_mrr_this_month"),
+        F.col("previous_mrr").alias("total_mrr_last_month"),
     )
     return monthly.select(
         "month_start",

@@ -145,10 +145,13 @@ STATE_COLUMNS = [
 ]
 
 
-def account_month_state(fct_subscription: DataFrame, cal: MonthCalendar) -> DataFrame:
+def account_month_state(fct_subscription: DataFrame, cal: MonthCalendar, run_starts: bool = False) -> DataFrame:
     """Everything known per account and month end, from which the grid, the
     snapshot and the movement fact are projections.
 
+    With ``run_starts`` only the first month of each constant run is returned.
+    In every other month the account's revenue is that of the month before.
+
     Built from constant runs rather than windows over the dense grid: inside
     a run last month's value is the run's own; at a run's first month it is
     the previous run's.  "Earlier" (some month two or more back had MRR above
@@ -161,7 +164,11 @@ def account_month_state(fct_subscription: DataFrame, cal: MonthCalendar) -> Data
             "active_subscription_count bigint, previous_mrr decimal(18,6), earlier boolean"
         )
         return fct_subscription.sparkSession.createDataFrame([], schema)
-    rows = _expand_months(account_mrr_segments(fct_subscription, cal))
+    runs = account_mrr_segments(fct_subscription, cal)
+    if run_starts:
+        rows = runs.withColumn("_k", F.lit(0)).withColumn("month_start", F.col("seg_start"))
+    else:
+        rows = _expand_months(runs)
     k = F.col("_k")
     value = F.col("covered_value").cast(MRR_TYPE)
     zero = F.lit(0).cast(MRR_TYPE)
@@ -205,37 +212,6 @@ def movement_category(cur: Column, prev: Column, earlier: Column) -> Column:
     )
 
 
-def mrr_movement(monthly_mrr: DataFrame) -> DataFrame:
-    """Compare each account-month with the one before and label the change, with windows.
-
-    The general form for any dense monthly snapshot (for example a stored
-    one); :func:`fct_account_monthly_mrr` computes the same rows from
-    constant runs without sorting the dense grid.
-
-    ``previous_mrr`` is last month's value (0 in the first month); "earlier"
-    means some month two or more back had revenue above 0.  Both windows share
-    one partitioning and ordering, so Spark sorts once.
-    """
-    w = Window.partitionBy("account_id").orderBy("month_start")
-    cur = F.col("total_mrr")
-    zero = F.lit(0).cast(MRR_TYPE)
-    prev = F.coalesce(F.lag(cur, 1).over(w), zero)
-    earlier = F.coalesce(
-        F.max(cur).over(w.rowsBetween(Window.unboundedPreceding, -2)) > 0, F.lit(False)
-    )
-    staged = monthly_mrr.select(
-        "account_id", "month_start", "month_end",
-        cur.alias("current_mrr"), prev.alias("previous_mrr"), earlier.alias("_earlier"),
-    )
-    return staged.select(
-        "account_id", "month_start", "month_end", "current_mrr", "previous_mrr",
-        (F.col("current_mrr") - F.col("previous_mrr")).cast(MRR_TYPE).alias("mrr_change"),
-        movement_category(F.col("current_mrr"), F.col("previous_mrr"), F.col("_earlier")).alias(
-            "mrr_movement_category"
-        ),
-    )
-
-
 def fct_account_monthly_mrr(
     fct_subscription: DataFrame, cal: MonthCalendar, state: DataFrame | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -252,3 +228,35 @@ def fct_account_monthly_mrr(
         movement_category(F.col("total_mrr"), F.col("previous_mrr"), F.col("earlier")).alias("mrr_movement_category"),
         *keep,
     )
+
+
+def month_totals(changes: DataFrame, cal: MonthCalendar, flows: dict[str, Column]) -> DataFrame:
+    """Revenue of all accounts per calendar month, from the months in which it changes.
+
+    ``changes`` holds the fact's rows for the first month of each constant run.
+    Returns ``month_start``; ``mrr``, ``paying_mrr`` and ``paying_accounts`` (of
+    accounts above 0) at the month's end, the same with ``previous_`` for the
+    month before; and each of ``flows`` summed over the month's changes (0 in a
+    month without any).  Changes are first summed to one row per month, which then
+    counts in that month and all later ones, so no step orders all rows in one task.
+    """
+    cur, prev = F.col("current_mrr"), F.col("previous_mrr")
+    zero = F.lit(0).cast(MRR_TYPE)
+    steps = {
+        "mrr": cur - prev,
+        "paying_mrr": F.greatest(cur, zero) - F.greatest(prev, zero),
+        "paying_accounts": (cur > 0).cast("long") - (prev > 0).cast("long"),
+    }
+    kinds = {"mrr": MRR_TYPE, "paying_mrr": MRR_TYPE, "paying_accounts": "long"}
+    monthly = changes.groupBy(F.col("month_start").alias("_changed")).agg(
+        *(F.sum(step).alias(name) for name, step in steps.items()),
+        *(F.sum(flow).alias(name) for name, flow in flows.items()),
+    )
+    later = F.sequence("_changed", F.lit(cal.last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    now = F.col("_changed") == F.col("month_start")
+    total = lambda name, when: F.coalesce(F.sum(F.when(when, F.col(name))), F.lit(0))
+    return monthly.withColumn("month_start", F.explode(later)).groupBy("month_start").agg(
+        *(total(name, F.lit(True)).cast(kinds[name]).alias(name) for name in steps),
+        *(total(name, ~now).cast(kinds[name]).alias(f"previous_{name}") for name in steps),
+        *(total(name, now).alias(name) for name in flows),
+    )

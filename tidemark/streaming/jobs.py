@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import month_start
 from tidemark.operators.ordered import GROUP_SIZE, RANK, group_ranks
-from tidemark.plans import history, marts, reports, staging
+from tidemark.plans import history, marts, staging
 from tidemark.sources.schemas import RAW_SCHEMAS
 from tidemark.streaming.changelog import append_batch, compact, log_rows, newest_by, read_current
 from tidemark.streaming.retractions import fold_deltas, plan_deltas, plan_totals
@@ -143,12 +143,6 @@ def run_live_mrr_by_plan_stream(
     return _start(writer, paths, trigger_once)
 
 
-def live_mrr_by_plan(latest_subscriptions: DataFrame) -> DataFrame:
-    """Plan totals over the newest subscription versions (the plan report's rules), as a batch query."""
-    fct = marts.fct_subscription(staging.stg_subscriptions(latest_subscriptions))
-    return reports.current_mrr_by_plan(fct)
-
-
 def live_mrr_by_plan_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Current plan totals: the sum of every delta appended so far."""
     return plan_totals(log_rows(spark, paths.output).drop("_batch_id"))
@@ -218,7 +212,6 @@ __all__ = [
     "landing_stream",
     "latest_merge_result",
     "run_latest_merge",
-    "live_mrr_by_plan",
     "live_mrr_by_plan_result",
     "run_daily_billings_stream",
     "run_failed_payment_alerts_stream",
