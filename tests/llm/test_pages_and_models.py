@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 
 from tidemark.llm import passage_quality, toxicity
 from tidemark.llm.neighbours import nearest_neighbours
@@ -63,14 +64,15 @@ def test_neighbours_equal_brute_force(spark):
     assert hits >= 0.9 * 30 * 20
 
 
-def _texts(spark, odd_word: str):
+def _texts(spark, odd_word: str, forms: int = 0):
+    """Made-up texts; every fourth has the odd word, with one of ``forms`` endings if there are any."""
     random = np.random.default_rng(3)
     rows = []
     for i in range(400):
         words = [f"w{random.integers(200)}" for _ in range(300)]
         if i % 4 == 0:
             for at in range(10, 40, 3):
-                words[at] = odd_word
+                words[at] = f"{odd_word}{random.integers(forms)}" if forms else odd_word
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     return spark.createDataFrame(rows, "doc_id long, text string, label int")
 
@@ -84,8 +86,9 @@ def test_quality_is_learned_from_document_labels(spark):
     assert all(0 <= row.score <= 1 for row in passage_quality.score_quality(odd, model).collect())
 
 
-def test_toxicity_is_learned_from_positive_and_unlabelled(spark):
-    table = _texts(spark, "insult")
+@pytest.mark.parametrize("forms", [0, 10**6])
+def test_toxicity_is_learned_from_positive_and_unlabelled(spark, forms):
+    table = _texts(spark, "insult", forms)
     learn = table.where("doc_id < 300")
     model = toxicity.train(learn, learn.where("label = 1 and doc_id % 8 = 0"), learn, 0.25)
     scored = toxicity.score_toxicity(table.where("doc_id >= 300"), model).toPandas()

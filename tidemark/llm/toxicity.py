@@ -5,6 +5,9 @@ unlabelled and holds toxic documents too, in a known share (the class prior).
 The risk of calling clean text toxic is estimated from the unlabelled texts less
 the toxic ones' part in them, and is not let below zero, which would mean that
 the classifier has started to learn its examples by heart.
+
+A text is scored by its distinct words and by their first letters, so that the
+rare forms of a word count together in languages that inflect or compound.
 """
 
 from __future__ import annotations
@@ -26,13 +29,23 @@ BUCKET_BITS = 20
 LEAST_DOCUMENTS = 10
 # Its share of toxic texts must differ from the expected one by so many standard deviations.
 DEVIATIONS = 4
-EPOCHS, BATCH, RATE, DECAY = 40, 512, 0.02, 1e-4
+# Letters of a word's beginning.
+BEGINNING = 4
+# Every step uses the whole sample: the share of toxic texts in a small batch strays so
+# far from the prior that the estimated risk falls below zero and learning stalls.
+STEPS, RATE, DECAY = 400, 0.02, 1e-3
+
 
+def word_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block of texts: the hash buckets of every word and of its beginning, and each text's bounds.
 
-def word_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per block of texts: the hash bucket of every word without its punctuation, and each text's bounds."""
+    Words come without their punctuation.
+    """
+    shift = np.uint64(64 - BUCKET_BITS)
     for block in blocks(column, marks_apart=True):
-        yield (block.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), block.bounds
+        # Complemented, so that a short word and its beginning have different buckets.
+        beginnings = ~block.beginnings(BEGINNING)
+        yield (block.hashes >> shift).astype(np.int64), (beginnings >> shift).astype(np.int64), block.bounds
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -41,23 +54,25 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class WordModel:
-    """A linear score over the distinct words of a text."""
+    """A linear score over the distinct words of a text and their beginnings."""
 
     def __init__(self, weights: np.ndarray, bias: float):
         self.weights, self.bias = weights, bias
 
-    def score(self, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        weighty = np.flatnonzero(self.weights[buckets])
+    def score(self, buckets: np.ndarray, beginnings: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        weight = self.weights[buckets] + self.weights[beginnings]
+        weighty = np.flatnonzero(weight)
         text = np.searchsorted(bounds, weighty, side="right") - 1
-        distinct = np.unique((text << BUCKET_BITS) | buckets[weighty])
-        total = np.bincount(
-            distinct >> BUCKET_BITS, self.weights[distinct & ((1 << BUCKET_BITS) - 1)], len(bounds) - 1
-        )
+        distinct, first = np.unique((text << BUCKET_BITS) | buckets[weighty], return_index=True)
+        total = np.bincount(distinct >> BUCKET_BITS, weight[weighty[first]], len(bounds) - 1)
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -50, 50)))
 
 
 def _telling(words: np.ndarray, in_toxic: np.ndarray, n_toxic: int, n_texts: int) -> np.ndarray:
-    """Which words occur in toxic and in other texts at clearly different rates."""
+    """Which words occur in toxic and in other texts at clearly different rates.
+
+    ``words`` has each word or beginning once for every text that holds it.
+    """
     everywhere = np.bincount(words)
     among_toxic = np.bincount(words, in_toxic)
     share = everywhere / n_texts
@@ -66,53 +81,50 @@ def _telling(words: np.ndarray, in_toxic: np.ndarray, n_toxic: int, n_texts: int
     return (everywhere >= LEAST_DOCUMENTS) & (np.abs(among_toxic - expected) > DEVIATIONS * spread)
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float, seed: int = 7) -> WordModel:
-    """Learn from texts, each the distinct word buckets of a document.
+def fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float) -> WordModel:
+    """Learn from texts, each the buckets of a document's distinct words and of their beginnings.
 
     ``toxic`` marks the confirmed examples; ``prior`` is the share of toxic
     documents among the unlabelled ones.
     """
-    used, where = np.unique(np.concatenate(texts), return_inverse=True)
-    bounds = np.concatenate(([0], np.cumsum([len(text) for text in texts])))
-    common = _telling(where, np.repeat(toxic, np.diff(bounds)), int(toxic.sum()), len(texts))
-    place = np.cumsum(common) - 1
-    own = [place[part[common[part]]] for part in np.split(where, bounds[1:-1])]
-    weights, bias = np.zeros(int(common.sum())), np.zeros(1)
+    order = np.argsort(~toxic, kind="stable")  # the toxic ones first
+    texts, n_toxic, n_other = [texts[i] for i in order], int(toxic.sum()), int((~toxic).sum())
+    used, words = np.unique(np.concatenate(texts), return_inverse=True)
+    text = np.repeat(np.arange(len(texts)), [len(own) for own in texts])
+    once = np.unique(text * len(used) + words)
+    telling = _telling(once % len(used), once // len(used) < n_toxic, n_toxic, len(texts))
+    kept = telling[words]
+    words, text = (np.cumsum(telling) - 1)[words[kept]], text[kept]
+    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+    weights, bias = np.zeros(int(telling.sum())), 0.0
     mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
-    random = np.random.default_rng(seed)
-    positive, unlabelled = np.flatnonzero(toxic), np.flatnonzero(~toxic)
-    steps = max(1, len(unlabelled) // BATCH)
-    for step in range(1, EPOCHS * steps + 1):
-        p = random.choice(positive, min(BATCH // 2, len(positive)), replace=False)
-        u = random.choice(unlabelled, min(BATCH, len(unlabelled)), replace=False)
-        rows = [own[row] for row in (*p, *u)]
-        ends = np.concatenate(([0], np.cumsum([len(row) for row in rows])))
-        words = np.concatenate(rows)
-        score = 1 / (1 + np.exp(-np.clip(_sums(weights[words], ends) + bias, -50, 50)))
-        toxic_score, other_score = score[: len(p)], score[len(p) :]
+    for step in range(1, STEPS + 1):
+        score = 1 / (1 + np.exp(-np.clip(_sums(weights[words], bounds) + bias, -50, 50)))
+        toxic_score, other_score = score[:n_toxic], score[n_toxic:]
         # Logistic losses of calling the unlabelled texts, less the toxic ones' part, clean.
         clean_risk = -np.log1p(-other_score + 1e-12).mean() + prior * np.log1p(-toxic_score + 1e-12).mean()
         if clean_risk >= 0:
-            slope = np.concatenate((np.full(len(p), -prior / len(p)), other_score / len(u)))
+            slope = np.concatenate((np.full(n_toxic, -prior / n_toxic), other_score / n_other))
         else:
-            slope = np.concatenate((prior * toxic_score / len(p), -other_score / len(u)))
-        spread = np.repeat(slope, np.diff(ends))
-        gradient = np.append(np.bincount(words, spread, len(weights)) + DECAY * weights, slope.sum())
+            slope = np.concatenate((prior * toxic_score / n_toxic, -other_score / n_other))
+        gradient = np.append(np.bincount(words, slope[text], len(weights)) + DECAY * weights, slope.sum())
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         change = RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights -= change[:-1]
         bias -= change[-1]
     full = np.zeros(1 << BUCKET_BITS)
-    full[used[common]] = weights
-    return WordModel(full, float(bias[0]))
+    full[used[telling]] = weights
+    return WordModel(full, float(bias))
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for buckets, bounds in word_buckets(batch.column("text")):
-            found += [np.unique(part).astype("<i4").tobytes() for part in np.split(buckets, bounds[1:-1])]
+        for buckets, beginnings, bounds in word_buckets(batch.column("text")):
+            for start, end in zip(bounds, bounds[1:]):
+                own, first = np.unique(buckets[start:end], return_index=True)
+                found.append(np.concatenate((own, beginnings[start:end][first])).astype("<i4").tobytes())
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary())], names=["toxic", "words"])
 
 

@@ -45,6 +45,13 @@ class Block:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def beginnings(self, letters: int) -> np.ndarray:
+        """The hash of each word's first ``letters`` characters, or of the whole word if it is shorter."""
+        characters = np.append(np.flatnonzero((self.data & 0xC0) != 0x80), len(self.data))
+        after = np.searchsorted(characters, self.starts) + letters
+        ends = characters[np.minimum(after, len(characters) - 1)]
+        return _hash_words(self.data, self.starts, np.minimum(self.ends, ends))
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
