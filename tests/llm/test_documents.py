@@ -156,6 +156,14 @@ def test_bin_completion_beats_best_fit_decreasing():
     assert all(sum(own) <= 100 for own in packed)
 
 
+@pytest.mark.parametrize("length", [100, 99])
+def test_search_reaches_the_short_pieces_after_many_long_ones(length):
+    lengths = Counter([52, 47, 42, 41, 37, 29, 28, 22]) + Counter({length: 5000})
+    packed = complete_bins(lengths, 100)
+    assert len(packed) == 5003 < len(best_fit_decreasing(lengths, 100))
+    assert Counter(length for own in packed for length in own) == lengths
+
+
 def test_matrices_hold_every_id_once(docs, vocabulary):
     ids = {}
     for row in token_matrices(docs.where("doc_id is not null"), vocabulary, 128).collect():

@@ -21,8 +21,10 @@ from tidemark.settings import cut_lineage
 
 # Pieces packed together; splitting the table costs at most about one sequence per group.
 GROUP_PIECES = 8192
-# Fillings looked at per sequence, and sequences tried per group.
-FILLINGS, SEQUENCES = 48, 4_000
+# Fillings looked at per sequence.
+FILLINGS = 48
+# Sequences tried per group: so many at least, and so many times those of a whole packing.
+SEQUENCES, PACKINGS = 4_000, 4
 
 
 def best_fit_decreasing(lengths: Counter, capacity: int) -> list[tuple[int, ...]]:
@@ -104,10 +106,15 @@ def _fillings(pieces: _Pieces, room: int) -> list[tuple[int, tuple[int, ...]]]:
 def complete_bins(lengths: Counter, capacity: int, sequences: int = SEQUENCES) -> list[tuple[int, ...]]:
     """Pack ``lengths`` (how many pieces of each length) into few sequences of ``capacity`` ids.
 
-    Every piece must be 1 to ``capacity`` ids long.  The search ends when no
-    better packing can exist or ``sequences`` sequences have been tried.
+    Every piece must be 1 to ``capacity`` ids long.  Pieces of full length have
+    a sequence each and take no part in the search.  It ends when no better
+    packing can exist, or when ``sequences`` sequences, and ``PACKINGS`` times
+    those of a whole packing, have been tried.
     """
+    full = [(capacity,)] * lengths[capacity]
+    lengths = Counter({length: n for length, n in lengths.items() if length < capacity})
     best = best_fit_decreasing(lengths, capacity)
+    sequences = max(sequences, PACKINGS * len(best))
     total = sum(length * n for length, n in lengths.items())
     least = max(-(-total // capacity), sum(n for length, n in lengths.items() if 2 * length > capacity))
     pieces = _Pieces(lengths)
@@ -137,7 +144,7 @@ def complete_bins(lengths: Counter, capacity: int, sequences: int = SEQUENCES) -
             pieces.give(own[:1])
         else:
             break
-    return best
+    return full + best
 
 
 def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
