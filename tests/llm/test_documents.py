@@ -129,6 +129,13 @@ def test_sources_meet_their_targets(docs):
     assert mixed_documents(docs, lambda i: 1.0).columns == docs.columns
 
 
+def test_second_copies_follow_the_whole_first_reading(spark):
+    docs = spark.range(80).selectExpr("id as doc_id", "repeat('word ', 10) as text", "if(id < 20, 'a', 'b') as source")
+    order = [row.doc_id for row in mixed_documents(docs, lambda i: 1.0).collect()]
+    own = [i for i in order if i < 20]
+    assert len(set(own)) == 20 and own[:20] == own[20:]
+
+
 def test_ids_equal_the_tokenizers(vocabulary):
     from tokenizers import Tokenizer
 

@@ -53,7 +53,7 @@ def mix_sources(
     depends on ids and texts only, so reruns agree.  The driver holds one row per
     source.
     """
-    own = ["size", "source_size", "target", "taken", "finish_time", "_order", "_stretch"]
+    own = ["size", "source_size", "target", "taken", "finish_time", "_reading_time", "_order", "_stretch"]
     docs = docs.select(*[c for c in docs.columns if c not in own])
     sized = docs.withColumn("size", word_count(F.col("text"))).withColumn(
         "_order", F.xxhash64("doc_id", "text")
@@ -94,6 +94,7 @@ def mix_sources(
     return served.select(
         *docs.columns, "size", "source_size", "target", taken.cast("long").alias("taken"),
         ((F.col("_start") + F.col("size")) / F.col("_weight")).alias("finish_time"),
+        (F.col("source_size") / F.col("_weight")).alias("_reading_time"),
     )
 
 
@@ -103,12 +104,13 @@ def mixed_documents(
     """The mix itself: whole documents in order of their finish times.
 
     A document comes as often as the mix takes it, a part of half or more
-    counting as whole.  Documents without words come once.
+    counting as whole, and again only after its source has been read to the end.
+    Documents without words come once.
     """
     copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + 0.5))
     return (
         mix_sources(docs, weight_of, share, repeats)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
-        .orderBy("finish_time")
+        .select("*", F.posexplode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("_reading", "_copy"))
+        .orderBy(F.col("finish_time") + F.col("_reading") * F.col("_reading_time"))
         .select(*docs.columns)
     )
