@@ -97,3 +97,16 @@ def test_every_mart_column_is_described(spark):
     }
     for name, mart in marts.items():
         assert set(MART_DESCRIPTIONS[name][1]) == set(mart(spark, data_dir("sf0.001")).columns)
+
+
+def test_account_report_is_exported_as_sorted_files(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        exported = jobs.export_failed_invoice_accounts(spark, data_dir("sf0.01"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(exported.inputFiles())
+    assert len(files) > 1
+    parts = [[row.current_mrr for row in spark.read.schema(exported.schema).option("header", True).csv(f).collect()] for f in files]
+    revenue = [value for part in parts for value in part]
+    assert revenue == sorted(revenue, reverse=True)

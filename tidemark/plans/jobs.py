@@ -216,13 +216,13 @@ def store_fct_account_monthly_mrr(spark, data_dir, as_of=None):
 
 # --- reports --------------------------------------------------------------------------
 
-def _exported(spark, report: DataFrame, name: str) -> DataFrame:
+def _exported(spark, report: DataFrame, name: str, one_file=True) -> DataFrame:
     """Export a report as CSV with a header and read the file back."""
     from tidemark.settings import new_state_dir
     from tidemark.sources.sinks import export_csv
 
     path = f"{new_state_dir(spark, 'csv_export')}/{name}"
-    export_csv(report, path)
+    export_csv(report, path, one_file)
     return spark.read.option("header", True).schema(report.schema).csv(path)
 
 
@@ -237,8 +237,11 @@ def export_mrr_movement_by_month(spark, data_dir, as_of=None):
 
 
 def export_failed_invoice_accounts(spark, data_dir, as_of=None):
-    """Export the accounts with failed invoices."""
-    return _exported(spark, failed_invoice_accounts(spark, data_dir, as_of), "failed_invoice_accounts")
+    """Export the accounts with failed invoices, as several files if there are many."""
+    report = failed_invoice_accounts(spark, data_dir, as_of)
+    return _exported(spark, report, "failed_invoice_accounts", one_file=False).orderBy(
+        F.desc("current_mrr"), F.asc_nulls_first("account_id")
+    )
 
 
 def export_mrr_retention_rate(spark, data_dir, as_of=None):

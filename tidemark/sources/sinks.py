@@ -26,13 +26,15 @@ def _csv_writer(df: DataFrame):
     )
 
 
-def export_csv(report: DataFrame, path: str) -> None:
+def export_csv(report: DataFrame, path: str, one_file: bool = True) -> None:
     """Write a report as CSV with a header line into the new folder ``path``; null is an empty field.
 
-    Reports are small aggregates, so they are written as one file; the
-    single-partition step runs after the aggregation, never over raw rows.
+    Reports per month or plan are small, so they are written as one file; the
+    single-partition step runs after the aggregation, never over raw rows.  A
+    report that grows with the accounts needs ``one_file=False``: a sorted one
+    then becomes files that are sorted and follow each other by name.
     """
-    _csv_writer(report.coalesce(1)).mode("errorifexists").csv(path)
+    _csv_writer(report.coalesce(1) if one_file else report).mode("errorifexists").csv(path)
 
 
 def write_raw_csv(rows: DataFrame, path: str) -> None:
