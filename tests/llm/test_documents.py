@@ -12,7 +12,7 @@ from tidemark.llm.bin_completion import best_fit_decreasing, complete_bins, pack
 from tidemark.llm.mixing import mix_sources, mixed_documents
 from tidemark.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tidemark.llm.quality_rules import judge
-from tidemark.llm.token_matrices import token_matrices
+from tidemark.llm.token_matrices import token_matrices, write_matrices
 from tidemark.llm.tokens import document_ids, read_vocabulary, token_pieces
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -183,3 +183,11 @@ def test_matrices_hold_every_id_once(docs, vocabulary):
     for doc, whole in zip(texts, document_ids(vocabulary, pa.array(list(texts.values())), 0), strict=True):
         found = [part for (own, _), parts in sorted(ids.items()) if own == doc for part in parts[0]]
         assert found == whole.tolist()
+
+
+def test_matrices_of_many_small_partitions_are_full(spark, vocabulary, scratch):
+    docs = spark.range(64).selectExpr("id as doc_id", "repeat('word ', 20) as text").repartition(32)
+    write_matrices(token_matrices(docs, vocabulary, 128), f"{scratch}/matrices")
+    sizes = [row.n_ids for row in spark.read.parquet(f"{scratch}/matrices").collect()]
+    assert sum(sizes) == 64 * len(next(document_ids(vocabulary, pa.array(["word " * 20]), 0)))
+    assert len([size for size in sizes if size < 64]) <= 1

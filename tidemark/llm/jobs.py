@@ -18,7 +18,7 @@ from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.quality_rules import judge
-from tidemark.llm.token_matrices import token_matrices
+from tidemark.llm.token_matrices import token_matrices, write_matrices
 from tidemark.llm.tokens import read_vocabulary, token_pieces
 from tidemark.llm.url_filter import judge_urls
 from tidemark.llm.web_archive import read_archive, write_archive
@@ -55,8 +55,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as packed rows of token ids."""
-    return token_matrices(_table(spark, data_dir, "documents"), vocabulary(), SEQUENCE_LENGTH)
+    """All documents as packed rows of token ids, written as Parquet and read back."""
+    path = new_state_dir(spark, "token_matrices")
+    write_matrices(token_matrices(_table(spark, data_dir, "documents"), vocabulary(), SEQUENCE_LENGTH), path)
+    return spark.read.parquet(path)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Packed token-id matrices for training, written in one pass over the documents.
-
-Each task tokenizes its documents, cuts overlong ones without losing an id, and
-packs the pieces it holds by best fit decreasing.  A segment tree over the free
-room of the open sequences finds the fullest one that still takes a piece.
-Nothing is shuffled; the room lost at the end of each buffer is under one
-sequence in some two thousand.
+"""Packed token-id matrices for training.
+
+Documents are tokenized and overlong ones cut without losing an id.  The pieces
+are dealt evenly into groups of about the same amount of text, however the table
+was partitioned, and each group is packed by best fit decreasing.  A segment tree
+over the free room of the open sequences finds the fullest one that still takes
+a piece.  Splitting the table costs at most about one sequence per group, which
+has over a thousand.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.llm.tokens import document_ids
 
-# Ids a task holds before it packs and emits them (16 MB).
-BUFFER_IDS = 1 << 22
+# Bytes of text packed together by one task; an id stands for one byte at least.
+GROUP_BYTES = 1 << 23
 
 MATRIX_SCHEMA = (
     "sequence_id long, ids binary, n_ids int, segment_bounds array<int>, positions binary, "
@@ -73,6 +75,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> list[list[int]]:
 
 
 def _matrix(pieces: list[tuple], length: int, pad_id: int, first: int) -> pa.RecordBatch:
+    """Pack pieces, each a document's id, the ids before the piece, and its own ids."""
     sizes = np.array([len(ids) for _, _, ids in pieces])
     columns = [[] for _ in range(7)]
     for number, rows in enumerate(best_fit_decreasing(sizes, length)):
@@ -112,21 +115,37 @@ def token_matrices(
     comes from.  An empty table gives no rows.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 33
-        held, pieces = 0, []
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.column("doc_id").to_pylist()
-            for name, ids in zip(names, document_ids(vocabulary, batch.column("text"), end_id), strict=True):
+            rows, starts, parts = [], [], []
+            for row, ids in enumerate(document_ids(vocabulary, batch.column("text"), end_id)):
                 small = ids.astype("<u2")
                 for start in range(0, len(ids), length):
-                    pieces.append((name, start, small[start : start + length]))
-                held += len(ids)
-                if held >= BUFFER_IDS:
-                    packed = _matrix(pieces, length, pad_id, first)
-                    first, held, pieces = first + len(packed), 0, []
-                    yield packed
+                    rows.append(row)
+                    starts.append(start)
+                    parts.append(small[start : start + length].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(pa.array(rows, pa.int64())),
+                    pa.array(starts, pa.int64()), pa.array(parts, pa.binary()),
+                ],
+                names=["doc_id", "start", "ids"],
+            )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = []
+        for batch in batches:
+            names, starts, parts = (batch.column(name).to_pylist() for name in ("doc_id", "start", "ids"))
+            pieces += zip(names, starts, (np.frombuffer(part, "<u2") for part in parts), strict=True)
         if pieces:
-            yield _matrix(pieces, length, pad_id, first)
+            yield _matrix(pieces, length, pad_id, TaskContext.get().partitionId() << 33)
+
+    pieces = docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, ids binary")
+    # One more for each document's end id.
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    return pieces.repartition(max(1, -(-size // GROUP_BYTES))).mapInArrow(run, MATRIX_SCHEMA)
+
 
-    return docs.select("doc_id", "text").mapInArrow(run, MATRIX_SCHEMA)
+def write_matrices(matrices: DataFrame, path: str) -> None:
+    """Write the rows of ``token_matrices`` as Parquet to the new folder ``path``."""
+    matrices.write.mode("errorifexists").parquet(path)
