@@ -18,10 +18,12 @@ from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.quality_rules import judge
+from tidemark.llm.sharding import even_tree, shard_of, with_new_region, with_slots
 from tidemark.llm.token_matrices import token_matrices, write_matrices
 from tidemark.llm.tokens import read_vocabulary, token_pieces
 from tidemark.llm.url_filter import judge_urls
 from tidemark.llm.web_archive import read_archive, write_archive
+from tidemark.llm.whitening import to_grid, whiten
 from tidemark.settings import new_state_dir
 
 SEQUENCE_LENGTH = 2048
@@ -133,3 +135,34 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document among 40, its place there, and its shard once there are 41."""
+    tree = even_tree(regions=4, racks=2, shards=5)
+    text = F.coalesce("text", F.lit(""))
+    placed = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), shard_of(F.col("doc_id"), tree).alias("shard"),
+        shard_of(F.col("doc_id"), with_new_region(tree)).alias("grown_shard"),
+    )
+    return with_slots(placed, "shard", "doc_id", "text_crc32", "size").select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the eight directions of most variance, one row per direction."""
+    vectors = _table(spark, data_dir, "embeddings").select(
+        "vec_id", to_grid(F.col("embedding"), steps=1024, offset=100_000).alias("x")
+    )
+    found = whiten(vectors, "x", components=8)
+    explained = F.array(*map(F.lit, found.explained)).cast("array<double>")
+    return found.rows.select(
+        "vec_id", F.lit(found.count).cast("long").alias("n"),
+        # Beyond some million rows the exact number can be too large for a long.
+        F.expr("try_cast(deviation AS long)").alias("deviation"), F.posexplode("whitened").alias("_at", "whitened"),
+    ).select(
+        "vec_id", (F.col("_at") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get(explained, F.col("_at")).alias("explained"), F.lit(found.identity_error).alias("identity_error"),
+    )
