@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidemark.plans import billing, jobs, quality
 from tidemark.plans.refresh import MART_DESCRIPTIONS
+from tidemark.settings import cut_lineage
 from tidemark.sources.raw import read_raw
+from tidemark.sources.sinks import export_csv, write_table
 from tidemark.streaming import changelog
 from tidemark.streaming.jobs import StreamPaths
 
@@ -99,14 +101,72 @@ def test_every_mart_column_is_described(spark):
         assert set(MART_DESCRIPTIONS[name][1]) == set(mart(spark, data_dir("sf0.001")).columns)
 
 
-def test_account_report_is_exported_as_sorted_files(spark):
+def test_account_report_is_exported_as_sorted_files(spark, scratch):
+    report = spark.range(1000).select(F.col("id").alias("current_mrr")).repartition(4).orderBy(F.desc("current_mrr"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        exported = jobs.export_failed_invoice_accounts(spark, data_dir("sf0.01"))
+        export_csv(report, f"{scratch}/report", one_file=False)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    files = sorted(exported.inputFiles())
+    files = sorted(spark.read.csv(f"{scratch}/report").inputFiles())
     assert len(files) > 1
-    parts = [[row.current_mrr for row in spark.read.schema(exported.schema).option("header", True).csv(f).collect()] for f in files]
+    parts = [[row.current_mrr for row in spark.read.schema("current_mrr long").option("header", True).csv(f).collect()] for f in files]
     revenue = [value for part in parts for value in part]
     assert revenue == sorted(revenue, reverse=True)
+
+
+def test_a_damaged_stored_fact_is_reported(spark, scratch):
+    sample = data_dir("sf0.001")
+    fact = cut_lineage(jobs.store_fct_account_monthly_mrr(spark, sample))
+    correct = rows(jobs.check_movement_consistency(spark, sample))
+    damaged = fact.withColumn(
+        "mrr_movement_category", F.when(F.col("mrr_movement_category") == "churned", "retained").otherwise(F.col("mrr_movement_category"))
+    )
+    write_table(damaged, "tidemark.fct_account_monthly_mrr", scratch)
+    found = rows(jobs.check_movement_consistency(spark, sample))
+    assert len(found) == len(correct) + fact.where("mrr_movement_category = 'churned'").count() > len(correct)
+
+
+def test_a_fact_of_other_tables_is_not_checked_in_place_of_the_right_one(spark):
+    jobs.store_fct_account_monthly_mrr(spark, data_dir("sf0.001"))
+    expected = quality.check_movement_consistency(jobs.fct_account_monthly_mrr(spark, data_dir("sf0.01")))
+    assert rows(jobs.check_movement_consistency(spark, data_dir("sf0.01"))) == rows(expected)
+
+
+def test_a_table_can_be_read_at_every_step_of_a_rebuild(spark, scratch, monkeypatch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS io_test")
+    for buckets in (None, (2, "id")):
+        table = f"io_test.switched_{'buckets' if buckets else 'plain'}"
+        write_table(spark.range(3), table, scratch, bucket_by=buckets)
+        run, seen = type(spark).sql, []
+
+        def watched(session, statement, *args, **kwargs):
+            seen.append(session.table(table).count())
+            result = run(session, statement, *args, **kwargs)
+            seen.append(session.table(table).count())
+            return result
+
+        with monkeypatch.context() as patched:
+            patched.setattr(type(spark), "sql", watched)
+            write_table(spark.range(5), table, scratch, comment="five", bucket_by=buckets)
+        assert set(seen) == {3, 5} and seen == sorted(seen)
+        assert spark.table(table).count() == 5
+
+
+def test_reports_keep_empty_texts_and_line_breaks(spark, scratch):
+    # Made up: ids and plan names that a CSV reader could split or take for null.
+    raw = read_raw(spark, data_dir("sf0.001"), "raw_subscriptions")
+    names = F.element_at(F.array(F.lit(""), F.lit("a\nb"), F.lit('"q", '), F.lit(None).cast("string")), F.pmod(F.crc32("account_id"), F.lit(4)).cast("int") + 1)
+    odd = f"{scratch}/odd"
+    raw.withColumn("plan_name", names).withColumn("account_id", F.coalesce(names, "account_id")).write.parquet(f"{odd}/raw_subscriptions.parquet")
+    read_raw(spark, data_dir("sf0.001"), "raw_invoices").withColumn("account_id", F.lit("a\nb")).write.parquet(f"{odd}/raw_invoices.parquet")
+    read_raw(spark, data_dir("sf0.001"), "raw_exchange_rates").write.parquet(f"{odd}/raw_exchange_rates.parquet")
+    assert rows(jobs.export_current_mrr_by_plan(spark, odd)) == rows(jobs.current_mrr_by_plan(spark, odd))
+    assert rows(jobs.csv_export(spark, odd)) == rows(jobs.current_mrr_by_plan(spark, odd))
+    failed = jobs.export_failed_invoice_accounts(spark, odd).collect()
+    assert [row.account_id for row in failed] == ["a\nb"]
+
+
+def test_no_account_far_below_the_share_is_reported(spark):
+    invoices = spark.createDataFrame([("a",)] * 10 + [(str(i),) for i in range(1140)], "account_id string")
+    assert billing.approx_heavy_invoiced_accounts(invoices).count() == 0

@@ -14,9 +14,27 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import billing, history, marts, metrics, quality, refresh, reports, sequences, staging, timeline
-from tidemark.settings import cut_lineage, run_date
+from tidemark.plans import (
+    billing,
+    history,
+    incremental,
+    lifetimes,
+    marts,
+    metrics,
+    profile,
+    quality,
+    recognition,
+    refresh,
+    reports,
+    restatement,
+    sequences,
+    staging,
+    timeline,
+)
+from tidemark.settings import cut_lineage, new_state_dir, run_date, table_root
 from tidemark.sources.raw import landing_location, read_raw
+from tidemark.sources.schemas import RAW_SCHEMAS
+from tidemark.sources.sinks import export_csv, publish_views as publish, read_report_csv, table_properties, write_table
 
 
 class Inputs:
@@ -176,77 +194,76 @@ def fct_account_monthly_mrr(spark, data_dir, as_of=None):
     return Inputs(spark, data_dir, as_of).fct_account_monthly_mrr
 
 
-def _table_root(spark, database: str) -> str:
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}"
+def _built_from(data_dir: str, as_of: dt.date) -> dict[str, str]:
+    """Table properties that tell which load and run date a mart shows."""
+    return {"source": data_dir, "as_of": as_of.isoformat()}
 
 
-def _store_mart(spark, mart: DataFrame, name: str, database: str = "tidemark") -> DataFrame:
+def _store_mart(spark, mart: DataFrame, name: str, data_dir: str, as_of, database: str = "tidemark") -> DataFrame:
     """Rebuild one mart table with its descriptions and return the stored table."""
-    from tidemark.sources.sinks import write_table
-
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     comment, columns = refresh.MART_DESCRIPTIONS[name]
     table = f"{database}.{name}"
     write_table(
-        mart, table, _table_root(spark, database), comment=comment, column_comments=columns,
-        properties=refresh.MART_LAYER,
+        mart, table, table_root(spark, database), comment=comment, column_comments=columns,
+        properties=refresh.MART_LAYER | _built_from(data_dir, run_date(spark, as_of)),
     )
     return spark.table(table)
 
 
 def store_dim_account(spark, data_dir, as_of=None):
     """Rebuild the account dimension's table."""
-    return _store_mart(spark, dim_account(spark, data_dir, as_of), "dim_account")
+    return _store_mart(spark, dim_account(spark, data_dir, as_of), "dim_account", data_dir, as_of)
 
 
 def store_fct_subscription(spark, data_dir, as_of=None):
     """Rebuild the subscription fact's table."""
-    return _store_mart(spark, fct_subscription(spark, data_dir, as_of), "fct_subscription")
+    return _store_mart(spark, fct_subscription(spark, data_dir, as_of), "fct_subscription", data_dir, as_of)
 
 
 def store_fct_invoice(spark, data_dir, as_of=None):
     """Rebuild the invoice fact's table."""
-    return _store_mart(spark, fct_invoice(spark, data_dir, as_of), "fct_invoice")
+    return _store_mart(spark, fct_invoice(spark, data_dir, as_of), "fct_invoice", data_dir, as_of)
 
 
 def store_fct_account_monthly_mrr(spark, data_dir, as_of=None):
     """Rebuild the account-month fact's table."""
-    return _store_mart(spark, fct_account_monthly_mrr(spark, data_dir, as_of), "fct_account_monthly_mrr")
+    return _store_mart(spark, fct_account_monthly_mrr(spark, data_dir, as_of), "fct_account_monthly_mrr", data_dir, as_of)
 
 
 # --- reports --------------------------------------------------------------------------
 
-def _exported(spark, report: DataFrame, name: str, one_file=True) -> DataFrame:
-    """Export a report as CSV with a header and read the file back."""
-    from tidemark.settings import new_state_dir
-    from tidemark.sources.sinks import export_csv
+def _exported(report: DataFrame, name: str, order=None) -> DataFrame:
+    """Store a report, export it as CSV with a header, and return the stored rows.
 
-    path = f"{new_state_dir(spark, 'csv_export')}/{name}"
-    export_csv(report, path, one_file)
-    return spark.read.option("header", True).schema(report.schema).csv(path)
+    A report that grows with the accounts names its ``order`` and becomes several sorted files.
+    """
+    stored = cut_lineage(report, "reports").orderBy(*order) if order else cut_lineage(report.coalesce(1), "reports")
+    export_csv(stored, f"{new_state_dir(report.sparkSession, 'csv_export')}/{name}", one_file=not order)
+    return stored
 
 
 def export_current_mrr_by_plan(spark, data_dir, as_of=None):
     """Export current revenue by plan."""
-    return _exported(spark, current_mrr_by_plan(spark, data_dir, as_of), "current_mrr_by_plan")
+    return _exported(current_mrr_by_plan(spark, data_dir, as_of), "current_mrr_by_plan")
 
 
 def export_mrr_movement_by_month(spark, data_dir, as_of=None):
     """Export the monthly revenue movement."""
-    return _exported(spark, mrr_movement_by_month(spark, data_dir, as_of), "mrr_movement_by_month")
+    return _exported(mrr_movement_by_month(spark, data_dir, as_of), "mrr_movement_by_month")
 
 
 def export_failed_invoice_accounts(spark, data_dir, as_of=None):
     """Export the accounts with failed invoices, as several files if there are many."""
-    report = failed_invoice_accounts(spark, data_dir, as_of)
-    return _exported(spark, report, "failed_invoice_accounts", one_file=False).orderBy(
-        F.desc("current_mrr"), F.asc_nulls_first("account_id")
+    return _exported(
+        failed_invoice_accounts(spark, data_dir, as_of), "failed_invoice_accounts",
+        order=[F.desc("current_mrr"), F.asc_nulls_first("account_id")],
     )
 
 
 def export_mrr_retention_rate(spark, data_dir, as_of=None):
     """Export the monthly retention rate."""
-    return _exported(spark, mrr_retention_rate(spark, data_dir, as_of), "mrr_retention_rate")
+    return _exported(mrr_retention_rate(spark, data_dir, as_of), "mrr_retention_rate")
 
 
 def current_mrr_by_plan(spark, data_dir, as_of=None):
@@ -378,8 +395,35 @@ def markov_active_projection(spark, data_dir, as_of=None):
     return metrics.markov_active_projection(inp.fct_account_monthly_mrr, inp.as_of)
 
 
+def involuntary_churn_by_month(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.involuntary_churn_by_month(inp.mrr_changes, inp.latest_invoices)
+
+
+def month_close_restatement(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return restatement.month_close_restatement(inp.raw("raw_subscriptions"), inp.calendar, inp.as_of)
+
+
+def plan_survival_curve(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return lifetimes.plan_survival_curve(inp.latest_subscriptions, inp.as_of)
+
+
 # --- invoices and exchange rates ---------------------------------------------------------
 
+def revenue_recognition_schedule(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return recognition.revenue_recognition_schedule(
+        inp.latest_invoices, inp.latest_subscriptions, inp.stg_exchange_rates
+    )
+
+
+def unbilled_periods(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return lifetimes.unbilled_periods(inp.latest_subscriptions, inp.latest_invoices, inp.as_of)
+
+
 def billings_by_month_usd(spark, data_dir, as_of=None):
     return billing.billings_by_month_usd(Inputs(spark, data_dir, as_of).fct_invoice)
 
@@ -448,6 +492,23 @@ def duplicate_invoice_report(spark, data_dir, as_of=None):
 
 # --- versions and history ----------------------------------------------------------------
 
+def incremental_fact_refresh(
+    spark, data_dir, as_of=None, since: dt.date | None = None, table: str = "tidemark.account_month_fact"
+):
+    """Store the fact as of the rows loaded before ``since``, then refresh it with the rows loaded from then on.
+
+    ``since`` defaults to the first day of the month before the run date's.  Returns the
+    account-months whose revenue the later rows changed.
+    """
+    inp = Inputs(spark, data_dir, as_of)
+    since = since or (inp.as_of.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    loaded = F.to_date("loaded_at")
+    subscriptions = inp.raw("raw_subscriptions").where(loaded <= F.lit(inp.as_of))
+    root = table_root(spark, table.split(".")[0])
+    incremental.build_fact(subscriptions.where(loaded < F.lit(since)), inp.as_of, table, root)
+    return incremental.refresh_fact(subscriptions, subscriptions.where(loaded >= F.lit(since)), inp.as_of, table, root)
+
+
 def invoice_incremental_merge(spark, data_dir, as_of=None, state: str | None = None):
     """Merge the landed invoice rows into the current-state table and return it."""
     from tidemark.streaming import jobs as streams
@@ -478,14 +539,12 @@ def store_subscription_history(spark, data_dir, root: str | None = None, databas
     Each load adds versions; rebuilding closes the previously current version
     of every subscription that received a newer one.  Returns the stored table.
     """
-    from tidemark.sources.sinks import write_table
-
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.subscription_history"
     write_table(
         subscription_history_scd2(spark, data_dir),
         table,
-        root or _table_root(spark, database),
+        root or table_root(spark, database),
         comment="Every loaded subscription version with the load-time interval in which it was current.",
         properties={"layer": "history"},
     )
@@ -494,6 +553,11 @@ def store_subscription_history(spark, data_dir, root: str | None = None, databas
 
 # --- data quality ------------------------------------------------------------------------
 
+def profile_raw_tables(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return profile.profile_tables({table: inp.raw(table) for table in RAW_SCHEMAS})
+
+
 def check_not_null(spark, data_dir, as_of=None):
     return quality.check_not_null(Inputs(spark, data_dir, as_of).relations(materialize=False))
 
@@ -511,7 +575,10 @@ def check_relationships(spark, data_dir, as_of=None):
 
 
 def check_accepted_range(spark, data_dir, as_of=None):
-    return quality.check_accepted_range(Inputs(spark, data_dir, as_of).relations(materialize=False))
+    relations = Inputs(spark, data_dir, as_of).relations(materialize=False)
+    # Only runs of negative revenue are spread over their months.
+    negative = relations["account_monthly_mrr"].where("total_mrr < 0")
+    return quality.check_accepted_range(relations | {"account_monthly_mrr": negative})
 
 
 def check_unique_combination(spark, data_dir, as_of=None):
@@ -520,20 +587,27 @@ def check_unique_combination(spark, data_dir, as_of=None):
 
 def check_mrr_reconciliation(spark, data_dir, as_of=None):
     inp = Inputs(spark, data_dir, as_of)
-    return quality.check_mrr_reconciliation(inp.fct_account_monthly_mrr, inp.fct_subscription, inp.as_of)
+    # The changes up to the run month, which ends the calendar, add up to its revenue.
+    month = inp.mrr_changes.select(F.lit(inp.as_of.replace(day=1)).alias("month_start"), F.col("mrr_change").alias("current_mrr"))
+    return quality.check_mrr_reconciliation(month, inp.fct_subscription, inp.as_of)
 
 
-def check_movement_consistency(spark, data_dir, as_of=None):
-    """Check the stored account-month fact, which is rebuilt first."""
-    return quality.check_movement_consistency(store_fct_account_monthly_mrr(spark, data_dir, as_of))
+def check_movement_consistency(spark, data_dir, as_of=None, table: str = "tidemark.fct_account_monthly_mrr"):
+    """Check the stored account-month fact as it is.
+
+    It is built first only if there is none, or if it is known to show another load or run date.
+    """
+    built_from = _built_from(data_dir, run_date(spark, as_of))
+    known = table_properties(spark, table) if spark.catalog.tableExists(table) else None
+    if known is None or any(known.get(name, value) != value for name, value in built_from.items()):
+        store_fct_account_monthly_mrr(spark, data_dir, as_of)
+    return quality.check_movement_consistency(spark.table(table))
 
 
 def run_quality_checks(spark, data_dir, as_of=None, root: str | None = None, database: str = "tidemark"):
     """Evaluate every declared check and store the report (one row per check); returns the stored table."""
-    from tidemark.sources.sinks import write_table
-
     inp = Inputs(spark, data_dir, as_of)
-    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}"
+    root = root or table_root(spark, database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     report = quality.quality_report(inp.relations(), inp.as_of).withColumn("as_of", F.lit(inp.as_of))
     table = f"{database}.quality_report"
@@ -550,8 +624,6 @@ def _validated(inp: Inputs, entity: str) -> DataFrame:
 
 def _store_validated(spark, validated: DataFrame, entity: str, root: str, database: str) -> list[str]:
     """Write the clean and the quarantined rows as tables; returns the tables' names in that order."""
-    from tidemark.sources.sinks import write_table
-
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     tables = []
     for kind, part in zip(("clean", "quarantine"), quality.split_validated(validated), strict=True):
@@ -578,7 +650,7 @@ def validate_and_store(spark, data_dir, root: str, database: str = "tidemark", a
 
 def _quarantine(spark, data_dir, as_of, entity: str, key: str, database: str = "tidemark") -> DataFrame:
     validated = _validated(Inputs(spark, data_dir, as_of), entity)
-    table = _store_validated(spark, validated, entity, _table_root(spark, database), database)[1]
+    table = _store_validated(spark, validated, entity, table_root(spark, database), database)[1]
     return spark.table(table).select(key, "loaded_at", "reasons")
 
 
@@ -603,7 +675,7 @@ def full_refresh(
     checks on the dense intermediate relations both read it.
     """
     inp = Inputs(spark, data_dir, as_of)
-    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}"
+    root = root or table_root(spark, database)
     inp.materialize_state()
     built = {
         "dim_account": marts.dim_account(inp.stg_accounts),
@@ -623,7 +695,6 @@ def full_refresh(
 # folder resumes; unset, to a new one under the shared checkpoint root.
 
 def _stream_paths(spark, job: str, state: str | None = None):
-    from tidemark.settings import new_state_dir
     from tidemark.streaming.jobs import StreamPaths
 
     return StreamPaths(state or new_state_dir(spark, job))
@@ -761,8 +832,6 @@ def quality_report(spark, data_dir, as_of=None):
 
 def publish_views(spark, data_dir, as_of=None):
     """Expose the staging and intermediate relations as views and read one back through SQL."""
-    from tidemark.sources.sinks import publish_views as publish
-
     relations = Inputs(spark, data_dir, as_of).relations(materialize=False)
     publish(spark, {name: df for name, df in relations.items() if name.startswith(("stg_", "int_"))})
     return spark.sql(
@@ -773,14 +842,10 @@ def publish_views(spark, data_dir, as_of=None):
 
 def csv_export(spark, data_dir, as_of=None, path: str | None = None):
     """Export the plan report as CSV (header, null as an empty field) and read the file back."""
-    from tidemark.settings import new_state_dir
-    from tidemark.sources.sinks import export_csv
-
     path = path or f"{new_state_dir(spark, 'csv_export')}/current_mrr_by_plan"
-    export_csv(current_mrr_by_plan(spark, data_dir, as_of), path)
-    return spark.read.option("header", True).schema(
-        "plan_name string, mrr decimal(18,6), active_subscription_count bigint"
-    ).csv(path)
+    report = current_mrr_by_plan(spark, data_dir, as_of)
+    export_csv(report, path)
+    return read_report_csv(spark, path, report.schema)
 
 
 def publish_tables(spark, data_dir, as_of=None):

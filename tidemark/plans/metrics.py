@@ -333,3 +333,29 @@ def markov_active_projection(fct_mrr: DataFrame, as_of: dt.date, horizon: int =
         projected.alias("expected_paying"),
         (F.col("total") - projected).alias("expected_idle"),
     ).orderBy("months_ahead")
+
+
+def involuntary_churn_by_month(changes: DataFrame, latest_invoices: DataFrame) -> DataFrame:
+    """Churned accounts and revenue per month, and the part that follows a failed, still unpaid invoice.
+
+    An invoice counts if it is dated from three calendar months before the month's last day
+    up to that day.  Of all failed invoices of an account and month only the latest can
+    matter, so this one is kept and handed to the up to four months that it may explain.
+    Accounts and months then meet as equal keys.
+    """
+    churned = changes.where(_cat("churned")).select("account_id", "month_start", "previous_mrr")
+    latest = latest_invoices.where((F.lower("status") == "failed") & F.col("account_id").isNotNull()).groupBy(
+        F.col("account_id").alias("_account"), F.trunc("invoice_date", "MM").alias("_dated")
+    ).agg(F.max("invoice_date").alias("_latest"))
+    explained = latest.select(
+        "_account", "_latest", F.explode(F.sequence("_dated", F.add_months("_dated", 3), F.expr("INTERVAL 1 MONTH"))).alias("_month")
+    ).where(F.col("_latest") >= F.add_months(F.last_day("_month"), -3)).select("_account", "_month").distinct()
+    joined = churned.join(
+        explained, (F.col("account_id") == F.col("_account")) & (F.col("month_start") == F.col("_month")), "left"
+    )
+    failed = F.col("_account").isNotNull()
+    return joined.groupBy("month_start").agg(
+        F.count("*").alias("churned_accounts"), F.count_if(failed).alias("involuntary_accounts"),
+        _msum(F.col("previous_mrr")).alias("churned_mrr"),
+        _msum(F.when(failed, F.col("previous_mrr"))).alias("involuntary_mrr"),
+    )

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tidemark.sources.schemas import RAW_SCHEMAS
+
 # Staged tables and the subscription and invoice facts, shared as CTEs.
 _STAGED = """
 stg_accounts AS (
@@ -719,3 +721,126 @@ CSV_EXPORT = _register("csv_export", """
 SELECT plan_name, CAST(sum(mrr_amount) AS DECIMAL(18,6)) AS mrr, count(*) AS active_subscription_count
 FROM fct_subscription WHERE is_active GROUP BY plan_name""")
 PUBLISH_TABLES = _register("publish_tables", REFERENCE_SQL["full_refresh"][len(_PRELUDE):])
+
+# --- recognition, restatement, lifetimes and profiles -------------------------------------------
+_LATEST = """, latest_subscriptions AS (
+  SELECT * FROM raw_subscriptions
+  QUALIFY row_number() OVER (PARTITION BY subscription_id ORDER BY loaded_at DESC) = 1),
+latest_invoices AS (
+  SELECT * FROM raw_invoices QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC) = 1)
+"""
+# Days served by every annual invoice, with the daily share as a whole number of 10^-12 dollars.
+REVENUE_RECOGNITION_SCHEDULE = _register("revenue_recognition_schedule", _LATEST + """,
+annual AS (
+  SELECT i.invoice_id, i.invoice_date,
+         CAST(i.invoice_date + INTERVAL 1 YEAR AS DATE) - i.invoice_date AS days,
+         CAST(min(CASE WHEN upper(i.currency) = 'USD' THEN CAST(i.amount AS DECIMAL(25,12))
+                       ELSE CAST(CAST(i.amount AS DECIMAL(25,12)) * r.rate_to_usd AS DECIMAL(25,12)) END)
+              * CAST(1000000000000 AS DECIMAL(13,0)) AS HUGEINT) AS units
+  FROM latest_invoices i
+  JOIN latest_subscriptions s ON s.subscription_id = i.subscription_id AND lower(s.plan_interval) = 'annual'
+  LEFT JOIN stg_rates r ON r.currency = upper(i.currency) AND r.rate_date = i.invoice_date
+  WHERE i.invoice_date IS NOT NULL GROUP BY ALL),
+shares AS (
+  SELECT *, CAST(sign(units) AS HUGEINT) * ((2 * abs(units) + days) // (2 * days)) AS share FROM annual),
+served AS (SELECT *, unnest(range(0, days)) AS k FROM shares)
+SELECT invoice_date + CAST(k AS INTEGER) AS service_date, count(*) AS invoice_count,
+       count(*) - count(share) AS unconverted_count,
+       CAST(CAST(coalesce(sum(share), 0) AS DECIMAL(26,0)) * CAST('0.000000000001' AS DECIMAL(12,12)) AS DECIMAL(38,12)) AS recognized_usd,
+       CAST(CAST(coalesce(sum(share * (days - 1 - k)), 0) AS DECIMAL(26,0)) * CAST('0.000000000001' AS DECIMAL(12,12)) AS DECIMAL(38,12)) AS deferred_usd
+FROM served GROUP BY 1""")
+MONTH_CLOSE_RESTATEMENT = _register("month_close_restatement", """,
+closed AS (SELECT * FROM month_spine WHERE month_end < DATE '{as_of}'),
+states AS (
+  SELECT 'close' AS kind, month_start, month_end, month_end AS known FROM closed
+  UNION ALL SELECT 'now', month_start, month_end, DATE '{as_of}' FROM closed),
+known AS (
+  SELECT t.kind, t.month_start, t.month_end, s.* FROM states t JOIN raw_subscriptions s ON CAST(s.loaded_at AS DATE) <= t.known
+  QUALIFY row_number() OVER (PARTITION BY t.kind, t.month_start, s.subscription_id ORDER BY s.loaded_at DESC) = 1),
+priced AS (
+  SELECT kind, month_start, account_id,
+         sum(CASE WHEN lower(plan_interval) = 'monthly' THEN CAST(plan_price AS DECIMAL(18,6))
+                  WHEN lower(plan_interval) = 'annual' THEN CAST(round(plan_price / 12, 6) AS DECIMAL(18,6)) END) AS mrr
+  FROM known WHERE account_id IS NOT NULL AND start_date <= month_end AND (end_date IS NULL OR end_date > month_end)
+  GROUP BY ALL),
+both_states AS (
+  SELECT month_start, account_id, coalesce(sum(mrr) FILTER (WHERE kind = 'close'), 0) AS at_close,
+         coalesce(sum(mrr) FILTER (WHERE kind = 'now'), 0) AS now
+  FROM priced GROUP BY ALL)
+SELECT c.month_start, CAST(coalesce(sum(at_close), 0) AS DECIMAL(18,6)) AS mrr_at_close,
+       CAST(coalesce(sum(now), 0) AS DECIMAL(18,6)) AS mrr_now,
+       CAST(coalesce(sum(now) - sum(at_close), 0) AS DECIMAL(18,6)) AS restatement,
+       count(*) FILTER (WHERE at_close <> now) AS restated_accounts
+FROM closed c LEFT JOIN both_states USING (month_start) GROUP BY 1""")
+PLAN_SURVIVAL_CURVE = _register("plan_survival_curve", _LATEST + """,
+lives AS (
+  SELECT lower(plan_name) AS plan_name, coalesce(end_date <= DATE '{as_of}', FALSE) AS has_ended,
+         datediff('month', start_date, CASE WHEN end_date <= DATE '{as_of}' THEN end_date ELSE DATE '{as_of}' END) AS life
+  FROM latest_subscriptions
+  WHERE start_date <= DATE '{as_of}' AND (end_date IS NULL OR end_date > start_date)),
+months AS (SELECT plan_name, unnest(range(0, max(life) + 1)) AS m FROM lives GROUP BY 1),
+counts AS (
+  SELECT months.plan_name, m, count(*) FILTER (WHERE life >= m) AS at_risk, count(*) FILTER (WHERE has_ended AND life = m) AS ended
+  FROM months JOIN lives ON lives.plan_name IS NOT DISTINCT FROM months.plan_name GROUP BY ALL)
+SELECT plan_name, CAST(m AS INTEGER) AS months_since_start, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY plan_name ORDER BY m) AS survival_rate
+FROM counts""")
+UNBILLED_PERIODS = _register("unbilled_periods", _LATEST + """,
+plans AS (
+  SELECT *, CASE lower(plan_interval) WHEN 'monthly' THEN 1 WHEN 'annual' THEN 12 END AS step
+  FROM latest_subscriptions WHERE start_date <= DATE '{as_of}'),
+due AS (
+  SELECT *, CAST(start_date + to_months(CAST(k AS INTEGER)) AS DATE) AS due_date
+  FROM (SELECT *, unnest(range(0, datediff('month', start_date, DATE '{as_of}') + 1, step)) AS k FROM plans WHERE step IS NOT NULL))
+SELECT subscription_id, due_date, account_id, plan_price AS unbilled_usd FROM due
+WHERE due_date <= DATE '{as_of}' AND (end_date IS NULL OR due_date < end_date)
+  AND NOT EXISTS (SELECT 1 FROM latest_invoices i WHERE i.subscription_id = due.subscription_id
+                  AND date_trunc('month', i.invoice_date) = date_trunc('month', due.due_date))""")
+INVOLUNTARY_CHURN_BY_MONTH = _register("involuntary_churn_by_month", _LATEST + """,
+churned AS (
+  SELECT *, EXISTS (SELECT 1 FROM latest_invoices i WHERE i.account_id = f.account_id AND lower(i.status) = 'failed'
+                    AND i.invoice_date BETWEEN CAST(f.month_end - INTERVAL 3 MONTH AS DATE) AND f.month_end) AS failed
+  FROM fct_account_monthly_mrr f WHERE mrr_movement_category = 'churned')
+SELECT month_start, count(*) AS churned_accounts, count(*) FILTER (WHERE failed) AS involuntary_accounts,
+       CAST(sum(previous_mrr) AS DECIMAL(18,6)) AS churned_mrr,
+       CAST(coalesce(sum(previous_mrr) FILTER (WHERE failed), 0) AS DECIMAL(18,6)) AS involuntary_mrr
+FROM churned GROUP BY 1""")
+
+
+def _fact_of(rows: str) -> str:
+    """Revenue per account and month of the given raw rows, over their own calendar."""
+    return f"""(
+  SELECT a.account_id, CAST(m.ms AS DATE) AS month_start, coalesce(sum(f.mrr_amount), 0) AS mrr
+  FROM (SELECT DISTINCT account_id FROM raw_subscriptions WHERE {rows}) a
+  CROSS JOIN (SELECT unnest(generate_series((SELECT CAST(date_trunc('month', min(start_date)) AS TIMESTAMP)
+                                             FROM raw_subscriptions WHERE {rows}),
+                                            date_trunc('month', CAST('{{as_of}}' AS TIMESTAMP)), INTERVAL 1 MONTH)) AS ms) m
+  LEFT JOIN (SELECT account_id, start_date, end_date,
+                    CASE WHEN lower(plan_interval) = 'monthly' THEN CAST(plan_price AS DECIMAL(18,6))
+                         WHEN lower(plan_interval) = 'annual' THEN CAST(round(plan_price / 12, 6) AS DECIMAL(18,6)) END AS mrr_amount
+             FROM raw_subscriptions WHERE {rows}) f
+    ON f.account_id = a.account_id AND f.start_date <= last_day(m.ms) AND (f.end_date IS NULL OR f.end_date > last_day(m.ms))
+  GROUP BY ALL)"""
+
+
+INCREMENTAL_FACT_REFRESH = _register("incremental_fact_refresh", f"""
+SELECT coalesce(n.account_id, o.account_id) AS account_id, coalesce(n.month_start, o.month_start) AS month_start,
+       CAST(coalesce(o.mrr, 0) AS DECIMAL(18,6)) AS old_mrr, CAST(coalesce(n.mrr, 0) AS DECIMAL(18,6)) AS new_mrr
+FROM {_fact_of("CAST(loaded_at AS DATE) < date_trunc('month', DATE '{as_of}' - INTERVAL 1 MONTH)")} o
+FULL JOIN {_fact_of("CAST(loaded_at AS DATE) <= DATE '{as_of}'")} n
+  ON n.account_id = o.account_id AND n.month_start = o.month_start
+WHERE coalesce(o.mrr, 0) <> coalesce(n.mrr, 0)""")
+
+
+def _profile(table: str, column: str, text: bool) -> str:
+    padded = f"count(*) FILTER (WHERE starts_with({column}, ' ') OR ends_with({column}, ' '))" if text else "0"
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
+        f"count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count, {padded} AS padded_count FROM {table}"
+    )
+
+
+PROFILE_RAW_TABLES = _register("profile_raw_tables", " UNION ALL ".join(
+    _profile(table, field.name, field.dataType.typeName() == "string")
+    for table, schema in RAW_SCHEMAS.items() for field in schema
+))

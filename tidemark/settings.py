@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def table_root(spark: SparkSession, database: str) -> str:
+    """The folder for the tables of ``database``, in the session's warehouse.
+
+    Unless it is set, the warehouse is the folder that the job was started in, which no
+    other machine of a cluster can see.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse == f"file:{os.getcwd()}/spark-warehouse" and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.sql.warehouse.dir to a folder that all executors share")
+    return f"{warehouse}/{database}"
+
+
 def new_state_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.schemas import RAW_SCHEMAS
 
+# A null marker that no value can equal, so that only a truly empty CSV field reads as null.
+NO_TEXT = "\u0000"
+
 
 def table_path(data_dir: str, table: str, extension: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{table}.{extension}"
@@ -22,18 +25,19 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
     """Load a raw table from CSV files with a header line.
 
     An empty field is null and a quoted empty field (``""``) is an empty
-    string; nothing is trimmed.  The null marker is set to a control
-    character that never occurs in the data, so that only a truly empty field
-    reads as null.
+    string; nothing is trimmed.  Quoted values may hold line breaks, for which
+    each file is read by one task; ``line_breaks=False`` lets Spark split large
+    files that have none.
     """
     return (
         spark.read.schema(RAW_SCHEMAS[table])
         .option("header", True)
-        .option("nullValue", "\u0000")
+        .option("multiLine", line_breaks)
+        .option("nullValue", NO_TEXT)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

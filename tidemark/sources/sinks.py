@@ -8,7 +8,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidemark.sources.raw import NO_TEXT
 
 # Spark's CSV writer keeps only milliseconds by default; keep microseconds.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -37,6 +39,14 @@ def export_csv(report: DataFrame, path: str, one_file: bool = True) -> None:
     _csv_writer(report.coalesce(1) if one_file else report).mode("errorifexists").csv(path)
 
 
+def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a report written by ``export_csv``: empty texts, nulls and line breaks come back as they were."""
+    return (
+        spark.read.schema(schema).option("header", True).option("multiLine", True).option("nullValue", NO_TEXT)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
+
+
 def write_raw_csv(rows: DataFrame, path: str) -> None:
     """Write raw rows as CSV (header, microsecond timestamps) into the new folder ``path``."""
     _csv_writer(rows).mode("errorifexists").csv(path)
@@ -66,11 +76,11 @@ def write_table(
 ) -> str:
     """Rebuild ``table`` from ``df``, replacing what the table shows; returns the data folder.
 
-    Each build is written to a new version folder under ``root`` and only
-    then does the catalog entry switch to it, so a build stopped half-way
-    leaves the previous table readable and a rerun simply builds again.
-    Earlier version folders are left in place (nothing is deleted); prune
-    them with the storage's retention policy.
+    Each build is written to a new version folder under ``root``.  Once it is complete, one
+    catalog step points the table to it, so the table can be read at any moment and a build
+    stopped half-way leaves it as it was.  Only a table whose columns or buckets have changed
+    is exchanged in two steps, between which its name is free.  Earlier version folders are
+    left in place (nothing is deleted); prune them with the storage's retention policy.
 
     ``bucket_by=(n, column)`` stores the table in ``n`` buckets by ``column``,
     so later joins and aggregations on that column read it without a shuffle.
@@ -79,34 +89,49 @@ def write_table(
     if column_comments:
         df = with_column_comments(df, column_comments)
     path = new_version_path(root, table)
-    if bucket_by is None:
-        df.write.mode("errorifexists").parquet(path)
-        side = f"{table}__build_{uuid.uuid4().hex[:8]}"
-        spark.catalog.createTable(side, path=path, source="parquet", schema=df.schema, description=comment)
+    build = f"{table}__build_{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists").format("parquet").option("path", path)
+    if bucket_by:
+        writer = writer.bucketBy(*bucket_by).sortBy(bucket_by[1])
+    writer.saveAsTable(build)
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {build} RENAME TO {table}")
+    elif _layout(spark, table) == _layout(spark, build):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{_sql_text(path)}'")
+        spark.catalog.refreshTable(table)
+        spark.sql(f"DROP TABLE {build}")
     else:
-        # A bucketed layout is recorded by the catalog entry that wrote it, so
-        # the build goes to a side table that is renamed once complete.
-        n, column = bucket_by
-        side = f"{table}__build_{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").format("parquet").bucketBy(n, column).sortBy(column).option(
-            "path", path
-        ).saveAsTable(side)
-        if comment:
-            properties = {**(properties or {}), "comment": comment}
-    # The old table keeps existing, if under another name, until the new one is in place.
-    old = f"{table}__old_{uuid.uuid4().hex[:8]}"
-    replaced = spark.catalog.tableExists(table)
-    if replaced:
+        old = f"{table}__old_{uuid.uuid4().hex[:8]}"
         spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
-    spark.sql(f"ALTER TABLE {side} RENAME TO {table}")
-    if replaced:
+        spark.sql(f"ALTER TABLE {build} RENAME TO {table}")
         spark.sql(f"DROP TABLE {old}")
+    properties = dict(properties or {}) | ({"comment": comment} if comment else {})
     if properties:
-        kv = ", ".join(f"'{k}' = '{_sql_text(v)}'" for k, v in properties.items())
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({kv})")
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_pairs(properties)})")
     return path
 
 
+def _layout(spark: SparkSession, table: str) -> list[tuple]:
+    """The table's columns with their types and comments, and its buckets."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    end = next(i for i, row in enumerate(described) if not row["col_name"])
+    buckets = [row for row in described[end:] if row["col_name"] in ("Num Buckets", "Bucket Columns", "Sort Columns")]
+    return [tuple(row) for row in described[:end] + buckets]
+
+
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def create_view(spark: SparkSession, name: str, query: str, properties: Mapping[str, str]) -> None:
+    """Create or replace a stored view in one catalog step, its properties included."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({_pairs(properties)}) AS {query}")
+
+
+def _pairs(properties: Mapping[str, str]) -> str:
+    return ", ".join(f"'{_sql_text(key)}' = '{_sql_text(value)}'" for key, value in properties.items())
+
+
 def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
