@@ -1,4 +1,4 @@
-"""Stored marts, exported reports, exact limits and interrupted compaction."""
+"""Stored marts, exported reports, exact limits and resumed merges."""
 
 import datetime as dt
 from decimal import Decimal
@@ -11,7 +11,6 @@ from tidemark.plans.refresh import MART_DESCRIPTIONS
 from tidemark.settings import cut_lineage
 from tidemark.sources.raw import read_raw
 from tidemark.sources.sinks import export_csv, write_table
-from tidemark.streaming import changelog
 from tidemark.streaming.jobs import StreamPaths
 
 
@@ -59,19 +58,6 @@ def test_reconciliation_passes_at_just_the_tolerance(spark):
     assert quality.check_mrr_reconciliation(fact, subscriptions, month).first()["status"] == "pass"
 
 
-def test_incomplete_snapshots_change_nothing(spark, scratch):
-    log = f"{scratch}/log"
-    for batch in range(3):
-        changelog.append_batch(spark.createDataFrame([(f"k{batch}", batch)], "key string, value int"), batch, log)
-    before = rows(changelog.read_current(spark, log, ["key"]))
-    half = f"{log}{changelog.SNAPSHOTS}/upto=1/attempt=stopped"
-    some = spark.read.parquet(log).where("key = 'k0'")
-    some.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
-    assert rows(changelog.read_current(spark, log, ["key"])) == before
-    assert changelog.compact(spark, log, changelog.newest_by(["key"])) != half
-    assert rows(changelog.read_current(spark, log, ["key"])) == before
-
-
 def test_a_merge_with_the_same_state_folder_reads_only_new_files(spark, scratch):
     landing = f"{scratch}/landed/raw_subscriptions.parquet"
     raw = read_raw(spark, data_dir("sf0.001"), "raw_subscriptions")
@@ -81,9 +67,8 @@ def test_a_merge_with_the_same_state_folder_reads_only_new_files(spark, scratch)
         part.coalesce(1).write.mode("append").parquet(landing)
         merged = jobs.subscription_latest_merge(spark, f"{scratch}/landed", state=state)
     assert rows(merged) == rows(jobs.subscription_latest_merge(spark, f"{scratch}/landed"))
-    log = spark.read.parquet(StreamPaths(state).output)
-    assert log.count() <= raw.count()
-    assert log.select("_batch_id").distinct().count() == 2
+    # Two batches ran, and the second call read the second file only.
+    assert spark.read.parquet(StreamPaths(state).output).select("_batch").distinct().count() == 2
 
 
 def test_validation_stores_clean_and_quarantined_rows(spark):

@@ -104,52 +104,42 @@ def test_latest_merge_is_independent_of_batching_order_and_replay(spark, scratch
     streams.run_latest_merge(spark, landing, "raw_subscriptions", "subscription_id", paths, max_files_per_trigger=2)
     got = rows_of(streams.latest_merge_result(spark, paths, "subscription_id"))
     assert_same_rows(got, expected("subscription_latest_merge"), "latest merge")
-    # Appending a batch a second time (a replay) changes nothing.
-    log = spark.read.parquet(paths.output)
-    log.filter(F.col("_batch_id") == 0).write.mode("append").parquet(paths.output)
+    # The newest batch runs again after a stop that came just before it was marked complete.
+    replay(spark, paths.output)
     again = rows_of(streams.latest_merge_result(spark, paths, "subscription_id"))
     assert_same_rows(again, expected("subscription_latest_merge"), "latest merge after replay")
 
 
-def test_compaction_keeps_results_and_replays_harmless(spark, scratch):
-    slices = land_in_slices(spark, "raw_subscriptions", f"{scratch}/prepared", 6, reverse=True)
-    landing = f"{scratch}/landing"
-    live = streams.StreamPaths(f"{scratch}/live")
-    merge = streams.StreamPaths(f"{scratch}/merge")
-    stage(slices[:3], landing)
-    streams.run_live_mrr_by_plan_stream(spark, landing, live, max_files_per_trigger=1)
-    streams.run_latest_merge(spark, landing, "raw_subscriptions", "subscription_id", merge, max_files_per_trigger=1)
-    assert streams.compact_live_mrr_by_plan(spark, live) is not None
-    assert streams.compact_latest_merge(spark, merge, "subscription_id") is not None
-    # Re-append the newest batch, as a restart that replays it would.
-    log = spark.read.parquet(live.output)
-    newest = log.agg(F.max("_batch_id")).first()[0]
-    log.filter(F.col("_batch_id") == newest).write.mode("append").parquet(live.output)
-    stage(slices[3:], landing)
-    streams.run_live_mrr_by_plan_stream(spark, landing, live, max_files_per_trigger=1)
-    streams.run_latest_merge(spark, landing, "raw_subscriptions", "subscription_id", merge, max_files_per_trigger=1)
-    streams.compact_live_mrr_by_plan(spark, live)
-    assert_same_rows(rows_of(streams.live_mrr_by_plan_result(spark, live)), expected("live_mrr_by_plan_stream"), "live")
-    assert_same_rows(
-        rows_of(streams.latest_merge_result(spark, merge, "subscription_id")), expected("subscription_latest_merge"), "merge"
-    )
+def replay(spark, path):
+    """Write the newest batch's table a second time, as a batch that runs again does."""
+    newest = spark.read.parquet(path).agg(F.max("_batch")).first()[0]
+    state = f"{path}/_batch={newest}"
+    rows = spark.read.parquet(state)
+    rows.write.mode("append").parquet(state)
 
 
-def test_compacted_billings_and_alerts_keep_their_results(spark, scratch):
-    slices = land_in_slices(spark, "raw_invoices", f"{scratch}/prepared", 6)
+def test_replayed_batches_change_no_result(spark, scratch):
     landing = f"{scratch}/landing"
+    slices = land_in_slices(spark, "raw_invoices", f"{scratch}/prepared", 6)
     billing = streams.StreamPaths(f"{scratch}/billing")
     alerts = streams.StreamPaths(f"{scratch}/alerts")
-    stage(slices[:4], landing)
-    streams.run_daily_billings_stream(spark, landing, billing, max_files_per_trigger=1)
-    streams.run_failed_payment_alerts_stream(spark, landing, alerts, max_files_per_trigger=1)
-    assert streams.compact_daily_billings(spark, billing) is not None
-    assert streams.compact_failed_payment_alerts(spark, alerts) is not None
-    stage(slices[4:], landing)
-    streams.run_daily_billings_stream(spark, landing, billing, max_files_per_trigger=1)
-    streams.run_failed_payment_alerts_stream(spark, landing, alerts, max_files_per_trigger=1)
-    streams.compact_daily_billings(spark, billing)
+    for part in (slices[:4], slices[4:]):
+        stage(part, landing)
+        streams.run_daily_billings_stream(spark, landing, billing, max_files_per_trigger=2)
+        streams.run_failed_payment_alerts_stream(spark, landing, alerts, max_files_per_trigger=2)
+        replay(spark, billing.output)
+        replay(spark, alerts.state)
     assert_same_rows(rows_of(streams.daily_billings_result(spark, billing)), expected("daily_billings_stream"), "billing")
     assert_same_rows(
         rows_of(streams.failed_payment_alerts_result(spark, alerts)), expected("failed_payment_alerts_stream"), "alerts"
     )
+
+
+def test_plan_revenue_is_stored_after_every_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    live = streams.StreamPaths(f"{scratch}/live")
+    stage(land_in_slices(spark, "raw_subscriptions", f"{scratch}/prepared", 4, reverse=True), landing)
+    streams.run_live_mrr_by_plan_stream(spark, landing, live, max_files_per_trigger=1)
+    assert spark.read.parquet(live.output).select("_batch").distinct().count() == 4
+    replay(spark, live.state)
+    assert_same_rows(rows_of(streams.live_mrr_by_plan_result(spark, live)), expected("live_mrr_by_plan_stream"), "live")

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import month_start
 from tidemark.operators.ordered import GROUP_SIZE, RANK, group_ranks
-from tidemark.plans import history, marts, staging
+from tidemark.plans import history, marts, reports, staging
 from tidemark.sources.schemas import RAW_SCHEMAS
-from tidemark.streaming.changelog import append_batch, compact, log_rows, newest_by, read_current
-from tidemark.streaming.retractions import fold_deltas, plan_deltas, plan_totals
+from tidemark.streaming.current import merge_batch, read_current
 
 LATE_AFTER_DAYS = 8
 
@@ -39,8 +38,8 @@ class StreamPaths:
         return f"{self.root}/output"
 
     @property
-    def state_log(self) -> str:
-        return f"{self.root}/state_log"
+    def state(self) -> str:
+        return f"{self.root}/state"
 
 
 def landing_stream(
@@ -105,64 +104,70 @@ def daily_billings(invoices: DataFrame) -> DataFrame:
     ).select(F.col("w.start").cast("date").alias("invoice_date"), "currency", "invoice_count", "amount_total", "late_count")
 
 
+def newest_totals(totals: DataFrame) -> DataFrame:
+    """The latest totals of each day and currency, which are those that count most rows."""
+    rows = F.col("invoice_count") + F.col("late_count")
+    newest = totals.groupBy("invoice_date", "currency").agg(F.max_by(F.struct(*totals.columns), rows).alias("_row"))
+    return newest.select("_row.*")
+
+
 def run_daily_billings_stream(
     spark: SparkSession, landing: str, paths: StreamPaths, trigger_once: bool = True,
     file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
 ):
     stream = landing_stream(spark, landing, "raw_invoices", file_glob, max_files_per_trigger)
     writer = daily_billings(stream).writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: append_batch(df, batch_id, paths.output)
+        lambda totals, batch_id: merge_batch(totals, batch_id, paths.output, newest_totals)
     )
     return _start(writer, paths, trigger_once)
 
 
 def daily_billings_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_current(spark, paths.output, ["invoice_date", "currency"])
+    return read_current(spark, paths.output, newest_totals)
 
 
-def compact_daily_billings(spark: SparkSession, paths: StreamPaths) -> str | None:
-    return compact(spark, paths.output, newest_by(["invoice_date", "currency"]))
+# --- live MRR per plan over the newest subscription versions ----------------------------------
 
+def _newest_subscriptions(rows: DataFrame) -> DataFrame:
+    return history.latest_versions(rows, "subscription_id")
 
-# --- live MRR per plan over the newest subscription versions ----------------------------------
 
 def run_live_mrr_by_plan_stream(
     spark: SparkSession, landing: str, paths: StreamPaths, trigger_once: bool = True,
     file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
 ):
-    """Keep each subscription's current contribution as stream state; append retract/add deltas per batch.
-
-    The plan totals after any batch are the sums of all deltas so far
-    (:func:`live_mrr_by_plan_result`); a batch costs work proportional to
-    its own rows.
-    """
+    """Keep the newest version of every subscription, and after each batch store the revenue per plan."""
     stream = landing_stream(spark, landing, "raw_subscriptions", file_glob, max_files_per_trigger)
-    writer = plan_deltas(stream).writeStream.outputMode("append").foreachBatch(
-        lambda deltas, batch_id: append_batch(deltas, batch_id, paths.output)
-    )
-    return _start(writer, paths, trigger_once)
 
+    def update(rows: DataFrame, batch_id: int) -> None:
+        newest = merge_batch(rows, batch_id, paths.state, _newest_subscriptions)
+        plans = reports.current_mrr_by_plan(marts.fct_subscription(staging.stg_subscriptions(newest)))
+        plans.withColumn("_batch", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(paths.output)
 
-def live_mrr_by_plan_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current plan totals: the sum of every delta appended so far."""
-    return plan_totals(log_rows(spark, paths.output).drop("_batch_id"))
+    return _start(stream.writeStream.foreachBatch(update), paths, trigger_once)
 
 
-def compact_live_mrr_by_plan(spark: SparkSession, paths: StreamPaths) -> str | None:
-    """Fold the plan deltas so far into one snapshot row per plan."""
-    return compact(spark, paths.output, fold_deltas)
+def live_mrr_by_plan_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Revenue per plan after the newest batch."""
+    newest = read_current(spark, paths.output, DataFrame.distinct)
+    return newest.orderBy(F.desc_nulls_last("mrr"), F.asc_nulls_last("plan_name"))
 
 
 # --- failed-payment alerts ----------------------------------------------------------------------
 
 def earliest_failures(invoices: DataFrame) -> DataFrame:
-    """Streaming state: per (account, month, invoice id), the earliest load time of a failed row."""
+    """Per account, month and invoice, the earliest load time of a failed row."""
     failed = invoices.filter(
         (F.lower(F.col("status")) == "failed") & F.col("account_id").isNotNull() & F.col("invoice_date").isNotNull()
     )
-    return failed.groupBy(
-        "account_id", month_start(F.col("invoice_date")).alias("month_start"), "invoice_id"
-    ).agg(F.min("loaded_at").alias("first_failed_at"))
+    return _first_of_each(failed.select(
+        "account_id", month_start(F.col("invoice_date")).alias("month_start"), "invoice_id",
+        F.col("loaded_at").alias("first_failed_at"),
+    ))
+
+
+def _first_of_each(failures: DataFrame) -> DataFrame:
+    return failures.groupBy("account_id", "month_start", "invoice_id").agg(F.min("first_failed_at").alias("first_failed_at"))
 
 
 def failed_payment_alerts(failures: DataFrame, min_failures: int = 2) -> DataFrame:
@@ -184,27 +189,18 @@ def run_failed_payment_alerts_stream(
     file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
 ):
     stream = landing_stream(spark, landing, "raw_invoices", file_glob, max_files_per_trigger)
-    writer = earliest_failures(stream).writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: append_batch(df, batch_id, paths.state_log)
+    writer = stream.writeStream.foreachBatch(
+        lambda rows, batch_id: merge_batch(earliest_failures(rows), batch_id, paths.state, _first_of_each)
     )
     return _start(writer, paths, trigger_once)
 
 
 def failed_payment_alerts_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    failures = read_current(spark, paths.state_log, ["account_id", "month_start", "invoice_id"])
-    return failed_payment_alerts(failures)
-
-
-def compact_failed_payment_alerts(spark: SparkSession, paths: StreamPaths) -> str | None:
-    return compact(spark, paths.state_log, newest_by(["account_id", "month_start", "invoice_id"]))
+    return failed_payment_alerts(read_current(spark, paths.state, _first_of_each))
 
 
 __all__ = [
     "StreamPaths",
-    "compact_daily_billings",
-    "compact_failed_payment_alerts",
-    "compact_latest_merge",
-    "compact_live_mrr_by_plan",
     "daily_billings",
     "daily_billings_result",
     "failed_payment_alerts",
@@ -228,22 +224,16 @@ def run_latest_merge(
 ):
     """Upsert landed raw rows into a current-state table keyed by ``key``; the newest ``loaded_at`` wins.
 
-    Each micro-batch is reduced to its newest row per key and appended to the
-    changelog.  Reading takes the newest row per key by ``loaded_at`` (not by
-    batch), so the table does not depend on how rows were batched, on their
-    arrival order, or on batches replayed after a restart.
+    The newest row is chosen by ``loaded_at``, not by batch, so the table does not
+    depend on how rows were batched, on their arrival order, or on batches that run
+    again after a restart.
     """
     stream = landing_stream(spark, landing, table, file_glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: append_batch(history.latest_versions(batch, key), batch_id, paths.output)
+        lambda rows, batch_id: merge_batch(rows, batch_id, paths.output, lambda all_rows: history.latest_versions(all_rows, key))
     )
     return _start(writer, paths, trigger_once)
 
 
 def latest_merge_result(spark: SparkSession, paths: StreamPaths, key: str) -> DataFrame:
-    return history.latest_versions(log_rows(spark, paths.output).drop("_batch_id"), key)
-
-
-def compact_latest_merge(spark: SparkSession, paths: StreamPaths, key: str) -> str | None:
-    """Fold the merged batches so far into one snapshot row per key (newest load wins)."""
-    return compact(spark, paths.output, newest_by([key], "loaded_at"))
+    return read_current(spark, paths.output, lambda rows: history.latest_versions(rows, key))
