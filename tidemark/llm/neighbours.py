@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 4096
+# Queries whose collisions are counted together.
+BATCH_QUERIES = 64
 LINES = 48
 # Half a window's width, as a multiple of the radius it stands for; a vector at
 # just that radius falls into a window with probability 0.77.
@@ -27,6 +29,8 @@ WIDTH, INSIDE = 1.2, 0.77
 COLLISIONS = int(LINES * INSIDE - 1.5 * (LINES * INSIDE * (1 - INSIDE)) ** 0.5)
 GROWTH = 1.2
 SAMPLE = 1024
+# Matrix products may differ from exact sums by this part of the largest one.
+ROUNDING = 1e-9
 
 
 class LineIndex:
@@ -34,64 +38,81 @@ class LineIndex:
 
     def __init__(self, vectors: np.ndarray, seed: int = 7):
         random = np.random.default_rng(seed)
+        n = len(vectors)
         self.vectors = vectors
         squares = (vectors**2).sum(axis=1)
         self.longest = float(np.sqrt(squares.max()))
         rest = np.sqrt(np.maximum(0, self.longest**2 - squares))
         self.lines = random.normal(size=(vectors.shape[1] + 1, LINES))
-        values = vectors @ self.lines[:-1] + rest[:, None] * self.lines[-1]
-        self.order = np.ascontiguousarray(np.argsort(values, axis=0).T)
-        self.sorted = np.sort(values.T, axis=1)
-        self.sample = vectors[random.permutation(len(vectors))[:SAMPLE]]
-
-    def search(self, query: np.ndarray, count: int) -> np.ndarray:
-        """Rows of the candidates, among them the ``count`` nearest with high probability."""
-        n, length = len(self.vectors), float(query @ query) + self.longest**2
+        values = (vectors @ self.lines[:-1] + rest[:, None] * self.lines[-1]).T
+        self.sorted = np.sort(values, axis=1)
+        # Every vector's place on every line; a window on a line is a range of places.
+        self.places = np.empty((LINES, n), dtype=np.uint16 if n < 2**16 else np.uint32)
+        np.put_along_axis(self.places, np.argsort(values, axis=1), np.arange(n, dtype=self.places.dtype)[None, :], axis=1)
+        self.sample = vectors[random.permutation(n)[:SAMPLE]]
+
+    def _collisions(self, at: np.ndarray, half: np.ndarray) -> np.ndarray:
+        """How many windows, ``half`` to each side of a query's projections, hold each vector."""
+        hits = np.zeros((len(at), self.places.shape[1]), dtype=np.uint8)
+        for values, places, own in zip(self.sorted, self.places, at.T, strict=True):
+            left = np.searchsorted(values, own - half).astype(places.dtype)
+            width = np.searchsorted(values, own + half, "right").astype(places.dtype) - left
+            # Places before the window wrap around to numbers above its width.
+            hits += places[None, :] - left[:, None] < width[:, None]
+        return hits
+
+    def search(self, queries: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per query, candidates and their inner products, the ``count`` nearest with high probability among them."""
+        n = len(self.vectors)
         if n <= 4 * count:
-            return np.arange(n)
-        at = query @ self.lines[:-1]
-        near = np.sort(self.sample @ query)[-max(2, count * len(self.sample) // n)]
-        radius = max(np.sqrt(max(0.0, length - 2 * near)), 1e-6 * np.sqrt(length))
-        hits = np.zeros(n, dtype=np.int64)
-        low = high = np.array([np.searchsorted(line, x) for line, x in zip(self.sorted, at, strict=True)])
-        while True:
-            half = WIDTH * radius
-            left = np.array([np.searchsorted(line, x - half) for line, x in zip(self.sorted, at, strict=True)])
-            right = np.array([np.searchsorted(line, x + half, "right") for line, x in zip(self.sorted, at, strict=True)])
-            new = [own[a:b] for own, a, b in zip(self.order, left, low, strict=True)]
-            new += [own[a:b] for own, a, b in zip(self.order, high, right, strict=True)]
-            hits += np.bincount(np.concatenate(new), minlength=n)
-            low, high = left, right
-            found = np.flatnonzero(hits >= COLLISIONS)
-            if len(found) == n:
-                return found
-            if len(found) >= count:
-                nearest = np.partition(self.vectors[found] @ query, len(found) - count)[len(found) - count]
-                if length - 2 * nearest <= radius**2:
-                    return found
-            radius *= GROWTH
+            return [(np.arange(n), scores) for scores in queries @ self.vectors.T]
+        lengths = (queries**2).sum(axis=1) + self.longest**2
+        nth = max(2, count * len(self.sample) // n)
+        near = -np.partition(-(queries @ self.sample.T), nth - 1, axis=1)[:, nth - 1]
+        radius = np.maximum(np.sqrt(np.maximum(0, lengths - 2 * near)), 1e-6 * np.sqrt(lengths))
+        at = queries @ self.lines[:-1]
+        found: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, int), np.empty(0))] * len(queries)
+        searching = np.arange(len(queries))
+        while len(searching):
+            candidates = self._collisions(at[searching], WIDTH * radius[searching]) >= COLLISIONS
+            # The candidates of all these queries are verified in one matrix product.
+            some = np.flatnonzero(candidates.any(axis=0))
+            products = queries[searching] @ self.vectors[some].T
+            unfinished = []
+            for query, own, scores in zip(searching, candidates[:, some], products, strict=True):
+                rows, scores = found[query] = some[own], scores[own]
+                if len(rows) == n:
+                    continue
+                if len(rows) < count or lengths[query] - 2 * np.partition(scores, -count)[-count] > radius[query] ** 2:
+                    unfinished.append(query)
+            searching = np.array(unfinished, dtype=int)
+            radius[searching] *= GROWTH
+        return found
 
 
 def _search_block(count: int):
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        out = {"query_id": [], "vec_id": [], "score": []}
+        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         data, queries = rows[~rows["is_query"]], rows[rows["is_query"]]
         if len(data) and len(queries):
             ids = data["vec_id"].to_numpy()
             index = LineIndex(np.stack(data["vector"].to_numpy()).astype(np.float64))
-            for own, vector in zip(queries["vec_id"], queries["vector"], strict=True):
-                query = np.asarray(vector, dtype=np.float64)
-                found = index.search(query, count + 1)  # one more, as the query itself may be found
-                found = found[ids[found] != own]
-                # Summed alike for every row, so equal vectors get equal scores.
-                score = (index.vectors[found] * query).sum(axis=1)
-                best = np.lexsort((ids[found], -score))[:count]
-                out["query_id"].append(np.full(len(best), own))
-                out["vec_id"].append(ids[found][best])
-                out["score"].append(score[best])
-        empty = np.empty(0)
-        return pd.DataFrame({name: np.concatenate([empty, *parts]) if name == "score" else np.concatenate(
-            [empty.astype(np.int64), *parts]) for name, parts in out.items()})
+            asked = np.stack(queries["vector"].to_numpy()).astype(np.float64)
+            asking = queries["vec_id"].to_numpy()
+            for first in range(0, len(asked), BATCH_QUERIES):
+                # One more is searched for, as the query itself may be found.
+                answers = index.search(asked[first : first + BATCH_QUERIES], count + 1)
+                for row, (found, score) in enumerate(answers, first):
+                    own = asking[row]
+                    others = ids[found] != own
+                    found, score = found[others], score[others]
+                    if len(found) > count:
+                        found = found[score >= np.partition(score, -count)[-count] - ROUNDING * np.abs(score).max()]
+                    # Summed alike for every row, so equal vectors get equal scores.
+                    score = (index.vectors[found] * asked[row]).sum(axis=1)
+                    best = np.lexsort((ids[found], -score))[:count]
+                    parts.append((np.full(len(best), own), ids[found][best], score[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*parts)))))
 
     return search
 
