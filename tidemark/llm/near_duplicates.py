@@ -153,39 +153,38 @@ def _compare(words: int, percent: int):
     return compare
 
 
-def _links(pairs: DataFrame, rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs ``(pivot, node)`` whose full sets are similar enough."""
-    ids = _ids(rows)
-    pivot_ids = ids.select(F.col("node").alias("pivot"), F.col("doc_id").alias("pivot_doc_id"))
-    likely = cut_lineage(pairs.join(ids, "node").join(pivot_ids, "pivot"), "near_duplicates")
+    pairs = cut_lineage(pairs, "near_duplicates")
     # A pivot with many members is compared in several groups, each with its own
     # copy of the pivot's text.
-    groups = likely.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("groups"))
-    grouped = likely.join(groups, "pivot").withColumn(
+    groups = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("groups"))
+    grouped = pairs.join(groups, "pivot").withColumn(
         "part", F.pmod(F.xxhash64("node"), F.col("groups"))
     )
-    wanted = grouped.select("pivot", "part", F.lit(1).alias("member"), "node", "doc_id").union(
-        grouped.select("pivot", "part", F.lit(0), "pivot", "pivot_doc_id").distinct()
+    wanted = grouped.select("pivot", "part", F.lit(1).alias("member"), "node").union(
+        grouped.select("pivot", "part", F.lit(0), "pivot").distinct()
     )
     return (
-        _with_text(wanted, docs)
+        wanted.join(texts, "node")
         .select("pivot", "part", "member", "node", "text")
         .groupBy("pivot", "part")
         .applyInArrow(_compare(words, percent), "a long, b long")
     )
 
 
-def _ids(rows: DataFrame) -> DataFrame:
-    """Every text's node, smallest ``doc_id`` and set size."""
-    return rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
-    )
-
+def _texts(nodes: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every node with its text, stored once for all comparisons.
 
-def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the text, of which the copy in the row with the smallest id is enough."""
-    texts = docs.select(F.col("doc_id").alias("text_id"), "text", F.xxhash64("text").alias("text_node"))
-    return nodes.join(texts, F.expr("node = text_node and doc_id <=> text_id"))
+    Only here do the documents themselves pass through a shuffle.  A text may stand in many
+    rows; one with the smallest id is enough.
+    """
+    first = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    wanted = nodes.join(first, "node").select(F.col("node").alias("wanted"), "first_id")
+    texts = docs.withColumn("node", F.xxhash64("text"))
+    return cut_lineage(
+        texts.join(wanted, F.expr("node = wanted and doc_id <=> first_id")).select("node", "text"), "near_duplicates"
+    )
 
 
 def _compare_block(words: int, percent: int):
@@ -220,14 +219,15 @@ def _compare_block(words: int, percent: int):
 
 
 def _remaining_links(
-    members: DataFrame, rows: DataFrame, docs: DataFrame, words: int, percent: int, block: int
+    members: DataFrame, rows: DataFrame, texts: DataFrame, words: int, percent: int, block: int
 ) -> DataFrame:
     """Links between the components that meet in the buckets of ``members``."""
     hubs = members.groupBy("key").agg(F.min("node").alias("b"))
     clusters = connected_components(members.join(hubs, "key").select(F.col("node").alias("a"), "b"))
     nodes = _with_root(members.select("node", F.col("root").alias("own")).distinct(), clusters)
+    shingles = rows.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
     nodes = cut_lineage(
-        nodes.select("node", F.col("own").alias("root"), F.col("root").alias("cluster")).join(_ids(rows), "node"),
+        nodes.select("node", F.col("own").alias("root"), F.col("root").alias("cluster")).join(shingles, "node"),
         "near_duplicates",
     )
     sizes = nodes.groupBy("cluster", "root").agg(F.sum("n_shingles").alias("size"))
@@ -239,7 +239,7 @@ def _remaining_links(
     planned = nodes.join(plan, "cluster")
     dealt = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    columns = ["cluster", "node", "root", "doc_id"]
+    columns = ["cluster", "node", "root"]
     held = planned.select(
         *columns, F.lit(False).alias("is_query"), dealt("blocks").alias("block"), every("query_blocks").alias("part")
     )
@@ -247,7 +247,7 @@ def _remaining_links(
         *columns, F.lit(True), every("blocks").alias("block"), dealt("query_blocks").alias("part")
     )
     return (
-        _with_text(held.union(queries), docs)
+        held.union(queries).join(texts, "node")
         .select("cluster", "block", "part", "node", "root", "is_query", "text")
         .groupBy("cluster", "block", "part")
         .applyInArrow(_compare_block(words, percent), "a long, b long")
@@ -285,14 +285,15 @@ def near_duplicates(
     )
     likely = (F.col("node") != F.col("pivot")) & _agree(percent / 100)
     pairs = members.join(pivots, "key").where(likely).select("pivot", "node").distinct()
-    roots = connected_components(_links(pairs, rows, docs, words, percent))
+    texts = _texts(members.select("node").distinct(), rows, docs)
+    roots = connected_components(_links(pairs, texts, words, percent))
     # The pivots have now met everyone in their buckets.
     rest = members.select("key", "node").join(
         pivots.select("key", F.col("pivot").alias("node")), ["key", "node"], "left_anti"
     )
     rest = cut_lineage(_open(_with_root(rest, roots)), "near_duplicates")
     if not rest.isEmpty():
-        roots = connected_components(_remaining_links(rest, rows, docs, words, percent, block).union(
+        roots = connected_components(_remaining_links(rest, rows, texts, words, percent, block).union(
             roots.select("node", "root")
         ))
     texts = filled.groupBy("node").agg(F.min("doc_id").alias("first_id"))
