@@ -7,10 +7,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm.bin_completion import best_fit_decreasing, complete_bins, pack
 from tidemark.llm.mixing import mix_sources, mixed_documents
-from tidemark.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from tidemark.llm.near_duplicates import _marked, drop_near_duplicates, near_duplicates
 from tidemark.llm.quality_rules import judge
 from tidemark.llm.token_matrices import token_matrices, write_matrices
 from tidemark.llm.tokens import document_ids, read_vocabulary, token_pieces
@@ -191,3 +192,12 @@ def test_matrices_of_many_small_partitions_are_full(spark, vocabulary, scratch):
     sizes = [row.n_ids for row in spark.read.parquet(f"{scratch}/matrices").collect()]
     assert sum(sizes) == 64 * len(next(document_ids(vocabulary, pa.array(["word " * 20]), 0)))
     assert len([size for size in sizes if size < 64]) <= 1
+
+
+def test_marks_miss_no_text_and_few_others_have_one(spark):
+    texts = spark.range(20_000).select(F.concat(F.lit("text "), "id").alias("text"), "id")
+    nodes = texts.where("id % 10 = 0").select(F.xxhash64("text").alias("node"))
+    marked = _marked(texts, nodes).groupBy(F.expr("id % 10 = 0").alias("wanted"), "_marked").count().collect()
+    counts = {(row.wanted, row._marked): row["count"] for row in marked}
+    assert counts[True, True] == 2000 and (True, False) not in counts
+    assert counts.get((False, True), 0) < 20

@@ -38,6 +38,8 @@ MINIMA = BANDS * ROWS
 BLOCK_SHINGLES = 1 << 17
 # Four bits of every minimum, sixteen to a 64-bit code.
 CODES = -(-MINIMA // 16)
+# A bitmap of 16 MB tells which texts may have to be fetched.
+PAGES, PAGE_BITS = 4096, 32768
 # Texts compared with one copy of their pivot's text.
 GROUP_TEXTS = 256
 
@@ -173,18 +175,34 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     )
 
 
+def _marked(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``_node`` and ``_marked``, which is false for no row whose text is among ``nodes``.
+
+    A bitmap of hashed nodes tells most other rows apart without a shuffle.  It has a fixed size:
+    the more nodes there are, the more other rows are marked too.
+    """
+    page = lambda node: F.pmod(F.col(node), F.lit(PAGES))
+    place = lambda node: F.pmod(F.shiftright(node, 16), F.lit(PAGE_BITS)).cast("int")
+    bitmap = nodes.groupBy(page("node").alias("_page")).agg(F.bitmap_construct_agg(place("node")).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place("_node") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.expr("shiftright(_byte, _place % 8) & 1") == 1
+    return (
+        docs.withColumn("_node", F.xxhash64("text"))
+        .join(F.broadcast(bitmap), page("_node") == F.col("_page"), "left")
+        .withColumns({"_byte": byte, "_place": place("_node")})
+        .select(*docs.columns, "_node", F.coalesce(bit, F.lit(False)).alias("_marked"))
+    )
+
+
 def _texts(nodes: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Every node with its text, stored once for all comparisons.
 
-    Only here do the documents themselves pass through a shuffle.  A text may stand in many
-    rows; one with the smallest id is enough.
+    A text may stand in many rows; one with the smallest id is enough.
     """
     first = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    wanted = nodes.join(first, "node").select(F.col("node").alias("wanted"), "first_id")
-    texts = docs.withColumn("node", F.xxhash64("text"))
-    return cut_lineage(
-        texts.join(wanted, F.expr("node = wanted and doc_id <=> first_id")).select("node", "text"), "near_duplicates"
-    )
+    wanted = nodes.join(first, "node")
+    texts = _marked(docs, nodes).where("_marked").join(wanted, F.expr("_node = node and doc_id <=> first_id"))
+    return cut_lineage(texts.select("node", "text"), "near_duplicates")
 
 
 def _compare_block(words: int, percent: int):
@@ -322,16 +340,18 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     The row with the smallest ``doc_id`` stays.  A text that is null or holds
     no words is a group with rows of the same id and text only.
     """
-    found = near_duplicates(docs, words, percent)
+    found = cut_lineage(near_duplicates(docs, words, percent).select("doc_id", "node", "root"), "near_duplicates")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")).alias("first")
-    grouped = found.where("root is not null").groupBy("root").agg(first).select("first.doc_id", "first.node")
-    alone = found.where("root is null").select("doc_id", "node").distinct()
-    kept = cut_lineage(grouped.union(alone), "near_duplicates").select(
-        F.col("doc_id").alias("_kept_id"), F.col("node").alias("_kept_node")
-    )
-    return (
-        docs.withColumn("_node", F.xxhash64("text"))
-        .join(kept, F.expr("_node = _kept_node and doc_id <=> _kept_id"))
-        .dropDuplicates(["doc_id", "_node"])
-        .select(*docs.columns)
+    groups = found.where("root is not null").groupBy("root").agg(first, F.count("*").alias("rows"))
+    alone = found.where("root is null").groupBy("doc_id", "node").agg(F.count("*").alias("rows"))
+    kept = groups.select("first.doc_id", "first.node").union(alone.select("doc_id", "node"))
+    # Only rows that may have a duplicate need to be looked up; the others stay where they are.
+    shared = found.join(groups.where("rows > 1").select("root"), "root").select("node").union(
+        alone.where("rows > 1").select("node")
     )
+    marked = _marked(docs, shared)
+    looked_up = marked.where("_marked").join(
+        kept.select(F.col("doc_id").alias("_kept_id"), F.col("node").alias("_kept_node")),
+        F.expr("_node = _kept_node and doc_id <=> _kept_id"),
+    ).dropDuplicates(["doc_id", "_node"])
+    return marked.where("not _marked").select(*docs.columns).union(looked_up.select(*docs.columns))
