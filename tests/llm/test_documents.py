@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.bin_completion import best_fit_decreasing, complete_bins, pack
 from tidemark.llm.mixing import mix_sources, mixed_documents
 from tidemark.llm.near_duplicates import _marked, drop_near_duplicates, near_duplicates
+from tidemark.llm import quality_rules
 from tidemark.llm.quality_rules import judge
 from tidemark.llm.token_matrices import token_matrices, write_matrices
 from tidemark.llm.tokens import document_ids, read_vocabulary, token_pieces
@@ -201,3 +202,21 @@ def test_marks_miss_no_text_and_few_others_have_one(spark):
     counts = {(row.wanted, row._marked): row["count"] for row in marked}
     assert counts[True, True] == 2000 and (True, False) not in counts
     assert counts.get((False, True), 0) < 20
+
+
+def test_rules_are_ordered_on_few_documents_however_many_partitions(spark, monkeypatch):
+    sizes = []
+    write = quality_rules.cut_lineage
+    monkeypatch.setattr(quality_rules, "cut_lineage", lambda rows, job: sizes.append((stored := write(rows, job)).count()) or stored)
+    texts = spark.range(4000).select(F.concat_ws(" ", *[F.lit("word")] * 5, "id").alias("text"))
+    for partitions in (1, 40):
+        quality_rules.order_rules(texts.repartition(partitions), {"short": F.col("n_words") < 9}, sample=100)
+    assert all(50 < size < 200 for size in sizes)
+
+
+def test_a_mix_keeps_columns_that_have_the_names_of_its_own(spark):
+    rows = [(i, "a b c", "web", -7, "mine") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int, taken string")
+    mixed = mixed_documents(docs, lambda number: 1.0)
+    assert mixed.columns == docs.columns
+    assert {(row.size, row.taken) for row in mixed.collect()} == {(-7, "mine")}

@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import set_aside
+
 # Shuffled order is cut into so many stretches per source; running totals are
 # kept per stretch, so no source is ever sorted in one task.
 STRETCHES = 4096
@@ -107,10 +109,11 @@ def mixed_documents(
     counting as whole, and again only after its source has been read to the end.
     Documents without words come once.
     """
+    docs, original = set_aside(docs, ("doc_id", "text", "source"))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + 0.5))
     return (
         mix_sources(docs, weight_of, share, repeats)
         .select("*", F.posexplode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("_reading", "_copy"))
         .orderBy(F.col("finish_time") + F.col("_reading") * F.col("_reading_time"))
-        .select(*docs.columns)
+        .select(*original)
     )

@@ -106,9 +106,14 @@ def default_rules() -> dict[str, Column]:
     }
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    return text_statistics(docs).withColumn("base_failed", base_failed())
+
+
 def order_rules(docs: DataFrame, rules: dict[str, Column], sample: int = SAMPLE_DOCUMENTS) -> list[str]:
-    """Rule names by rejections per second on the first ``sample`` documents, best first."""
-    some = cut_lineage(docs.limit(sample), "quality_rules").where("not base_failed")
+    """Rule names by rejections per second on about ``sample`` random documents, best first."""
+    share = min(1.0, sample / max(1, docs.count()))
+    some = cut_lineage(_counted(docs.sample(share, seed=1)), "quality_rules").where("not base_failed")
 
     def run(column: Column) -> tuple[float, float]:
         start = time.perf_counter()
@@ -130,8 +135,8 @@ def judge(docs: DataFrame, rules: dict[str, Column] | None = None) -> DataFrame:
     for the base conditions, null for a document to keep.
     """
     rules = rules or default_rules()
-    counted = text_statistics(docs).withColumn("base_failed", base_failed())
-    order = order_rules(counted, rules)
+    counted = _counted(docs)
+    order = order_rules(docs, rules)
     cascade = reduce(
         lambda chain, name: chain.when(rules[name], name), order, F.when(F.col("base_failed"), "base")
     )
