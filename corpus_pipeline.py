@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import jobs
 from tidemark.llm.bin_completion import pack
+from tidemark.llm.columns import set_aside
 from tidemark.llm.mixing import mixed_documents
 from tidemark.llm.near_duplicates import drop_near_duplicates
 from tidemark.llm.passage_quality import score_quality
@@ -23,13 +24,14 @@ from tidemark.settings import cut_lineage
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return judge(docs).where("kept").select(*docs.columns)
+    docs, original = set_aside(docs, ("doc_id", "text"))
+    return judge(docs).where("kept").select(*original)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the trained model takes for low quality."""
-    model = jobs.train_quality(spark, data_dir)
-    return score_quality(docs, model).where("score >= 0.5").select(*docs.columns)
+    docs, original = set_aside(docs, ("doc_id", "text"))
+    return score_quality(docs, jobs.train_quality(spark, data_dir)).where("score >= 0.5").select(*original)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
