@@ -55,34 +55,37 @@ def mix_sources(
     depends on ids and texts only, so reruns agree.  The driver holds one row per
     source.
     """
-    own = ["size", "source_size", "target", "taken", "finish_time", "_reading_time", "_order", "_stretch"]
+    own = ["size", "source_size", "target", "taken", "finish_time", "_reading_time", "_order", "_stretch", "_queue"]
     docs = docs.select(*[c for c in docs.columns if c not in own])
     sized = docs.withColumn("size", word_count(F.col("text"))).withColumn(
         "_order", F.xxhash64("doc_id", "text")
-    ).withColumn("_stretch", F.shiftrightunsigned("_order", 52))
-    sums = sized.groupBy("source", "_stretch").agg(F.sum("size").alias("words"))
-    by_source = sums.groupBy("source").agg(F.sum("words").alias("words")).collect()
-    by_source.sort(key=lambda row: (row["source"] is None, row["source"] or ""))
+    ).withColumn("_stretch", F.shiftrightunsigned("_order", 52)).withColumn(
+        # A name without nulls: joining on it keeps the documents where the running sums put them.
+        "_queue", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    )
+    sums = sized.groupBy("_queue", "_stretch").agg(F.sum("size").alias("words"))
+    by_source = sums.groupBy("_queue").agg(F.sum("words").alias("words")).collect()
+    by_source.sort(key=lambda row: (row["_queue"] == "", row["_queue"]))
     sizes = [row["words"] for row in by_source]
     weights = [float(weight_of(i)) for i in range(len(sizes))]
     time = closing_time(sizes, weights, share * sum(sizes), repeats)
     plan = docs.sparkSession.createDataFrame(
         [
-            (row["source"], size, weight, min(weight * time, float(repeats * size)))
+            (row["_queue"], size, weight, min(weight * time, float(repeats * size)))
             for row, size, weight in zip(by_source, sizes, weights, strict=True)
         ],
         "_name string, source_size long, _weight double, target double",
     )
     before = sums.withColumn(
-        "_before", F.sum("words").over(Window.partitionBy("source").orderBy("_stretch")) - F.col("words")
-    ).select(F.col("source").alias("_source"), F.col("_stretch").alias("_at"), "_before")
-    inside = Window.partitionBy("source", "_stretch").orderBy("_order", "doc_id").rowsBetween(
+        "_before", F.sum("words").over(Window.partitionBy("_queue").orderBy("_stretch")) - F.col("words")
+    ).select(F.col("_queue").alias("_source"), F.col("_stretch").alias("_at"), "_before")
+    inside = Window.partitionBy("_queue", "_stretch").orderBy("_order", "doc_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     served = (
         sized.withColumn("_inside", F.sum("size").over(inside))
-        .join(before, F.expr("source <=> _source and _stretch = _at"))
-        .join(F.broadcast(plan), F.expr("source <=> _name"))
+        .join(before, F.expr("_queue = _source and _stretch = _at"))
+        .join(F.broadcast(plan), F.expr("_queue = _name"))
         .withColumn("_start", F.col("_before") + F.col("_inside") - F.col("size"))
     )
     target = F.round("target").cast("long")
