@@ -38,8 +38,8 @@ MINIMA = BANDS * ROWS
 BLOCK_SHINGLES = 1 << 17
 # Four bits of every minimum, sixteen to a 64-bit code.
 CODES = -(-MINIMA // 16)
-# A bitmap of 16 MB tells which texts may have to be fetched.
-PAGES, PAGE_BITS = 4096, 32768
+# A bitmap of 4 MB tells which texts may have to be fetched.
+PAGES, PAGE_BITS = 1024, 32768
 # Texts compared with one copy of their pivot's text.
 GROUP_TEXTS = 256
 
