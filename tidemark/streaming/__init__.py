@@ -1 +1 @@
-"""Structured Streaming jobs over landing folders, with append-only changelog outputs."""
+"""Structured Streaming jobs over landing folders, with current-state tables as outputs."""
