@@ -15,6 +15,7 @@ ODD_SAMPLE = [
     "failed_invoice_accounts", "invoice_usd", "overlapping_subscriptions", "account_activity_islands",
     "subscription_change_events", "fx_asof_conversion", "invoice_amount_outliers", "check_unique",
     "invoice_validation_quarantine", "payment_latency_stats", "daily_billings_stream", "live_mrr_by_plan_stream",
+    "receivables_roll_forward", "cohort_lifetime_value", "repair_broken_keys",
 ]
 
 _connections = {}

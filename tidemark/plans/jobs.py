@@ -23,8 +23,10 @@ from tidemark.plans import (
     metrics,
     profile,
     quality,
+    receivables,
     recognition,
     refresh,
+    repair,
     reports,
     restatement,
     sequences,
@@ -424,6 +426,18 @@ def unbilled_periods(spark, data_dir, as_of=None):
     return lifetimes.unbilled_periods(inp.latest_subscriptions, inp.latest_invoices, inp.as_of)
 
 
+def receivables_roll_forward(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return receivables.receivables_roll_forward(inp.latest_invoices, inp.stg_exchange_rates, inp.as_of)
+
+
+def cohort_lifetime_value(spark, data_dir, as_of=None):
+    inp = Inputs(spark, data_dir, as_of)
+    return receivables.cohort_lifetime_value(
+        inp.raw("raw_accounts"), inp.latest_invoices, inp.stg_exchange_rates, inp.as_of
+    )
+
+
 def billings_by_month_usd(spark, data_dir, as_of=None):
     return billing.billings_by_month_usd(Inputs(spark, data_dir, as_of).fct_invoice)
 
@@ -664,6 +678,22 @@ def subscription_validation_quarantine(spark, data_dir, as_of=None):
     return _quarantine(spark, data_dir, as_of, "subscriptions", "subscription_id")
 
 
+def repair_broken_keys(spark, data_dir, root: str | None = None, database: str = "tidemark"):
+    """Write subscriptions and invoices with repaired keys as tables; returns every broken key and its repair."""
+    inp = Inputs(spark, data_dir)
+    repairs = repair.repair_keys(
+        inp.raw("raw_accounts"), inp.raw("raw_subscriptions"), inp.raw("raw_invoices"), inp.latest_subscriptions
+    )
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for part in repairs:
+        name = part.relation.removeprefix("raw_")
+        write_table(
+            part.table(), f"{database}.repaired_{name}", root or table_root(spark, database),
+            comment=f"Every raw row of the {name}, with the keys that could be repaired in place of broken ones.",
+        )
+    return repairs[0].report().unionByName(repairs[1].report())
+
+
 # --- the daily job -------------------------------------------------------------------------
 
 def full_refresh(

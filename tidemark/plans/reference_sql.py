@@ -806,6 +806,84 @@ SELECT month_start, count(*) AS churned_accounts, count(*) FILTER (WHERE failed)
        CAST(coalesce(sum(previous_mrr) FILTER (WHERE failed), 0) AS DECIMAL(18,6)) AS involuntary_mrr
 FROM churned GROUP BY 1""")
 
+RECEIVABLES_ROLL_FORWARD = _register("receivables_roll_forward", _LATEST + f", {_USABLE_RATES}," + """
+ledger AS (
+  SELECT upper(currency) AS c, amount, invoice_date AS d,
+         CASE WHEN lower(status) = 'paid' THEN greatest(coalesce(CAST(paid_at AS DATE), invoice_date), invoice_date) END AS settled
+  FROM latest_invoices
+  WHERE amount IS NOT NULL AND invoice_date <= DATE '{as_of}' AND lower(status) IN ('paid', 'pending', 'failed')),
+known AS (SELECT * FROM ledger l WHERE c = 'USD' OR EXISTS (SELECT 1 FROM usable_rates u WHERE u.c = l.c AND u.d <= l.d)),
+months AS (
+  SELECT CAST(m AS DATE) AS month_start, least(last_day(m), DATE '{as_of}') AS closing
+  FROM (SELECT unnest(generate_series((SELECT CAST(date_trunc('month', min(d)) AS TIMESTAMP) FROM ledger),
+                                      date_trunc('month', CAST('{as_of}' AS TIMESTAMP)), INTERVAL 1 MONTH)) AS m)),
+moves AS (
+  SELECT 'invoiced' AS kind, CAST(date_trunc('month', d) AS DATE) AS month_start, d AS day, c, amount FROM known
+  UNION ALL SELECT 'collected', CAST(date_trunc('month', settled) AS DATE), settled, c, amount FROM known WHERE settled <= DATE '{as_of}'
+  UNION ALL SELECT 'open', month_start, closing, c, amount FROM months JOIN known ON d <= closing AND (settled IS NULL OR settled > closing)),
+valued AS (
+  SELECT kind, month_start,
+         CAST(CASE WHEN m.c = 'USD' THEN amount ELSE CAST(amount AS DECIMAL(25,12)) * u.r END AS DECIMAL(25,12)) AS usd
+  FROM moves m ASOF LEFT JOIN usable_rates u ON u.c = m.c AND m.day >= u.d),
+sums AS (
+  SELECT month_start, coalesce(sum(usd) FILTER (WHERE kind = 'invoiced'), 0) AS invoiced,
+         coalesce(sum(usd) FILTER (WHERE kind = 'collected'), 0) AS collected, coalesce(sum(usd) FILTER (WHERE kind = 'open'), 0) AS closing
+  FROM months LEFT JOIN valued USING (month_start) GROUP BY 1),
+ledgers AS (SELECT *, coalesce(lag(closing) OVER (ORDER BY month_start), 0) AS opening FROM sums)
+SELECT month_start, opening, invoiced, collected, closing - opening - invoiced + collected, closing,
+       (SELECT count(*) FROM ledger WHERE date_trunc('month', d) = month_start)
+       - (SELECT count(*) FROM known WHERE date_trunc('month', d) = month_start)
+FROM ledgers""")
+# Payments as whole numbers of 10^-12 dollars, so the value per account is rounded only once.
+COHORT_LIFETIME_VALUE = _register("cohort_lifetime_value", _LATEST + """,
+joined AS (
+  SELECT account_id, CAST(date_trunc('month', min(created_at)) AS DATE) AS cohort_month
+  FROM raw_accounts GROUP BY 1 HAVING CAST(min(created_at) AS DATE) <= DATE '{as_of}'),
+payments AS (
+  SELECT i.invoice_id, j.account_id, cohort_month, greatest(CAST(date_trunc('month', paid_at) AS DATE), cohort_month) AS paid_month,
+         CAST(min(CASE WHEN upper(i.currency) = 'USD' THEN CAST(i.amount AS DECIMAL(25,12))
+                       ELSE CAST(CAST(i.amount AS DECIMAL(25,12)) * r.rate_to_usd AS DECIMAL(25,12)) END)
+              * CAST(1000000000000 AS DECIMAL(13,0)) AS HUGEINT) AS units
+  FROM latest_invoices i JOIN joined j ON j.account_id = i.account_id
+  LEFT JOIN stg_rates r ON r.currency = upper(i.currency) AND r.rate_date = i.invoice_date
+  WHERE lower(status) = 'paid' AND CAST(paid_at AS DATE) <= DATE '{as_of}' GROUP BY ALL),
+grid AS (
+  SELECT cohort_month, accounts, unnest(range(0, datediff('month', cohort_month, DATE '{as_of}') + 1)) AS k
+  FROM (SELECT cohort_month, count(*) AS accounts FROM joined GROUP BY 1)),
+totals AS (
+  SELECT g.cohort_month, k, accounts, count(DISTINCT account_id) AS payers, coalesce(sum(units), 0) AS units
+  FROM grid g LEFT JOIN payments p ON p.cohort_month = g.cohort_month AND datediff('month', p.cohort_month, paid_month) <= k
+  GROUP BY ALL)
+SELECT cohort_month, CAST(k AS INTEGER), accounts, payers,
+       CAST(CAST(units AS DECIMAL(26,0)) * CAST('0.000000000001' AS DECIMAL(12,12)) AS DECIMAL(38,12)),
+       CAST(CAST(sign(units) * ((2 * abs(units) + accounts * 10000000000) // (2 * accounts * 10000000000)) AS DECIMAL(16,0))
+            * CAST('0.01' AS DECIMAL(2,2)) AS DECIMAL(18,2))
+FROM totals""")
+REPAIR_BROKEN_KEYS = _register("repair_broken_keys", _LATEST + """,
+account_keys AS (SELECT upper(trim(account_id, ' ')) AS folded, min(account_id) AS new_key
+                 FROM raw_accounts GROUP BY 1 HAVING count(DISTINCT account_id) = 1),
+plan_keys AS (SELECT upper(trim(subscription_id, ' ')) AS folded, min(subscription_id) AS new_key
+              FROM raw_subscriptions GROUP BY 1 HAVING count(DISTINCT subscription_id) = 1),
+plan_accounts AS (
+  SELECT subscription_id, loaded_at, account_id AS old_key, k.new_key,
+         NOT EXISTS (SELECT 1 FROM raw_accounts a WHERE a.account_id = s.account_id) AS broken
+  FROM raw_subscriptions s LEFT JOIN account_keys k ON k.folded = upper(trim(s.account_id, ' '))),
+invoice_plans AS (
+  SELECT i.*, k.new_key AS new_plan,
+         NOT EXISTS (SELECT 1 FROM raw_subscriptions s WHERE s.subscription_id = i.subscription_id) AS broken_plan,
+         NOT EXISTS (SELECT 1 FROM raw_accounts a WHERE a.account_id = i.account_id) AS broken_account
+  FROM raw_invoices i LEFT JOIN plan_keys k ON k.folded = upper(trim(i.subscription_id, ' '))),
+owners AS (
+  SELECT DISTINCT l.subscription_id, CASE WHEN broken THEN new_key ELSE old_key END AS owner
+  FROM latest_subscriptions l JOIN plan_accounts p ON p.subscription_id = l.subscription_id AND p.loaded_at = l.loaded_at)
+SELECT DISTINCT 'raw_subscriptions' AS relation, subscription_id AS row_id, loaded_at, 'account_id' AS column_name, old_key, new_key
+FROM plan_accounts WHERE broken
+UNION ALL SELECT DISTINCT 'raw_invoices', invoice_id, loaded_at, 'subscription_id', subscription_id, new_plan FROM invoice_plans WHERE broken_plan
+UNION ALL SELECT DISTINCT 'raw_invoices', invoice_id, loaded_at, 'account_id', account_id, coalesce(k.new_key, o.owner)
+FROM invoice_plans i LEFT JOIN account_keys k ON k.folded = upper(trim(i.account_id, ' '))
+LEFT JOIN owners o ON o.subscription_id = CASE WHEN broken_plan THEN new_plan ELSE i.subscription_id END
+WHERE broken_account""")
+
 
 def _fact_of(rows: str) -> str:
     """Revenue per account and month of the given raw rows, over their own calendar."""
