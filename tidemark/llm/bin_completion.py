@@ -75,41 +75,43 @@ class _Pieces:
         return max(0, (self.bits & ((2 << max(0, limit)) - 1)).bit_length() - 1)
 
 
-def _fillings(pieces: _Pieces, room: int) -> list[tuple[int, tuple[int, ...]]]:
-    """Undominated ways to fill ``room``, as (waste, lengths), least waste first."""
-    found: dict[tuple[int, ...], int] = {}
-    steps = FILLINGS
-
-    def extend(chosen: tuple[int, ...], room: int, limit: int) -> bool:
-        nonlocal steps
-        length = pieces.longest(min(room, limit))
-        while length and chosen.count(length) >= pieces.count[length]:
-            length = pieces.longest(length - 1)
-        if not length:
-            # A spare piece a little longer than a chosen one would fill better.
-            if all(pieces.longest(x + room) <= x or pieces.longest(x + room) in chosen for x in chosen):
-                found[chosen] = room
-            return room == 0
-        while length and steps:
-            steps -= 1
-            if extend((*chosen, length), room - length, length):
-                return True
-            length = pieces.longest(length - 1)
-            while length and chosen.count(length) >= pieces.count[length]:
-                length = pieces.longest(length - 1)
-        return False
-
-    extend((), room, room)
-    return sorted((waste, chosen) for chosen, waste in found.items())
-
-
-def complete_bins(lengths: Counter, capacity: int, sequences: int = SEQUENCES) -> list[tuple[int, ...]]:
+def _fillings(pieces: _Pieces, room: int, most: float) -> list[tuple[int, tuple[int, ...]]]:
+    """Undominated ways to fill ``room``, as (waste, lengths), least waste first.
+
+    Fillings are made from long pieces to short ones; ``most`` of them are looked at.
+    """
+    found = []
+    chosen: list[int] = []
+    length = pieces.longest(room)
+    while length:
+        while length:
+            pieces.take((length,))
+            chosen.append(length)
+            room -= length
+            length = pieces.longest(min(room, length))
+        # A spare piece a little longer than a chosen one would fill better.
+        if all(pieces.longest(x + room) <= x for x in set(chosen)):
+            found.append((room, tuple(chosen)))
+        most -= 1
+        while chosen and not length:
+            last = chosen.pop()
+            pieces.give((last,))
+            room += last
+            length = pieces.longest(last - 1) if most > 0 else 0
+    return sorted(found, key=lambda filling: filling[0])
+
+
+def complete_bins(
+    lengths: Counter, capacity: int, sequences: float = SEQUENCES, fillings: float = FILLINGS
+) -> list[tuple[int, ...]]:
     """Pack ``lengths`` (how many pieces of each length) into few sequences of ``capacity`` ids.
 
     Every piece must be 1 to ``capacity`` ids long.  Pieces of full length have
-    a sequence each and take no part in the search.  It ends when no better
-    packing can exist, or when ``sequences`` sequences, and ``PACKINGS`` times
-    those of a whole packing, have been tried.
+    a sequence each and take no part in the search.  It ends when the packing
+    reaches the lower bound, or when ``sequences`` sequences, and ``PACKINGS``
+    times those of a whole packing, have been tried with ``fillings`` ways to
+    fill each.  With both limits at ``math.inf`` no packing can be better; that
+    takes a time that grows exponentially with the pieces.
     """
     full = [(capacity,)] * lengths[capacity]
     lengths = Counter({length: n for length, n in lengths.items() if length < capacity})
@@ -125,7 +127,7 @@ def complete_bins(lengths: Counter, capacity: int, sequences: int = SEQUENCES) -
         longest = pieces.longest(capacity)
         if longest:
             pieces.take((longest,))
-            choices = iter(_fillings(pieces, capacity - longest) or [(capacity - longest, ())])
+            choices = iter(_fillings(pieces, capacity - longest, fillings) or [(capacity - longest, ())])
             path.append(((longest,), 0, choices))
         else:
             best = [own for own, _, _ in path]
