@@ -23,6 +23,8 @@ PROBES = 4
 # Most rules whose filters are sent to the tasks at once (about 75 MB); a longer
 # list is applied in several passes.
 MOST_RULES = 50_000_000
+# A filter is put together in chunks of this size, each from some hundred thousand bits.
+CHUNK_BYTES = 1 << 16
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -58,21 +60,26 @@ def _place(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
 
 
 def _level(keys: DataFrame, level: int, size: int) -> Level:
-    """A filter of ``size`` bits over a column ``key``, its bytes combined before they reach the driver."""
+    """A filter of ``size`` bits over a column ``key``; tasks put together chunks of it, the driver only joins these."""
 
     def places(batches):
         for batch in batches:
             hashes = batch["key"].to_numpy().view(np.uint64)
-            at = np.unique(np.concatenate([_place(hashes, level, i, size) for i in range(PROBES)]))
-            bits = np.left_shift(1, (at & np.uint64(7)).astype(np.int64))
-            yield pd.DataFrame({"at": (at >> np.uint64(3)).astype(np.int64), "bits": bits})
+            at = np.unique(np.concatenate([_place(hashes, level, i, size) for i in range(PROBES)])).astype(np.int64)
+            yield pd.DataFrame({"chunk": at // (8 * CHUNK_BYTES), "bit": at % (8 * CHUNK_BYTES)})
 
-    rows = keys.select("key").mapInPandas(places, "at long, bits long").groupBy("at").agg(
-        F.bit_or("bits").cast("int").alias("bits")
+    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(8 * CHUNK_BYTES, dtype=bool)
+        bits[rows["bit"].to_numpy()] = True
+        return pd.DataFrame({"chunk": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    chunks = keys.select("key").mapInPandas(places, "chunk long, bit long").groupBy("chunk").applyInPandas(
+        fill, "chunk long, bits binary"
     ).toPandas()
-    bits = np.zeros(size // 8 + 1, dtype=np.uint8)
-    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    return Level(bits, size)
+    bits = np.zeros((-(-size // (8 * CHUNK_BYTES)), CHUNK_BYTES), dtype=np.uint8)
+    for chunk, part in zip(chunks["chunk"], chunks["bits"], strict=True):
+        bits[chunk] = np.frombuffer(part, np.uint8)
+    return Level(bits.reshape(-1)[: size // 8 + 1].copy(), size)
 
 
 def _hits(level: Level, number: int):
@@ -93,11 +100,13 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
     count = inside.count()
     if not count:
         return []
-    universe = universe.where("key is not null").distinct()
-    outside, levels = universe.join(inside, "key", "left_anti"), []
+    outside, levels = universe.where("key is not null").distinct(), []
     while count:
         levels.append(_level(inside, len(levels), max(64, 12 * count)))
-        false_hits = cut_lineage(outside.where(_hits(levels[-1], len(levels) - 1)("key")), "url_filter")
+        false_hits = outside.where(_hits(levels[-1], len(levels) - 1)("key"))
+        if len(levels) == 1:  # the universe holds the listed keys too; only what hits the first filter is joined
+            false_hits = false_hits.join(inside, "key", "left_anti")
+        false_hits = cut_lineage(false_hits, "url_filter")
         inside, outside, count = false_hits, inside, false_hits.count()
     return levels
 
