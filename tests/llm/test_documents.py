@@ -1,5 +1,6 @@
 """Operators on documents against brute force, on small made-up rows that include odd ones."""
 
+import math
 import os
 import re
 from collections import Counter
@@ -165,6 +166,27 @@ def test_bin_completion_beats_best_fit_decreasing():
     assert all(sum(own) <= 100 for own in packed)
 
 
+def _fewest_bins(lengths: list[int], capacity: int) -> int:
+    """The best packing of few pieces: for each set of them, the fewest bins and the least in the last one."""
+    best = [(1, 0)] + [(len(lengths) + 1, 0)] * (2 ** len(lengths) - 1)
+    for chosen in range(1, len(best)):
+        for i, length in enumerate(lengths):
+            if chosen >> i & 1:
+                bins, used = best[chosen ^ 1 << i]
+                best[chosen] = min(best[chosen], (bins, used + length) if used + length <= capacity else (bins + 1, length))
+    return best[-1][0]
+
+
+def test_unlimited_bin_completion_is_optimal():
+    random = np.random.default_rng(5)
+    cases = [[11, 10, 10, 10, 7, 7, 7, 6, 4, 4, 3]] + [random.integers(1, 15, 9).tolist() for _ in range(300)]
+    for lengths in cases:
+        packed = complete_bins(Counter(lengths), 20, math.inf, math.inf)
+        assert len(packed) == _fewest_bins(lengths, 20), lengths
+        assert Counter(length for own in packed for length in own) == Counter(lengths)
+    assert len(complete_bins(Counter(cases[0]), 20)) == 4
+
+
 @pytest.mark.parametrize("length", [100, 99])
 def test_search_reaches_the_short_pieces_after_many_long_ones(length):
     lengths = Counter([52, 47, 42, 41, 37, 29, 28, 22]) + Counter({length: 5000})
@@ -187,6 +209,13 @@ def test_matrices_hold_every_id_once(docs, vocabulary):
         assert found == whole.tolist()
 
 
+def test_ids_beyond_16_bits_are_refused(docs, vocabulary):
+    with pytest.raises(Exception, match="id 70000 does not fit 16 bits"):
+        token_matrices(docs, vocabulary, 128, end_id=70_000).collect()
+    with pytest.raises(ValueError, match="length 100000"):
+        token_matrices(docs, vocabulary, 100_000)
+
+
 def test_matrices_of_many_small_partitions_are_full(spark, vocabulary, scratch):
     docs = spark.range(64).selectExpr("id as doc_id", "repeat('word ', 20) as text").repartition(32)
     write_matrices(token_matrices(docs, vocabulary, 128), f"{scratch}/matrices")

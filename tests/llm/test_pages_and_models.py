@@ -1,6 +1,7 @@
 """URL rules, archives, neighbours and classifiers on small made-up rows."""
 
 import base64
+import datetime as dt
 import hashlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from tidemark.llm import passage_quality, toxicity
 from tidemark.llm.neighbours import nearest_neighbours
-from tidemark.llm.url_filter import judge_urls
+from tidemark.llm.url_filter import build_cascade, is_listed, judge_urls
 from tidemark.llm.web_archive import read_archive, write_archive
 from pyspark.sql import functions as F
 
@@ -29,6 +30,32 @@ def test_longest_rule_decides(spark):
         assert {row.own: (row.rule, row.verdict) for row in judged} == expected
 
 
+def test_filters_are_exact_over_the_whole_universe(spark):
+    keys = spark.range(200_000).select("id", F.xxhash64("id").alias("key"))
+    levels = build_cascade(keys.where("id % 4 = 0").select("key"), keys.select("key"))
+    table = keys.toPandas()
+    assert len(levels) > 2
+    assert (is_listed(levels, table["key"].to_numpy().view(np.uint64)) == (table["id"] % 4 == 0)).all()
+
+
+def test_many_rules_equal_brute_force(spark):
+    random = np.random.default_rng(2)
+    host = lambda: ".".join(f"h{random.integers(12)}" for _ in range(random.integers(1, 4)))
+    path = lambda: "/" + "".join(f"p{random.integers(4)}/" for _ in range(random.integers(3)))
+    rules = {(host(), path()): ("allow", "block")[random.integers(2)] for _ in range(1500)}
+    urls = [(i, host(), path()) for i in range(3000)]
+    pages = spark.createDataFrame([(i, f"http://{h}{p}?q") for i, h, p in urls], "page_id long, url string")
+    table = spark.createDataFrame([(*rule, action) for rule, action in rules.items()], "host string, path string, action string")
+    found = {row.page_id: (row.rule, row.verdict) for row in judge_urls(pages, table).collect()}
+    for i, h, p in urls:
+        labels = h.split(".")
+        ends = {".".join(labels[k:]) for k in range(len(labels))}
+        fits = [rule for rule in rules if rule[0] in ends and p.startswith(rule[1])]
+        longest = max((len(a + b) for a, b in fits), default=0)
+        best = {(a + b, rules[a, b]) for a, b in fits if len(a + b) == longest} or {(None, "allow")}
+        assert found[i] in best
+
+
 def test_archive_round_trip(spark, scratch):
     # Made-up pages: one quotes a record, some have equal payloads, one row is repeated.
     html = {1: "<p>a</p>", 2: None, 3: "<p>a</p>", 4: "x\r\n\r\nWARC/1.1\r\ny\r\n\r\n", 5: "", 6: "é"}
@@ -46,6 +73,18 @@ def test_archive_round_trip(spark, scratch):
         assert row.html == (payload.decode() if row.record_type == "response" else None)
 
 
+def test_archive_dates_are_utc(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        write_archive(spark.createDataFrame([(1, "http://a/", "a")], "page_id long, url string, html string"), f"{scratch}/warc")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    line = spark.read.text(f"{scratch}/warc").where(F.col("value").startswith("WARC-Date")).first()[0].strip()
+    written = dt.datetime.strptime(line, "WARC-Date: %Y-%m-%dT%H:%M:%SZ").replace(tzinfo=dt.timezone.utc)
+    assert abs(dt.datetime.now(dt.timezone.utc) - written) < dt.timedelta(minutes=10)
+
+
 def test_neighbours_equal_brute_force(spark):
     vectors = np.random.default_rng(1).normal(size=(600, 16)).astype("f4")
     vectors[50:90] = vectors[50]  # many ties

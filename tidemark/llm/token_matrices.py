@@ -22,6 +22,8 @@ from tidemark.llm.tokens import document_ids
 
 # Bytes of text packed together by one task; an id stands for one byte at least.
 GROUP_BYTES = 1 << 23
+# Ids and positions are stored in 16 bits.
+MAX_ID = (1 << 16) - 1
 
 MATRIX_SCHEMA = (
     "sequence_id long, ids binary, n_ids int, segment_bounds array<int>, positions binary, "
@@ -108,17 +110,21 @@ def token_matrices(
     """Rows of the packed id matrix, one per sequence of ``length`` ids.
 
     Reads ``doc_id`` and ``text``; a null or empty text is its end id alone.
-    ``ids`` and ``positions`` are little-endian unsigned 16-bit arrays (the
-    vocabulary and ``length`` must fit), padded at the end.  ``segment_bounds``
+    ``ids`` and ``positions`` are little-endian unsigned 16-bit arrays, padded at
+    the end; ids or a ``length`` that don't fit raise an error.  ``segment_bounds``
     are the cumulative segment lengths from 0 to ``n_ids``; ``positions`` start
     again from 0 at each.  ``doc_ids`` and ``doc_starts`` say where each segment
     comes from.  An empty table gives no rows.
     """
+    if length > MAX_ID + 1 or pad_id > MAX_ID:
+        raise ValueError(f"length {length} or padding {pad_id} does not fit 16 bits")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, parts = [], [], []
             for row, ids in enumerate(document_ids(vocabulary, batch.column("text"), end_id)):
+                if ids.max() > MAX_ID:
+                    raise ValueError(f"id {ids.max()} does not fit 16 bits")
                 small = ids.astype("<u2")
                 for start in range(0, len(ids), length):
                     rows.append(row)

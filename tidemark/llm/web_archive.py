@@ -8,6 +8,7 @@ can lie in any store that Spark reaches, and split like other text files.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -76,7 +77,11 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 
 def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
-    """Write one record per page as gzip-compressed WARC files to the new folder ``path``."""
+    """Write one record per page as plain WARC files to the new folder ``path``.
+
+    Files aren't compressed: Spark compresses a file as one stream, while WARC
+    tools expect each record to be compressed by itself.
+    """
     mark = uuid.uuid4().hex
     name = lambda page_id: F.concat(F.lit(f"<urn:uuid:{uuid.UUID(mark)}#"), page_id.cast("string"), F.lit(">"))
     block = F.concat(F.lit(_HTTP_HEAD), F.coalesce("html", F.lit("")))
@@ -85,7 +90,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.lit(f"WARC/1.1\r\n{_MARK}: {mark}\r\n"),
         field("WARC-Type", F.col("record_type")),
         field("WARC-Record-ID", F.coalesce(name(F.col("page_id")), F.lit(f"<urn:uuid:{uuid.UUID(mark)}>"))),
-        field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        field("WARC-Date", F.lit(f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}")),
         field("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         field("Tidemark-Payload-Length", F.col("payload_bytes")),
@@ -97,11 +102,11 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     record = F.concat(*(F.coalesce(line, F.lit("")) for line in head), F.lit("\r\n"), block)
     resolve_revisits(pages, least_bytes).select(record.alias("value")).write.option(
         "lineSep", _RECORD_END
-    ).option("compression", "gzip").text(path)
+    ).option("compression", "none").text(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records of an archive written by ``write_archive``.
+    """The records of the one archive that ``write_archive`` wrote to the folder ``path``.
 
     Returns ``page_id``, ``url``, ``record_type``, ``payload_bytes`` and
     ``payload_digest`` (of the full payload, for revisits too), ``refers_to``
