@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 
 from tidemark.llm.words import Block, blocks
 
-# Words kept per worker (about 150 MB); the memory starts anew beyond it.
-KNOWN_WORDS = 1_500_000
+# Words kept per worker (about 40 MB, also while it does other work); the memory starts anew beyond it.
+KNOWN_WORDS = 400_000
 
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
