@@ -16,6 +16,8 @@ ODD_SAMPLE = [
     "subscription_change_events", "fx_asof_conversion", "invoice_amount_outliers", "check_unique",
     "invoice_validation_quarantine", "payment_latency_stats", "daily_billings_stream", "live_mrr_by_plan_stream",
     "receivables_roll_forward", "cohort_lifetime_value", "repair_broken_keys",
+    "annual_net_retention", "cohort_mrr_retention", "account_tenure", "mrr_by_country_month",
+    "markov_active_projection", "revenue_at_risk_by_month", "account_features",
 ]
 
 _connections = {}

@@ -110,7 +110,7 @@ class Inputs:
     def mrr_changes(self) -> DataFrame:
         """The fact's rows for the first month of each run of constant revenue."""
         starts = timeline.account_month_state(self.fct_subscription, self.calendar, run_starts=True)
-        return timeline.fct_account_monthly_mrr(self.fct_subscription, self.calendar, starts)
+        return timeline.fct_account_monthly_mrr(self.fct_subscription, self.calendar, starts, keep=("run_months",))
 
     @property
     def latest_subscriptions(self) -> DataFrame:
@@ -345,11 +345,13 @@ def gross_mrr_retention(spark, data_dir, as_of=None):
 
 
 def annual_net_retention(spark, data_dir, as_of=None):
-    return metrics.annual_net_retention(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.annual_net_retention(inp.mrr_changes, inp.calendar)
 
 
 def cohort_mrr_retention(spark, data_dir, as_of=None):
-    return metrics.cohort_mrr_retention(Inputs(spark, data_dir, as_of).fct_account_monthly_mrr)
+    inp = Inputs(spark, data_dir, as_of)
+    return metrics.cohort_mrr_retention(inp.mrr_changes, inp.calendar)
 
 
 def arpa_by_month(spark, data_dir, as_of=None):
@@ -359,12 +361,12 @@ def arpa_by_month(spark, data_dir, as_of=None):
 
 def account_tenure(spark, data_dir, as_of=None):
     inp = Inputs(spark, data_dir, as_of)
-    return metrics.account_tenure(inp.fct_account_monthly_mrr, inp.as_of)
+    return metrics.account_tenure(inp.mrr_changes, inp.as_of)
 
 
 def mrr_by_country_month(spark, data_dir, as_of=None):
     inp = Inputs(spark, data_dir, as_of)
-    return metrics.mrr_by_country_month(inp.fct_account_monthly_mrr, inp.stg_accounts)
+    return metrics.mrr_by_country_month(inp.mrr_changes, inp.stg_accounts, inp.calendar)
 
 
 def mrr_by_plan_month(spark, data_dir, as_of=None):
@@ -379,7 +381,7 @@ def daily_total_mrr(spark, data_dir, as_of=None):
 
 def revenue_at_risk_by_month(spark, data_dir, as_of=None):
     inp = Inputs(spark, data_dir, as_of)
-    return metrics.revenue_at_risk_by_month(inp.fct_invoice, inp.fct_account_monthly_mrr)
+    return metrics.revenue_at_risk_by_month(inp.fct_invoice, inp.mrr_changes)
 
 
 def billed_vs_mrr_by_account_month(spark, data_dir, as_of=None):
@@ -394,7 +396,7 @@ def account_status_mismatch(spark, data_dir, as_of=None):
 
 def markov_active_projection(spark, data_dir, as_of=None):
     inp = Inputs(spark, data_dir, as_of)
-    return metrics.markov_active_projection(inp.fct_account_monthly_mrr, inp.as_of)
+    return metrics.markov_active_projection(inp.mrr_changes, inp.as_of)
 
 
 def involuntary_churn_by_month(spark, data_dir, as_of=None):
@@ -773,7 +775,7 @@ def _features(inp: Inputs):
     from tidemark.plans import modeling
 
     return modeling.account_features(
-        inp.fct_account_monthly_mrr, inp.fct_invoice, inp.fct_subscription, inp.stg_accounts, inp.as_of
+        inp.mrr_changes, inp.fct_invoice, inp.fct_subscription, inp.stg_accounts, inp.as_of
     )
 
 

@@ -1,12 +1,10 @@
 """Monthly SaaS metrics derived from the account-month fact.
 
-The fact holds exactly one row per account and calendar month, so every
-per-account window here (``lag`` twelve months back, first paying month) is
-bounded by the calendar length, whatever the account's size; per-month
-aggregates combine map-side before their shuffle.
-
 Functions that take ``changes`` read only the fact's rows for the first month
-of each run of constant revenue, and carry the totals on from month to month.
+of each run of constant revenue, with the run's length as ``run_months``.  They
+carry totals on from month to month, so their work grows with the changes of
+revenue, not with accounts times months.  Windows per account are bounded by the
+calendar length, whatever the account's size.
 """
 
 from __future__ import annotations
@@ -17,14 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import MRR_TYPE, month_start, round_pct
-from tidemark.operators.broadcast import broadcast_if_small
 from tidemark.operators.coverage import interval_coverage
-from tidemark.plans.timeline import MonthCalendar, key_month_grid, month_totals
+from tidemark.plans.timeline import (
+    MonthCalendar,
+    key_month_grid,
+    month_totals,
+    revenue_steps,
+    run_covers,
+    running_totals,
+)
 
 UNKNOWN_COUNTRY = "UNKNOWN"
-# (account, month) pairs with a failed invoice are few next to the fact; up to
-# this many they are broadcast, beyond it the join shuffles both sides.
-MAX_BROADCAST_PAIRS = 1_000_000
 
 
 def _zero() -> Column:
@@ -97,42 +98,46 @@ def gross_mrr_retention(changes: DataFrame, cal: MonthCalendar) -> DataFrame:
     ).orderBy("month_start")
 
 
-def annual_net_retention(fct_mrr: DataFrame) -> DataFrame:
+def annual_net_retention(changes: DataFrame, cal: MonthCalendar) -> DataFrame:
     """Revenue now from accounts paying twelve months earlier, against their revenue then.
 
-    The grid is dense, so ``lag(12)`` per account is exactly the month a
-    year earlier, and it is null only in the first twelve calendar months.
+    An account's part in both sums changes only where its revenue changes, or did so a
+    year before.  Months start with the thirteenth of the calendar.
     """
+    nothing = F.lit(None).cast(MRR_TYPE)
+    a_year_on = F.add_months("month_start", 12)
+    points = changes.select("account_id", "month_start", F.col("current_mrr").alias("_now"), nothing.alias("_base")).unionByName(
+        changes.where(a_year_on <= F.lit(cal.last)).select(
+            "account_id", a_year_on.alias("month_start"), nothing.alias("_now"), F.col("current_mrr").alias("_base")
+        )
+    ).groupBy("account_id", "month_start").agg(F.max("_now").alias("_now"), F.max("_base").alias("_base"))
     w = Window.partitionBy("account_id").orderBy("month_start")
-    with_base = fct_mrr.select(
-        "month_start", "current_mrr", F.lag("current_mrr", 12).over(w).alias("_base")
-    ).filter(F.col("_base").isNotNull())
-    base = F.col("_base") > 0
-    agg = with_base.groupBy("month_start").agg(
-        _msum(F.when(base, F.col("_base"))).alias("base_mrr"),
-        _msum(F.when(base, F.col("current_mrr"))).alias("retained_mrr"),
+    known = points.select(
+        "account_id", "month_start",
+        F.last("_now", ignorenulls=True).over(w).alias("_now"), F.last("_base", ignorenulls=True).over(w).alias("_base"),
     )
-    return agg.select(
-        "month_start", "base_mrr", "retained_mrr",
-        round_pct(F.col("retained_mrr"), F.col("base_mrr")).alias("net_retention_pct"),
+    paid = lambda name: F.when(F.col("_base") > 0, F.col(name)).otherwise(_zero())
+    parts = known.select("account_id", "month_start", paid("_base").alias("_base"), paid("_now").alias("_now"))
+    step = lambda name: F.col(name) - F.coalesce(F.lag(name).over(w), _zero())
+    steps = parts.select("month_start", step("_base").alias("_base"), step("_now").alias("_now"))
+    totals = running_totals(steps, cal, [], {"base_mrr": F.col("_base"), "retained_mrr": F.col("_now")})
+    return totals.where(F.col("month_start") >= F.add_months(F.lit(cal.first).cast("date"), 12)).select(
+        "month_start", F.col("base_mrr").cast(MRR_TYPE).alias("base_mrr"),
+        F.col("retained_mrr").cast(MRR_TYPE).alias("retained_mrr"),
+        round_pct(F.col("retained_mrr").cast(MRR_TYPE), F.col("base_mrr").cast(MRR_TYPE)).alias("net_retention_pct"),
     ).orderBy("month_start")
 
 
-def cohort_mrr_retention(fct_mrr: DataFrame) -> DataFrame:
+def cohort_mrr_retention(changes: DataFrame, cal: MonthCalendar) -> DataFrame:
     """Paying accounts and MRR of each first-paying-month cohort, month by month."""
-    w = Window.partitionBy("account_id")
-    paying = F.col("current_mrr") > 0
-    with_cohort = fct_mrr.select(
-        "account_id", "month_start", "current_mrr",
-        F.min(F.when(paying, F.col("month_start"))).over(w).alias("cohort_month"),
-    ).filter(F.col("cohort_month").isNotNull() & (F.col("month_start") >= F.col("cohort_month")))
-    return with_cohort.groupBy(
+    first_paying = F.min(F.when(F.col("current_mrr") > 0, F.col("month_start"))).over(Window.partitionBy("account_id"))
+    since_joining = changes.withColumn("cohort_month", first_paying).where("month_start >= cohort_month")
+    joined = (F.col("month_start") == F.col("cohort_month")).cast("long")
+    totals = running_totals(since_joining, cal, ["cohort_month"], {"cohort_accounts": joined} | revenue_steps())
+    return totals.select(
         "cohort_month",
         F.months_between("month_start", "cohort_month").cast("int").alias("months_since"),
-    ).agg(
-        F.count(F.lit(1)).alias("cohort_accounts"),
-        F.count_if(paying).alias("paying_accounts"),
-        _msum(F.when(paying, F.col("current_mrr"))).alias("mrr"),
+        "cohort_accounts", "paying_accounts", F.col("paying_mrr").cast(MRR_TYPE).alias("mrr"),
     ).orderBy("cohort_month", "months_since")
 
 
@@ -144,40 +149,46 @@ def arpa_by_month(changes: DataFrame, cal: MonthCalendar) -> DataFrame:
     ).orderBy("month_start")
 
 
-def account_tenure(fct_mrr: DataFrame, as_of: dt.date) -> DataFrame:
+def account_tenure(changes: DataFrame, as_of: dt.date) -> DataFrame:
     """Per account: paying span, months paid, churns, win-backs and MRR in the run month."""
     paying = F.col("current_mrr") > 0
-    run_month = F.lit(as_of.replace(day=1))
-    return fct_mrr.groupBy("account_id").agg(
+    last_month = F.add_months("month_start", F.col("run_months") - 1)
+    return changes.groupBy("account_id").agg(
         F.min(F.when(paying, F.col("month_start"))).alias("first_paying_month"),
-        F.max(F.when(paying, F.col("month_start"))).alias("last_paying_month"),
-        F.count_if(paying).alias("paying_months"),
+        F.max(F.when(paying, last_month)).alias("last_paying_month"),
+        paying_months().alias("paying_months"),
         F.count_if(_cat("churned")).alias("churn_count"),
         F.count_if(_cat("reactivated")).alias("reactivation_count"),
-        F.max(F.when(F.col("month_start") == run_month, F.col("current_mrr"))).cast(MRR_TYPE).alias("current_mrr"),
+        revenue_in(F.lit(as_of.replace(day=1))).alias("current_mrr"),
     )
 
 
+def paying_months() -> Column:
+    """Aggregate over an account's runs of constant revenue: months with revenue above 0."""
+    return F.sum(F.when(F.col("current_mrr") > 0, F.col("run_months")).otherwise(0)).cast("long")
+
+
+def revenue_in(month: Column) -> Column:
+    """Aggregate over an account's runs of constant revenue: its revenue in ``month``."""
+    return F.max(F.when(run_covers(month), F.col("current_mrr"))).cast(MRR_TYPE)
+
+
 def account_country(stg_accounts: DataFrame) -> DataFrame:
     """One country per account id: the smallest non-null upper-cased value among its rows."""
     return stg_accounts.groupBy("account_id").agg(F.min("country_code").alias("country_code"))
 
 
-def mrr_by_country_month(fct_mrr: DataFrame, stg_accounts: DataFrame) -> DataFrame:
+def mrr_by_country_month(changes: DataFrame, stg_accounts: DataFrame, cal: MonthCalendar) -> DataFrame:
     """MRR and paying accounts per account country and month.
 
     Countries are reduced to one row per account before the join, so repeated
-    account rows never multiply revenue.  The fact arrives hash-partitioned
-    by ``account_id`` from its windows, so only the country side shuffles.
+    account rows never multiply revenue.
     """
-    countries = account_country(stg_accounts)
-    joined = fct_mrr.join(countries, "account_id", "left").select(
-        "month_start", "current_mrr",
-        F.coalesce(F.col("country_code"), F.lit(UNKNOWN_COUNTRY)).alias("country_code"),
+    located = changes.join(account_country(stg_accounts), "account_id", "left").withColumn(
+        "country_code", F.coalesce(F.col("country_code"), F.lit(UNKNOWN_COUNTRY))
     )
-    return joined.groupBy("month_start", "country_code").agg(
-        _msum(F.col("current_mrr")).alias("mrr"),
-        F.count_if(F.col("current_mrr") > 0).alias("paying_accounts"),
+    return running_totals(located, cal, ["country_code"], revenue_steps()).select(
+        "month_start", "country_code", F.col("mrr").cast(MRR_TYPE).alias("mrr"), "paying_accounts"
     ).orderBy("month_start", "country_code")
 
 
@@ -226,32 +237,26 @@ def daily_total_mrr(spark: SparkSession, fct_subscription: DataFrame, cal: Month
     ).orderBy("day")
 
 
-def revenue_at_risk_by_month(fct_invoice: DataFrame, fct_mrr: DataFrame) -> DataFrame:
+def revenue_at_risk_by_month(fct_invoice: DataFrame, changes: DataFrame) -> DataFrame:
     """Per invoice month: accounts with a failed invoice, the invoices, their value and the accounts' MRR.
 
     Failed invoices are first reduced to one row per (account, month), so a
-    heavy account adds one row per month, not one per invoice.  Those pairs
-    are broadcast (behind a size check) into the account-month fact, so the
-    large fact is filtered in place rather than shuffled to meet them.
+    heavy account adds one row per month, not one per invoice.  Each such row
+    then finds the account's run of constant revenue that holds its month.
     """
     failed = fct_invoice.filter(
         F.col("is_failed") & F.col("account_id").isNotNull() & F.col("invoice_date").isNotNull()
     )
-    per_account = failed.groupBy("account_id", month_start(F.col("invoice_date")).alias("month_start")).agg(
+    per_account = failed.groupBy("account_id", month_start(F.col("invoice_date")).alias("_month")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount_usd").alias("_usd")
     )
-    counts = per_account.groupBy("month_start").agg(
+    runs = changes.select(F.col("account_id").alias("_account"), "month_start", "run_months", "current_mrr")
+    in_force = (F.col("account_id") == F.col("_account")) & run_covers(F.col("_month"))
+    return per_account.join(runs, in_force, "left").groupBy(F.col("_month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("failed_accounts"),
         F.sum("_n").cast("long").alias("failed_invoices"),
         F.coalesce(F.sum("_usd"), F.lit(0)).cast("decimal(38,12)").alias("failed_usd"),
-    )
-    pairs = broadcast_if_small(per_account.select("account_id", "month_start"), MAX_BROADCAST_PAIRS)
-    at_risk = fct_mrr.select("account_id", "month_start", "current_mrr").join(
-        pairs, ["account_id", "month_start"]
-    ).groupBy("month_start").agg(F.sum("current_mrr").alias("_mrr"))
-    return counts.join(at_risk, "month_start", "left").select(
-        "month_start", "failed_accounts", "failed_invoices", "failed_usd",
-        F.coalesce(F.col("_mrr").cast(MRR_TYPE), _zero()).alias("at_risk_mrr"),
+        _msum(F.col("current_mrr")).alias("at_risk_mrr"),
     ).orderBy("month_start")
 
 
@@ -303,24 +308,30 @@ def account_status_mismatch(stg_accounts: DataFrame, account_mrr: DataFrame) ->
     )
 
 
-def markov_active_projection(fct_mrr: DataFrame, as_of: dt.date, horizon: int = 12) -> DataFrame:
+def markov_active_projection(changes: DataFrame, as_of: dt.date, horizon: int = 12) -> DataFrame:
     """Project paying and idle account counts ``horizon`` months ahead.
 
     Transition rates come from the twelve months ending at the run month; the
     projection applies them step by step with ``aggregate`` over a sequence,
     all inside one tiny row, so nothing is collected.
     """
-    run_month = as_of.replace(day=1)
-    window_start = F.add_months(F.lit(run_month), -11)
-    recent = fct_mrr.filter(F.col("month_start").between(window_start, F.lit(run_month)))
-    paying = F.col("current_mrr") > 0
-    was = F.col("previous_mrr") > 0
-    now_month = F.col("month_start") == F.lit(run_month)
+    run_month = F.lit(as_of.replace(day=1))
+    window_start = F.add_months(run_month, -11)
+    after_run = F.add_months("month_start", F.col("run_months"))
+    # A run's first month may change whether the account pays; its other months can't.
+    recent = changes.where(after_run > window_start).select(
+        (F.col("current_mrr") > 0).alias("_pays"), (F.col("previous_mrr") > 0).alias("_paid"),
+        (F.col("month_start") >= window_start).cast("long").alias("_first"),
+        F.months_between(after_run, F.greatest("month_start", window_start)).cast("long").alias("_months"),
+        run_covers(run_month).alias("_now"),
+    )
+    pays, paid, first, others = F.col("_pays"), F.col("_paid"), F.col("_first"), F.col("_months") - F.col("_first")
+    total = lambda when, months: F.sum(F.when(when, months).otherwise(0))
     stats = recent.agg(
-        _ratio(F.count_if(was & paying), F.count_if(was)).alias("p_stay"),
-        _ratio(F.count_if(~was & paying), F.count_if(~was)).alias("p_join"),
-        F.count_if(now_month & paying).cast("double").alias("paying_0"),
-        F.count_if(now_month).cast("double").alias("total"),
+        _ratio(total(paid & pays, first) + total(pays, others), total(paid, first) + total(pays, others)).alias("p_stay"),
+        _ratio(total(~paid & pays, first), total(~paid, first) + total(~pays, others)).alias("p_join"),
+        F.count_if(F.col("_now") & pays).cast("double").alias("paying_0"),
+        F.count_if("_now").cast("double").alias("total"),
     )
     steps = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"))
     projected = F.aggregate(

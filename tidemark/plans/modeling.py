@@ -17,22 +17,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import MRR_TYPE, month_start
-from tidemark.plans.metrics import UNKNOWN_COUNTRY, account_country
+from tidemark.plans.metrics import UNKNOWN_COUNTRY, account_country, paying_months, revenue_in
 
 
 def account_features(
-    fct_mrr: DataFrame, fct_invoice: DataFrame, fct_subscription: DataFrame, stg_accounts: DataFrame, as_of: dt.date
+    changes: DataFrame, fct_invoice: DataFrame, fct_subscription: DataFrame, stg_accounts: DataFrame, as_of: dt.date
 ) -> DataFrame:
-    """One row per non-null account of the account-month fact, describing it at the run date."""
+    """One row per non-null account of the account-month fact, describing it at the run date.
+
+    ``changes`` holds the fact's rows for the first month of each run of constant revenue.
+    """
     run_month = as_of.replace(day=1)
     three_back = F.add_months(F.lit(run_month), -3)
     zero = F.lit(0).cast(MRR_TYPE)
-    revenue = fct_mrr.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
-        F.coalesce(F.max(F.when(F.col("month_start") == F.lit(run_month), F.col("current_mrr"))), zero)
-        .cast(MRR_TYPE).alias("mrr_now"),
-        F.coalesce(F.max(F.when(F.col("month_start") == three_back, F.col("current_mrr"))), zero)
-        .cast(MRR_TYPE).alias("mrr_3m_ago"),
-        F.count_if(F.col("current_mrr") > 0).alias("paying_months"),
+    revenue = changes.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.coalesce(revenue_in(F.lit(run_month)), zero).alias("mrr_now"),
+        F.coalesce(revenue_in(three_back), zero).alias("mrr_3m_ago"),
+        paying_months().alias("paying_months"),
     )
     recent = fct_invoice.filter(
         F.col("account_id").isNotNull()

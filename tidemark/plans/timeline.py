@@ -149,8 +149,9 @@ def account_month_state(fct_subscription: DataFrame, cal: MonthCalendar, run_sta
     """Everything known per account and month end, from which the grid, the
     snapshot and the movement fact are projections.
 
-    With ``run_starts`` only the first month of each constant run is returned.
-    In every other month the account's revenue is that of the month before.
+    With ``run_starts`` only the first month of each constant run is returned, with
+    the run's length as ``run_months``.  In every other month the account's revenue
+    is that of the month before.
 
     Built from constant runs rather than windows over the dense grid: inside
     a run last month's value is the run's own; at a run's first month it is
@@ -163,7 +164,7 @@ def account_month_state(fct_subscription: DataFrame, cal: MonthCalendar, run_sta
             "account_id string, month_start date, month_end date, total_mrr decimal(18,6), "
             "active_subscription_count bigint, previous_mrr decimal(18,6), earlier boolean"
         )
-        return fct_subscription.sparkSession.createDataFrame([], schema)
+        return fct_subscription.sparkSession.createDataFrame([], schema + (", run_months int" if run_starts else ""))
     runs = account_mrr_segments(fct_subscription, cal)
     if run_starts:
         rows = runs.withColumn("_k", F.lit(0)).withColumn("month_start", F.col("seg_start"))
@@ -186,6 +187,7 @@ def account_month_state(fct_subscription: DataFrame, cal: MonthCalendar, run_sta
         F.col("covered_items").alias("active_subscription_count"),
         F.when(k >= 1, value).otherwise(prev_run).alias("previous_mrr"),
         earlier.alias("earlier"),
+        *([F.col("seg_months").alias("run_months")] if run_starts else []),
     )
 
 
@@ -230,6 +232,39 @@ def fct_account_monthly_mrr(
     )
 
 
+def revenue_steps() -> dict[str, Column]:
+    """What a run of constant revenue adds to all revenue, to that of accounts above 0, and to their number."""
+    cur, prev, zero = F.col("current_mrr"), F.col("previous_mrr"), F.lit(0).cast(MRR_TYPE)
+    return {
+        "mrr": cur - prev,
+        "paying_mrr": F.greatest(cur, zero) - F.greatest(prev, zero),
+        "paying_accounts": (cur > 0).cast("long") - (prev > 0).cast("long"),
+    }
+
+
+def run_covers(month: Column) -> Column:
+    """True for the run of constant revenue that holds ``month``."""
+    return (F.col("month_start") <= month) & (F.add_months("month_start", F.col("run_months")) > month)
+
+
+def running_totals(changes: DataFrame, cal: MonthCalendar, keys: list[str], steps: dict[str, Column]) -> DataFrame:
+    """Sums of ``steps`` up to each month, for every month from a key's first change to the calendar's last.
+
+    Changes are first summed to one row per key and month.  A total then stands until
+    the key's next change, so no window holds more rows than the calendar has months.
+    """
+    monthly = changes.groupBy(*keys, "month_start").agg(*(F.sum(step).alias(name) for name, step in steps.items()))
+    by_key = Window.partitionBy(*keys, F.lit(0)).orderBy("month_start")
+    after_last = F.add_months(F.lit(cal.last).cast("date"), 1)
+    held = monthly.select(
+        *keys, F.col("month_start").alias("_from"),
+        F.add_months(F.coalesce(F.lead("month_start").over(by_key), after_last), -1).alias("_to"),
+        *(F.sum(name).over(by_key).alias(name) for name in steps),
+    )
+    months = F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH"))
+    return held.select(*keys, F.explode(months).alias("month_start"), *steps)
+
+
 def month_totals(changes: DataFrame, cal: MonthCalendar, flows: dict[str, Column]) -> DataFrame:
     """Revenue of all accounts per calendar month, from the months in which it changes.
 
@@ -240,13 +275,7 @@ def month_totals(changes: DataFrame, cal: MonthCalendar, flows: dict[str, Column
     month without any).  Changes are first summed to one row per month, which then
     counts in that month and all later ones, so no step orders all rows in one task.
     """
-    cur, prev = F.col("current_mrr"), F.col("previous_mrr")
-    zero = F.lit(0).cast(MRR_TYPE)
-    steps = {
-        "mrr": cur - prev,
-        "paying_mrr": F.greatest(cur, zero) - F.greatest(prev, zero),
-        "paying_accounts": (cur > 0).cast("long") - (prev > 0).cast("long"),
-    }
+    steps = revenue_steps()
     kinds = {"mrr": MRR_TYPE, "paying_mrr": MRR_TYPE, "paying_accounts": "long"}
     monthly = changes.groupBy(F.col("month_start").alias("_changed")).agg(
         *(F.sum(step).alias(name) for name, step in steps.items()),
