@@ -2,7 +2,9 @@
 
 import math
 import os
+import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -11,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.bin_completion import best_fit_decreasing, complete_bins, pack
-from tidemark.llm.mixing import mix_sources, mixed_documents
+from tidemark.llm.mixing import closing_time, mix_sources, mixed_documents
 from tidemark.llm.near_duplicates import _marked, drop_near_duplicates, near_duplicates
 from tidemark.llm import quality_rules
 from tidemark.llm.quality_rules import judge
@@ -93,7 +95,8 @@ def test_one_document_of_each_group_stays(docs):
 
 
 def test_statistics_equal_a_plain_count(docs):
-    for row in judge(docs.select("doc_id", "text")).collect():
+    marked = docs.limit(1).selectExpr("100L as doc_id", "'a#b *c* $5 100% R&D x|y <p> plain' as text")
+    for row in judge(docs.select("doc_id", "text").union(marked)).collect():
         text, words = row.text or "", WORD.findall(row.text or "")
         windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
         count = Counter(windows)
@@ -102,6 +105,7 @@ def test_statistics_equal_a_plain_count(docs):
         assert (row.n_words, row.word_chars, row.n_repeat_words, row.n_dup_lines) == (
             len(words), sum(map(len, words)), len(inside), len(lines) - len(set(lines))
         )
+        assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
         assert row.base_failed == (len(words) < 10 or 100 * len(inside) > 20 * len(words))
         assert row.kept == (row.rejected_by is None)
         assert not (row.base_failed and row.kept)
@@ -132,6 +136,24 @@ def test_sources_meet_their_targets(docs):
     assert mixed_documents(docs, lambda i: 1.0).columns == docs.columns
 
 
+def test_targets_equal_repeated_sharing_out():
+    """Full sources are taken out one after another, and the rest is shared out anew each time."""
+    draw = random.Random(5)
+    for _ in range(300):
+        sizes = [draw.choice([0, 1, 7, 100, 5000]) + draw.randrange(50) for _ in range(draw.randrange(1, 8))]
+        weights = [(5, 2, 1)[i % 3] for i in range(len(sizes))]
+        budget, open_sources, targets = 1.5 * sum(sizes), set(range(len(sizes))), {}
+        while open_sources:
+            shares = {i: budget * weights[i] / sum(weights[j] for j in open_sources) for i in open_sources}
+            full = {i for i in open_sources if shares[i] > 2 * sizes[i]}
+            targets |= {i: 2 * sizes[i] for i in full} if full else shares
+            budget -= sum(2 * sizes[i] for i in full)
+            open_sources = open_sources - full if full else set()
+        time = closing_time(sizes, weights, 1.5 * sum(sizes), 2)
+        for i, size in enumerate(sizes):
+            assert min(weights[i] * time, 2 * size) == pytest.approx(targets[i], abs=1e-6)
+
+
 def test_second_copies_follow_the_whole_first_reading(spark):
     docs = spark.range(80).selectExpr("id as doc_id", "repeat('word ', 10) as text", "if(id < 20, 'a', 'b') as source")
     order = [row.doc_id for row in mixed_documents(docs, lambda i: 1.0).collect()]
@@ -150,6 +172,23 @@ def test_ids_equal_the_tokenizers(vocabulary):
         assert ids.tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_pieces_hold_every_id_of_short_and_very_long_texts(spark, vocabulary):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_str(vocabulary)
+    # The long text is larger than the blocks in which texts are split into words.
+    texts = {1: None, 2: "", 3: "Some words, then more.", 4: "a river of words ran past 17 mills; " * 70_000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(row.doc_id, row.piece): (row.start, row.length, row.ids_crc32) for row in token_pieces(docs, vocabulary, 2048).collect()}
+    expected = {}
+    for doc_id, text in texts.items():
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
+        for start in range(0, len(ids), 2048):
+            part = ids[start : start + 2048]
+            expected[doc_id, start // 2048] = (start, len(part), zlib.crc32(part.tobytes()))
+    assert found == expected
+
+
 def test_pieces_fill_sequences_without_gaps(docs, vocabulary):
     placed = pack(token_pieces(docs, vocabulary, 256), 256, group_pieces=8).toPandas()
     for _, own in placed.sort_values("offset").groupby("sequence_id"):
