@@ -5,6 +5,8 @@ Run date 2024-06-15; months January to June 2024.
 """
 
 import datetime as dt
+import glob
+import os
 from decimal import Decimal as D
 
 import pytest
@@ -170,6 +172,27 @@ def test_quality_report_warns_on_eleven_checks(spark, edge_dir):
     assert (rec.fact_mrr, rec.subscription_mrr, rec.status) == (D("1811.833333"), D("2810.833333"), "warn")
 
 
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """The session as on a cluster that names a shared folder but no warehouse; returns the shared folder."""
+    get = type(spark.conf).get
+    unset = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"}
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, *default: unset.get(key) or get(self, key, *default))
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+    return get(spark.conf, "spark.checkpoint.dir")
+
+
+@pytest.mark.parametrize("job", [
+    "check_movement_consistency",
+])
+def test_tables_go_to_the_shared_folder_of_a_cluster_without_a_warehouse(spark, edge_dir, cluster, job):
+    spark.sql("DROP TABLE IF EXISTS tidemark.fct_account_monthly_mrr")
+    builds = f"{cluster}/tables/tidemark/**/v=*"
+    before = set(glob.glob(builds, recursive=True))
+    getattr(jobs, job)(spark, edge_dir).collect()
+    assert set(glob.glob(builds, recursive=True)) > before
+
+
 def test_full_refresh_stores_marts_and_report(spark, edge_dir, scratch):
     counts = {r.mart: r.row_count for r in jobs.full_refresh(spark, edge_dir, as_of=AS_OF, root=scratch).collect()}
     assert counts == {"dim_account": 7, "fct_subscription": 11, "fct_invoice": 7, "fct_account_monthly_mrr": 36}
