@@ -186,6 +186,7 @@ def cluster(spark, monkeypatch):
     "check_movement_consistency",
     "store_fct_account_monthly_mrr",
     "store_dim_account",
+    "store_fct_invoice",
 ])
 def test_tables_go_to_the_shared_folder_of_a_cluster_without_a_warehouse(spark, edge_dir, cluster, job):
     spark.sql("DROP TABLE IF EXISTS tidemark.fct_account_monthly_mrr")
