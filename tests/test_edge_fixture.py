@@ -192,6 +192,7 @@ def cluster(spark, monkeypatch):
     "incremental_fact_refresh",
     "invoice_validation_quarantine",
     "publish_tables",
+    "quality_report",
 ])
 def test_tables_go_to_the_shared_folder_of_a_cluster_without_a_warehouse(spark, edge_dir, cluster, job):
     spark.sql("DROP TABLE IF EXISTS tidemark.fct_account_monthly_mrr")
