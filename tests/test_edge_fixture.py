@@ -194,6 +194,7 @@ def cluster(spark, monkeypatch):
     "publish_tables",
     "quality_report",
     "run_quality_checks",
+    "store_subscription_history",
 ])
 def test_tables_go_to_the_shared_folder_of_a_cluster_without_a_warehouse(spark, edge_dir, cluster, job):
     spark.sql("DROP TABLE IF EXISTS tidemark.fct_account_monthly_mrr")
