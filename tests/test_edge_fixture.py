@@ -196,6 +196,7 @@ def cluster(spark, monkeypatch):
     "run_quality_checks",
     "store_subscription_history",
     "repair_broken_keys",
+    "subscription_validation_quarantine",
 ])
 def test_tables_go_to_the_shared_folder_of_a_cluster_without_a_warehouse(spark, edge_dir, cluster, job):
     spark.sql("DROP TABLE IF EXISTS tidemark.fct_account_monthly_mrr")
