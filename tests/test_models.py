@@ -37,6 +37,31 @@ def test_accounts_with_failed_payments_are_likelier_to_churn(spark):
     assert min(risky) > 0.5 > 0.1 > max(others)
 
 
+def test_churn_is_the_same_from_runs_of_constant_revenue(spark):
+    """The made-up accounts pay from the first month or later, stop, come back, change their plan and fail to pay."""
+    fact, runs, invoices = [], [], []
+    for number in range(60):
+        account, before = f"A{number}", Decimal(0)
+        level = lambda place: Decimal(0 if (place + number) % 7 == 3 else 100 + 50 * ((place + number) // 5 % 3))
+        for place, month in enumerate(MONTHS):
+            now = level(place)
+            fact.append((account, month, now, before))
+            if place == 0 or now != before:
+                runs.append((account, month, now, before, 0))
+            runs[-1] = (*runs[-1][:4], runs[-1][4] + 1)
+            before = now
+            if (place * number) % 4 == 1:
+                invoices.append((account, month, True))
+    columns = "account_id string, month_start date, current_mrr decimal(18,6), previous_mrr decimal(18,6)"
+    failed = spark.createDataFrame(invoices, "account_id string, invoice_date date, is_failed boolean")
+    whole, short = (
+        {row.account_id: row.churn_probability for row in modeling.churn_propensity(table, failed, AS_OF).collect()}
+        for table in (spark.createDataFrame(fact, columns), spark.createDataFrame(runs, columns + ", run_months int"))
+    )
+    assert len(runs) < len(fact) and len(set(whole.values())) > 10
+    assert short == pytest.approx(whole, rel=1e-6)
+
+
 def test_segments_tell_clearly_different_accounts_apart(spark):
     small = [(f"S{n}", Decimal(50 + n), Decimal(50 + n), 3 + n % 2, 3, 0) for n in range(20)]
     large = [(f"L{n}", Decimal(9000 + n), Decimal(4500), 60 + n % 3, 0, 3) for n in range(20)]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import MRR_TYPE, month_start
 from tidemark.plans.metrics import UNKNOWN_COUNTRY, account_country, paying_months, revenue_in
+from tidemark.settings import cut_lineage
 
 
 def account_features(
@@ -65,46 +66,62 @@ def account_features(
 CHURN_FEATURES = ["log_mrr", "mrr_change_ratio", "paying_streak", "paying_months_so_far", "failed_invoices"]
 
 
-def _monthly_history(fct_mrr: DataFrame, fct_invoice: DataFrame) -> DataFrame:
-    """Per account-month: features known at that month end and whether the account churned the month after."""
+def _paying_runs(fct_mrr: DataFrame, fct_invoice: DataFrame) -> DataFrame:
+    """Per paying run of months with constant revenue: what its months' features follow from.
+
+    ``run_months`` of a fact row says for how many months it stands, 1 if the column is
+    missing.  Windows hold an account's runs, and failures are kept as one map per account
+    from month to count, so neither grows with accounts times months.
+    """
     failures = fct_invoice.filter(F.col("is_failed") & F.col("account_id").isNotNull() & F.col("invoice_date").isNotNull()).groupBy(
-        "account_id", month_start(F.col("invoice_date")).alias("month_start")
-    ).agg(F.count(F.lit(1)).alias("failed_invoices"))
+        "account_id", month_start(F.col("invoice_date")).alias("_month")
+    ).agg(F.count(F.lit(1)).alias("_failed")).groupBy("account_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("_month", "_failed"))).alias("failures")
+    )
     w = Window.partitionBy("account_id").orderBy("month_start")
-    paying = (F.col("current_mrr") > 0).cast("int")
-    # Months since the last non-paying month: a running count reset by each gap.
-    gap_no = F.sum(1 - paying).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    hist = fct_mrr.filter(F.col("account_id").isNotNull()).select(
-        "account_id", "month_start", "current_mrr", "previous_mrr",
-        F.lead("current_mrr").over(w).alias("_next"),
-        F.sum(paying).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("paying_months_so_far"),
-        gap_no.alias("_gap_no"),
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    months, paying = F.col("run_months"), F.col("current_mrr") > 0
+    so_far = lambda count: F.coalesce(F.sum(count).over(before), F.lit(0))
+    runs = fct_mrr if "run_months" in fct_mrr.columns else fct_mrr.withColumn("run_months", F.lit(1))
+    placed = runs.filter(F.col("account_id").isNotNull()).select(
+        "account_id", "month_start", "current_mrr", "previous_mrr", "run_months",
+        F.lead("current_mrr").over(w).alias("next_mrr"),
+        so_far(months).alias("months_before"),
+        so_far(F.when(paying, months).otherwise(0)).alias("paying_before"),
     )
-    streak = F.count(F.lit(1)).over(
-        Window.partitionBy("account_id", "_gap_no").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
-    ) - F.lit(1)
-    with_streak = hist.select("*", F.when(F.col("current_mrr") > 0, streak + 1).otherwise(0).alias("paying_streak"))
-    features = with_streak.join(failures, ["account_id", "month_start"], "left").select(
-        "account_id", "month_start", "current_mrr",
-        F.log1p(F.greatest(F.col("current_mrr").cast("double"), F.lit(0.0))).alias("log_mrr"),
-        F.when(F.col("previous_mrr") > 0, (F.col("current_mrr") - F.col("previous_mrr")).cast("double")
-               / F.col("previous_mrr").cast("double")).otherwise(0.0).alias("mrr_change_ratio"),
-        F.col("paying_streak").cast("double").alias("paying_streak"),
-        F.col("paying_months_so_far").cast("double").alias("paying_months_so_far"),
-        F.coalesce(F.col("failed_invoices"), F.lit(0)).cast("double").alias("failed_invoices"),
-        F.when(F.col("_next").isNull(), F.lit(None).cast("double"))
-        .when(F.col("_next") <= 0, 1.0).otherwise(0.0).alias("label"),
+    # A streak counts from the last month without revenue on, or from the first month.
+    last_gap = F.max(F.when(~paying, F.col("months_before") + months - 1)).over(before)
+    streaks = placed.withColumn("streak_before", F.col("months_before") - F.coalesce(last_gap, F.lit(0)))
+    return streaks.filter(paying).join(failures, "account_id", "left")
+
+
+def _monthly_history(runs: DataFrame) -> DataFrame:
+    """Per paying account-month: features known at that month end and whether the account churned the month after."""
+    last = F.add_months("month_start", F.col("run_months") - 1)
+    months = F.posexplode(F.sequence(F.col("month_start"), last, F.expr("INTERVAL 1 MONTH"))).alias("_k", "_month")
+    k, cur, prev = F.col("_k"), F.col("current_mrr"), F.col("previous_mrr")
+    return runs.select("*", months).select(
+        "account_id", F.col("_month").alias("month_start"), "current_mrr",
+        F.log1p(F.greatest(cur.cast("double"), F.lit(0.0))).alias("log_mrr"),
+        F.when((k == 0) & (prev > 0), (cur - prev).cast("double") / prev.cast("double")).otherwise(0.0).alias("mrr_change_ratio"),
+        (F.col("streak_before") + k + 1).cast("double").alias("paying_streak"),
+        (F.col("paying_before") + k + 1).cast("double").alias("paying_months_so_far"),
+        F.coalesce(F.col("failures")[F.col("_month")], F.lit(0)).cast("double").alias("failed_invoices"),
+        F.when(k < F.col("run_months") - 1, 0.0)
+        .when(F.col("next_mrr") <= 0, 1.0).when(F.col("next_mrr") > 0, 0.0).alias("label"),
     )
-    return features.filter(F.col("current_mrr") > 0)
 
 
 def churn_propensity(fct_mrr: DataFrame, fct_invoice: DataFrame, as_of: dt.date, reg_param: float = 0.01) -> DataFrame:
     """Train on every past paying account-month, score each account paying in the run month.
 
-    Returns account_id, month_start, current_mrr and churn_probability (the
-    model's probability that the account pays nothing next month).
+    ``fct_mrr`` holds the account-month fact, or only its rows for the first month of each
+    run of constant revenue, with the run's length as ``run_months``.  Returns account_id,
+    month_start, current_mrr and churn_probability (the model's probability that the account
+    pays nothing next month).
     """
-    history = _monthly_history(fct_mrr, fct_invoice)
+    # Training reads the history several times; the runs are few and are worked out once.
+    history = _monthly_history(cut_lineage(_paying_runs(fct_mrr, fct_invoice), "churn_runs"))
     run_month = as_of.replace(day=1)
     train = history.filter(F.col("label").isNotNull() & (F.col("month_start") < F.lit(run_month)))
     score = history.filter(F.col("month_start") == F.lit(run_month))
