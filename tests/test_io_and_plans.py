@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, rows_of
 from tidemark.plans import jobs, reports, staging
+from tidemark.plans.profile import profile_table
 from tidemark.sources.raw import RawTables, read_raw
 from tidemark.sources.sinks import export_csv, publish_views, write_raw_csv, write_table
 
@@ -124,3 +125,11 @@ def test_history_table_has_one_current_version_per_subscription(spark, scratch):
     current = stored.filter("is_current").groupBy("subscription_id").count()
     assert current.filter("count != 1").count() == 0
     assert current.count() == stored.select("subscription_id").distinct().count()
+
+
+def test_profiles_hold_the_values_of_one_column_at_a_time(spark):
+    table = spark.createDataFrame([("a", 1), ("a ", 1), (" b", None), (None, 2), ("a", 2)], "name string, number int")
+    found = profile_table(table, "t")
+    assert rows_of(found) == {("t", "name", 5, 1, 3, 2): 1, ("t", "number", 5, 1, 2, 0): 1}
+    # Spark counts distinct values of several columns at once by repeating each row per column.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()

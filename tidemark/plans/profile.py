@@ -7,34 +7,30 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
+
+
+def profile_column(table: DataFrame, name: str, field: StructField) -> DataFrame:
+    """One row for a column: rows, nulls, exact distinct values, and texts padded with spaces."""
+    column = F.col(f"`{field.name}`")
+    text = isinstance(field.dataType, StringType)
+    return table.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(column.isNull()).alias("null_count"),
+        F.count_distinct(column).alias("distinct_count"),
+        (F.count_if(column.startswith(" ") | column.endswith(" ")) if text else F.lit(0).cast("long")).alias("padded_count"),
+    ).select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
 
 
 def profile_table(table: DataFrame, name: str) -> DataFrame:
-    """One row per column: rows, nulls, exact distinct values, and texts padded with spaces.
+    """One row per column.
 
-    All columns are counted in one scan.  Equal values combine within each task before they
-    are shuffled, and every value goes to a task by itself, so neither a frequent value nor a
-    column without repeats collects in one place.
+    Each column is counted by itself, so a task holds the distinct values of one column only,
+    and a columnar table is still read once in all.  Equal values combine within each task
+    before they are shuffled by value, so neither a frequent value nor a column without
+    repeats collects in one place.
     """
-    figures = [F.count(F.lit(1)).alias("rows")]
-    for i, field in enumerate(table.schema):
-        column = F.col(f"`{field.name}`")
-        text = isinstance(field.dataType, StringType)
-        figures += [
-            F.count_if(column.isNull()).alias(f"nulls_{i}"),
-            F.count_distinct(column).alias(f"distinct_{i}"),
-            (F.count_if(column.startswith(" ") | column.endswith(" ")) if text else F.lit(0).cast("long")).alias(f"padded_{i}"),
-        ]
-    lines = F.array(*[
-        F.struct(
-            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.col("rows").alias("row_count"),
-            F.col(f"nulls_{i}").alias("null_count"), F.col(f"distinct_{i}").alias("distinct_count"),
-            F.col(f"padded_{i}").alias("padded_count"),
-        )
-        for i, column in enumerate(table.columns)
-    ])
-    return table.agg(*figures).select(F.inline(lines))
+    return reduce(DataFrame.unionByName, (profile_column(table, name, field) for field in table.schema))
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
