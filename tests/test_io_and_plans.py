@@ -8,7 +8,8 @@ from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, rows_of
 from tidemark.plans import jobs, reports, staging
 from tidemark.plans.profile import profile_table
-from tidemark.sources.raw import RawTables, read_raw
+from tidemark.sources.raw import RawTables, read_raw, read_raw_csv
+from tidemark.sources.schemas import RAW_SCHEMAS
 from tidemark.sources.sinks import export_csv, publish_views, write_raw_csv, write_table
 
 SAMPLE = data_dir("sf0.001")
@@ -127,6 +128,15 @@ def test_history_table_has_one_current_version_per_subscription(spark, scratch):
     assert current.count() == stored.select("subscription_id").distinct().count()
 
 
+def test_raw_csv_files_hold_a_limited_number_of_rows(spark, scratch):
+    rows = [(f"a{n}", "line\nbreak", None, None, None) for n in range(25)]
+    accounts = spark.createDataFrame(rows, RAW_SCHEMAS["raw_accounts"]).coalesce(1)
+    write_raw_csv(accounts, f"{scratch}/accounts.csv", file_rows=10)
+    loaded = read_raw_csv(spark, f"{scratch}/accounts.csv", "raw_accounts")
+    assert len(loaded.inputFiles()) == 3
+    assert rows_of(loaded) == rows_of(accounts)
+
+
 def test_profiles_hold_the_values_of_one_column_at_a_time(spark):
     table = spark.createDataFrame([("a", 1), ("a ", 1), (" b", None), (None, 2), ("a", 2)], "name string, number int")
     found = profile_table(table, "t")
