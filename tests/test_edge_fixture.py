@@ -206,6 +206,17 @@ def test_tables_go_to_the_shared_folder_of_a_cluster_without_a_warehouse(spark,
     assert set(glob.glob(builds, recursive=True)) > before
 
 
+@pytest.mark.parametrize("job", [
+    "store_fct_account_monthly_mrr",
+])
+def test_tables_go_to_the_shared_folder_of_executors_on_the_same_machine(spark, edge_dir, cluster, monkeypatch, job):
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[3,4,10240]")
+    builds = f"{cluster}/tables/tidemark/**/v=*"
+    before = set(glob.glob(builds, recursive=True))
+    getattr(jobs, job)(spark, edge_dir)
+    assert set(glob.glob(builds, recursive=True)) > before
+
+
 def test_full_refresh_stores_marts_and_report(spark, edge_dir, scratch):
     counts = {r.mart: r.row_count for r in jobs.full_refresh(spark, edge_dir, as_of=AS_OF, root=scratch).collect()}
     assert counts == {"dim_account": 7, "fct_subscription": 11, "fct_invoice": 7, "fct_account_monthly_mrr": 36}
