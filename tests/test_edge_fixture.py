@@ -215,6 +215,7 @@ def test_tables_go_to_the_shared_folder_of_a_cluster_without_a_warehouse(spark,
     "incremental_fact_refresh",
     "invoice_validation_quarantine",
     "publish_tables",
+    "quality_report",
 ])
 def test_tables_go_to_the_shared_folder_of_executors_on_the_same_machine(spark, edge_dir, cluster, monkeypatch, job):
     monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[3,4,10240]")
