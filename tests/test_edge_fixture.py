@@ -10,8 +10,10 @@ import os
 from decimal import Decimal as D
 
 import pytest
+from pyspark import SparkConf
 
 from tidemark.plans import jobs
+from tidemark.settings import table_root
 from tidemark.sources.schemas import RAW_SCHEMAS
 
 AS_OF = dt.date(2024, 6, 15)
@@ -229,6 +231,13 @@ def test_tables_go_to_the_shared_folder_of_executors_on_the_same_machine(spark,
     assert set(glob.glob(builds, recursive=True)) > before
 
 
+def test_an_unset_warehouse_is_known_after_a_change_of_folder(spark, cluster, monkeypatch, tmp_path):
+    monkeypatch.chdir(tmp_path)
+    assert not table_root(spark, "tidemark").startswith(cluster)  # a set warehouse is kept
+    monkeypatch.setattr(spark.sparkContext, "getConf", lambda: SparkConf(loadDefaults=False))
+    assert table_root(spark, "tidemark") == f"{cluster}/tables/tidemark"
+
+
 def test_full_refresh_stores_marts_and_report(spark, edge_dir, scratch):
     counts = {r.mart: r.row_count for r in jobs.full_refresh(spark, edge_dir, as_of=AS_OF, root=scratch).collect()}
     assert counts == {"dim_account": 7, "fct_subscription": 11, "fct_invoice": 7, "fct_account_monthly_mrr": 36}
