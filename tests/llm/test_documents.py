@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -18,7 +19,7 @@ from tidemark.llm.near_duplicates import _marked, drop_near_duplicates, near_dup
 from tidemark.llm import quality_rules
 from tidemark.llm.quality_rules import judge
 from tidemark.llm.token_matrices import token_matrices, write_matrices
-from tidemark.llm.tokens import document_ids, read_vocabulary, token_pieces
+from tidemark.llm.tokens import Encoder, document_ids, read_vocabulary, token_pieces
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(6)]
@@ -172,6 +173,20 @@ def test_ids_equal_the_tokenizers(vocabulary):
         assert ids.tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_known_words_take_little_of_a_workers_memory(vocabulary):
+    encoder = Encoder(vocabulary)
+    # Made-up words, each of them new.
+    texts = pa.array([" ".join(f"w{text}x{word}" for word in range(1_000)) for text in range(200)])
+    tracemalloc.start()
+    try:
+        ids = sum(map(len, encoder.encode(texts)))
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids > 200_000
+    assert kept < 25e6 and peak < 60e6
+
+
 def test_pieces_hold_every_id_of_short_and_very_long_texts(spark, vocabulary):
     from tokenizers import Tokenizer
 

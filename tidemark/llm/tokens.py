@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.llm.words import Block, blocks
 
-# Words kept per worker (about 40 MB, also while it does other work); the memory starts anew beyond it.
+# Words kept per worker (about 15 MB, also while it does other work); the memory starts anew beyond it.
 KNOWN_WORDS = 400_000
 
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -44,7 +44,8 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._number: dict[int, int] = {}
+        # The hashes of the known words in order, and the number of each; plain arrays take a quarter of a dict's room.
+        self._known, self._number = np.empty(0, np.uint64), np.empty(0, np.int32)
         self._ids, self._ends = array("I"), array("Q", [0])
 
     def _learn(self, word: bytes) -> int:
@@ -57,24 +58,33 @@ class Encoder:
         self._ends.append(len(self._ids))
         return len(self._ends) - 2
 
+    def _numbers(self, words: np.ndarray, first: np.ndarray, block: Block) -> np.ndarray:
+        """The number of each word; ``words`` are ordered hashes, ``first`` where each stands in the block."""
+        at = np.searchsorted(self._known, words)
+        new = np.ones(len(words), dtype=bool)
+        inside = at < len(self._known)
+        new[inside] = self._known[at[inside]] != words[inside]
+        if new.any():
+            learned = [
+                self._learn(block.data[start:end].tobytes())
+                for start, end in zip(block.starts[first[new]].tolist(), block.ends[first[new]].tolist(), strict=True)
+            ]
+            self._number = np.insert(self._number, at[new], learned)
+            self._known = np.insert(self._known, at[new], words[new])
+            at = np.searchsorted(self._known, words)
+        return self._number[at]
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
         for block in blocks(texts, marks_apart=True):
-            if len(self._number) > KNOWN_WORDS:
+            if len(self._known) > KNOWN_WORDS:
                 self._forget()
             words, first, which = np.unique(block.hashes, return_index=True, return_inverse=True)
-            numbers = list(map(self._number.get, words.tolist()))
-            for i, number in enumerate(numbers):
-                if number is None:
-                    at = first[i]
-                    numbers[i] = self._number[int(words[i])] = self._learn(
-                        block.data[block.starts[at] : block.ends[at]].tobytes()
-                    )
-            number = np.array(numbers, dtype=np.int64)[which]
+            number = self._numbers(words, first, block)[which]
             ends = np.array(self._ends, dtype=np.int64)
             lengths = ends[number + 1] - ends[number]
             stops = np.concatenate(([0], np.cumsum(lengths)))
-            ids = np.array(self._ids, dtype="<u4")[
+            ids = np.frombuffer(self._ids, dtype="<u4")[
                 np.repeat(ends[number] - stops[:-1], lengths) + np.arange(stops[-1])
             ]
             bounds = stops[block.bounds]
